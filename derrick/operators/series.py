@@ -171,37 +171,44 @@ def counter_rates(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[
     return g.select(*keys, F.timestamp_micros("_t").alias("t"), *outs)
 
 
-def quantile_from_buckets(bounds: Sequence[float], counts: Sequence[Column], q: Column | float,
-                          inf_value: float | None = None) -> Column:
-    """Quantile by linear interpolation inside cumulative histogram buckets.
+def with_bucket_quantile(df: DataFrame, bounds: Sequence[float], count_cols: Sequence[str],
+                         q: Column | float, out: str = "value") -> DataFrame:
+    """Adds the quantile ``q`` interpolated inside cumulative histogram buckets.
 
-    ``bounds`` are the finite upper bounds in ascending order; ``counts`` the
-    cumulative counts of those bounds followed by the +Inf count.  Counts are
-    made non-decreasing by a running maximum; rank = q * total; the first
+    ``bounds`` are the finite upper bounds in ascending order; ``count_cols``
+    the cumulative counts of those bounds followed by the +Inf count.  Counts
+    are made non-decreasing by a running maximum; rank = q * total; the first
     bucket whose count reaches the rank holds the result, interpolated from
-    the previous bound (0 for the first).  In the +Inf bucket the result is the
-    highest finite bound.  NULL when the total is 0 or there are fewer than
-    two buckets.
+    the previous bound (0 for the first).  In the +Inf bucket the result is
+    the highest finite bound.  NULL when the total is 0 or there are fewer
+    than two buckets.  Intermediate arrays are separate projections, so the
+    plan never repeats the bucket arithmetic.
     """
-    if len(counts) < 2:
-        return F.lit(None).cast("double")
-    q = F.lit(q) if not isinstance(q, Column) else q
-    raw = F.array(*[c.cast("double") for c in counts])
-    cm = F.transform(raw, lambda x, i: F.array_max(F.slice(raw, 1, i + 1)))
-    nb = len(counts)
-    total = F.element_at(cm, nb)
-    rank = q * total
-    j = F.array_position(F.transform(cm, lambda x: x >= rank), True).cast("int")
-    ub = F.array(*[F.lit(float(b)) for b in bounds])
-    hi = F.element_at(ub, F.greatest(j, F.lit(1)))
-    lo = F.when(j == 1, F.lit(0.0)).otherwise(F.element_at(ub, F.greatest(j - 1, F.lit(1))))
-    c_hi = F.element_at(cm, F.greatest(j, F.lit(1)))
-    c_lo = F.when(j == 1, F.lit(0.0)).otherwise(F.element_at(cm, F.greatest(j - 1, F.lit(1))))
-    top = float(bounds[-1]) if inf_value is None else inf_value
-    interp = lo + (hi - lo) * (rank - c_lo) / (c_hi - c_lo)
-    return (F.when(total.isNull() | (total <= 0) | j.isNull(), F.lit(None).cast("double"))
-            .when(j == nb, F.lit(top))
-            .otherwise(interp))
+    if len(count_cols) < 2:
+        return df.withColumn(out, F.lit(None).cast("double"))
+    qc = F.lit(float(q)) if not isinstance(q, Column) else q
+    nb = len(count_cols)
+    raw = F.array(*[F.col(c).cast("double") for c in count_cols])
+    df = df.withColumn("_raw", raw)
+    df = df.withColumn("_cm", F.transform(
+        F.col("_raw"), lambda x, i: F.array_max(F.slice(F.col("_raw"), 1, i + 1))))
+    df = df.withColumn("_rank", qc * F.element_at(F.col("_cm"), nb))
+    df = df.withColumn("_j", F.array_position(
+        F.transform(F.col("_cm"), lambda x: x >= F.col("_rank")), True).cast("int"))
+    ub = F.array(*[F.lit(float(b)) for b in bounds] + [F.lit(float(bounds[-1]))])
+    j = F.col("_j")
+    at = F.greatest(j, F.lit(1))
+    prev = F.greatest(j - 1, F.lit(1))
+    lo = F.when(j == 1, F.lit(0.0)).otherwise(F.element_at(ub, prev))
+    c_lo = F.when(j == 1, F.lit(0.0)).otherwise(F.element_at(F.col("_cm"), prev))
+    hi = F.element_at(ub, at)
+    c_hi = F.element_at(F.col("_cm"), at)
+    total = F.element_at(F.col("_cm"), nb)
+    interp = lo + (hi - lo) * (F.col("_rank") - c_lo) / (c_hi - c_lo)
+    value = (F.when(total.isNull() | (total <= 0) | j.isNull(), F.lit(None).cast("double"))
+             .when(j == nb, F.lit(float(bounds[-1])))
+             .otherwise(interp))
+    return df.withColumn(out, value).drop("_raw", "_cm", "_rank", "_j")
 
 
 def last_values(series: DataFrame, keys: Sequence[str], time_col: str = "t",

@@ -103,8 +103,8 @@ def _bucket_sums(rates: DataFrame, by: list[str]) -> DataFrame:
     return rates.groupBy(*by).agg(*[F.sum(c).alias(c) for c in BUCKET_COLS])
 
 
-def _quantile(q) -> F.Column:
-    return series.quantile_from_buckets(FINITE_BOUNDS, [F.col(c) for c in BUCKET_COLS], q)
+def _with_quantile(df: DataFrame, q, out: str = "value") -> DataFrame:
+    return series.with_bucket_quantile(df, FINITE_BOUNDS, BUCKET_COLS, q, out)
 
 
 def histogram_quantile(spark: SparkSession, data_dir: str,
@@ -112,7 +112,7 @@ def histogram_quantile(spark: SparkSession, data_dir: str,
     """Latency quantiles per route and tick from the five-minute bucket rates."""
     sums = _bucket_sums(_rates_wide(spark, data_dir), ["handler", "t"])
     per_q = sums.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
-    return per_q.select("handler", "t", "q", _quantile(F.col("q")).alias("value"))
+    return _with_quantile(per_q, F.col("q")).select("handler", "t", "q", "value")
 
 
 def total_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,11 @@ def total_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _error_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    rates = _rates_wide(spark, data_dir)
+    return error_ratio_from(_rates_wide(spark, data_dir))
+
+
+def error_ratio_from(rates: DataFrame) -> DataFrame:
+    """Per tick: 5xx rate over total rate; no row without a 5xx series, NULL for 0/0."""
     is5 = full_match("status", "5..")
     g = rates.groupBy("t").agg(F.sum(F.when(is5, F.col("requests"))).alias("a"),
                                F.sum("requests").alias("b"),
@@ -138,8 +142,24 @@ def error_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    sums = _bucket_sums(_rates_wide(spark, data_dir), ["t"])
-    return sums.select("t", _quantile(0.95).alias("value"))
+    return latency_p95_from(_rates_wide(spark, data_dir))
+
+
+def latency_p95_from(rates: DataFrame) -> DataFrame:
+    """Per tick: the overall 0.95 quantile of the summed bucket rates."""
+    return _with_quantile(_bucket_sums(rates, ["t"]), 0.95).select("t", "value")
+
+
+def service_wide_series(rates: DataFrame) -> DataFrame:
+    """Per tick, from one aggregation: the 5xx ratio (NULL without 5xx series) and the P95."""
+    is5 = full_match("status", "5..")
+    g = rates.groupBy("t").agg(F.sum(F.when(is5, F.col("requests"))).alias("_a"),
+                               F.sum("requests").alias("_b"),
+                               F.count(F.when(is5, F.lit(1))).alias("_n5"),
+                               *[F.sum(c).alias(c) for c in BUCKET_COLS])
+    g = g.withColumn("ratio", F.when((F.col("_n5") > 0) & (F.col("_b") != 0),
+                                     F.col("_a") / F.col("_b")))
+    return _with_quantile(g, 0.95, "p95").select("t", "ratio", "p95")
 
 
 def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +177,7 @@ def request_rate_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_p95_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """95th-percentile latency per route at each tick."""
     sums = _bucket_sums(_rates_wide(spark, data_dir), ["handler", "t"])
-    return sums.select("handler", "t", _quantile(0.95).alias("value"))
+    return _with_quantile(sums, 0.95).select("handler", "t", "value")
 
 
 def error_rate_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,8 +198,8 @@ def forecast_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     named = F.explode(F.array(*[F.struct(F.lit(n).alias("series"), F.lit(q).alias("q"))
                                 for n, q in (("P50", 0.5), ("P95", 0.95), ("P99", 0.99))]))
     per_q = sums.withColumn("_s", named)
-    return per_q.select(F.col("_s.series").alias("series"), "t",
-                        _quantile(F.col("_s.q")).alias("value"))
+    return _with_quantile(per_q, F.col("_s.q")).select(
+        F.col("_s.series").alias("series"), "t", "value")
 
 
 def dashboard_trailing_hour(spark: SparkSession, data_dir: str,

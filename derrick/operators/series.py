@@ -211,6 +211,33 @@ def with_bucket_quantile(df: DataFrame, bounds: Sequence[float], count_cols: Seq
     return df.withColumn(out, value).drop("_raw", "_cm", "_rank", "_j")
 
 
+def recent_down(up: DataFrame, grid: Grid, range_s: int = 1800,
+                lookback_s: int = 300) -> DataFrame:
+    """Per instance and tick: the maximum over the steps of the last ``range_s`` of (up == 0).
+
+    At each inner step s (the grid's step, epoch-aligned) the point is 1 when
+    the latest up sample in [s - lookback, s] is 0, 0 when it is 1, and absent
+    without one.  The inner series is evaluated on steps widened by the
+    range; each instance's ticks are generated from its own row (no join),
+    stacked with the inner points, and a range window per instance takes the
+    maximum.  One instance has a bounded number of steps in a span, so its
+    window partition is bounded.  Rows only where at least one point exists.
+    """
+    inner = (instant_values(up, ["instance"], ["value"], grid.widened(range_s), lookback_s)
+             .select("instance", F.unix_micros("t").alias("_s"),
+                     (F.col("value") == 0.0).cast("double").alias("down"),
+                     F.lit(False).alias("_tick")))
+    ticks = (up.select("instance").distinct()
+             .select("instance",
+                     F.explode(ticks_between(F.lit(grid.start_us), F.lit(grid.end_us), grid))
+                     .alias("_s"),
+                     F.lit(None).cast("double").alias("down"), F.lit(True).alias("_tick")))
+    w = Window.partitionBy("instance").orderBy("_s").rangeBetween(-range_s * US, 0)
+    flagged = inner.unionByName(ticks).withColumn("value", F.max("down").over(w))
+    return (flagged.filter(F.col("_tick") & F.col("value").isNotNull())
+            .select("instance", F.timestamp_micros("_s").alias("t"), "value"))
+
+
 def last_values(series: DataFrame, keys: Sequence[str], time_col: str = "t",
                 value_col: str = "value") -> DataFrame:
     """Each series reduced to its value at the latest time with a non-NULL, non-NaN value."""

@@ -232,27 +232,8 @@ def service_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_downtime_flag(spark: SparkSession, data_dir: str, range_s: int = 1800) -> DataFrame:
-    """Per instance and tick: 1 when the instance was seen down at a 15 s step of the last 30 minutes.
-
-    The inner series (1 where the current up value is 0, 0 where it is 1) is
-    evaluated on steps widened by the range.  Each instance's ticks are
-    generated from its own row (no join), stacked with the inner points, and a
-    30-minute range window per instance takes the maximum; an instance has a
-    bounded number of steps in the span, so its window partition is bounded.
-    """
-    inner = (_service_status(spark, data_dir, SPAN.widened(range_s))
-             .select("instance", F.unix_micros("t").alias("_s"),
-                     (F.col("value") == 0.0).cast("double").alias("down"),
-                     F.lit(False).alias("_tick")))
-    ticks = (_up_samples(spark, data_dir).select("instance").distinct()
-             .select("instance", F.explode(series.ticks_between(
-                 F.lit(SPAN.start_us), F.lit(SPAN.end_us), SPAN)).alias("_s"),
-                 F.lit(None).cast("double").alias("down"), F.lit(True).alias("_tick")))
-    w = (Window.partitionBy("instance").orderBy("_s")
-         .rangeBetween(-range_s * series.US, 0))
-    flagged = inner.unionByName(ticks).withColumn("value", F.max("down").over(w))
-    return (flagged.filter(F.col("_tick") & F.col("value").isNotNull())
-            .select("instance", F.timestamp_micros("_s").alias("t"), "value"))
+    """Per instance and tick: 1 when the instance was seen down at a 15 s step of the last 30 minutes."""
+    return series.recent_down(_up_samples(spark, data_dir), SPAN, range_s, LOOKBACK_S)
 
 
 # --- containers --------------------------------------------------------------

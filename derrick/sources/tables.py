@@ -10,6 +10,7 @@ epoch microseconds, so results do not depend on the session time zone.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -84,8 +85,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of a raw table with its explicit schema."""
+def read_table(spark: SparkSession, data_dir, name: str) -> DataFrame:
+    """Batch read of a raw table with its explicit schema.
+
+    ``data_dir`` is a folder of ``<name>.parquet`` tables, or a mapping of
+    table names to DataFrames already loaded (such as rows landed by a
+    stream), so that every query runs unchanged on either.
+    """
+    if isinstance(data_dir, Mapping):
+        return data_dir[name].select(*SCHEMAS[name].fieldNames())
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

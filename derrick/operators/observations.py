@@ -83,61 +83,24 @@ def approx_quantiles(obs: DataFrame, group_cols: Sequence[str],
 
 def exact_quantiles(obs: DataFrame, group_cols: Sequence[str],
                     qs: Sequence[float] = (0.5, 0.95, 0.99),
-                    bins: int = 4096, final_rows: int = 100_000,
                     value_col: str = "duration_s") -> DataFrame:
     """Nearest-rank quantiles: the smallest v with at least ceil(q*n) values <= v.
 
-    No group is ever gathered in one task.  Each round counts the rows of the
-    still-open value range of every (group, q) in ``bins`` equal-width bins
-    (an aggregation combined map-side), and keeps the one bin that holds the
-    wanted rank, together with the count of values below it.  Bins are cut by
-    a monotone function of the value, so a bin is exactly the rows between its
-    least and greatest value.  When a range holds at most ``final_rows`` rows,
-    or a single distinct value, the rank is read off those rows directly.
-    Only the small per-bin counts reach the driver, to decide when to stop.
+    Rows are first counted per distinct value (combined map-side, so a hot
+    route's raw rows never meet in one task); a running count over each
+    group's distinct values then locates every rank.  Latencies are recorded
+    to the microsecond, so a group holds at most as many distinct values as
+    its range has microseconds, however many requests it serves.
     """
     base = (obs.select(*group_cols, F.col(value_col).alias("_v"))
             .filter(F.col("_v").isNotNull()))
-    stats = base.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-    targets = (stats.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
-               .withColumn("k", F.ceil(F.col("q") * F.col("n")).cast("long"))
-               .withColumn("k", F.greatest(F.col("k"), F.lit(1)))
-               .withColumn("below", F.lit(0).cast("long"))
-               .withColumn("rows", F.col("n")))
-    keys = list(group_cols) + ["q"]
-    for _ in range(8):
-        targets = targets.cache()
-        open_rows = targets.filter((F.col("rows") > final_rows) & (F.col("lo") < F.col("hi")))
-        if open_rows.limit(1).count() == 0:
-            break
-        width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-        b = F.least(F.floor((F.col("_v") - F.col("lo")) / width), F.lit(bins - 1)).cast("long")
-        binned = (base.join(open_rows.select(*keys, "lo", "hi"), list(group_cols))
-                  .filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-                  .withColumn("_b", b)
-                  .groupBy(*keys, "_b")
-                  .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("blo"),
-                       F.max("_v").alias("bhi")))
-        w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-        chosen = (binned.withColumn("cum", F.sum("c").over(w))
-                  .join(open_rows.select(*keys, "k", "below"), keys)
-                  .filter((F.col("below") + F.col("cum") >= F.col("k"))
-                          & (F.col("below") + F.col("cum") - F.col("c") < F.col("k")))
-                  .select(*keys, F.col("blo").alias("lo"), F.col("bhi").alias("hi"), "k",
-                          (F.col("below") + F.col("cum") - F.col("c")).alias("below"),
-                          F.col("c").alias("rows"), "n"))
-        done = targets.join(open_rows.select(*keys), keys, "left_anti")
-        targets = done.unionByName(chosen)
-    # A range of one distinct value is the answer itself; any other remaining
-    # range holds at most ``final_rows`` rows, and its rank is read off them.
-    single = targets.filter(F.col("lo") == F.col("hi")).select(
-        *group_cols, "q", F.col("lo").alias("value"), "n")
-    narrow = targets.filter(F.col("lo") < F.col("hi"))
-    ranged = (base.join(narrow.select(*keys, "lo", "hi", "k", "below", "n"), list(group_cols))
-              .filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))))
-    rw = Window.partitionBy(*keys).orderBy("_v")
-    picked = (ranged.withColumn("_r", F.row_number().over(rw) + F.col("below"))
-              .filter(F.col("_r") == F.col("k"))
-              .select(*group_cols, "q", F.col("_v").alias("value"), "n"))
-    return single.unionByName(picked)
+    counted = base.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ordered = Window.partitionBy(*group_cols).orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*group_cols)
+    cum = counted.withColumns({"_cum": F.sum("_c").over(ordered),
+                               "n": F.sum("_c").over(whole)})
+    per_q = (cum.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
+             .withColumn("_k", F.greatest(F.ceil(F.col("q") * F.col("n")), F.lit(1))))
+    hit = (F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k"))
+    return per_q.filter(hit).select(*group_cols, "q", F.col("_v").alias("value"), "n")

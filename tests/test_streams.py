@@ -33,8 +33,6 @@ def test_forecast_stream_over_batches_and_restart(spark, scratch):
     os.makedirs(land)
     for name in sorted(os.listdir(full))[:3]:
         shutil.copy(os.path.join(full, name), land)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   spark.conf.get("spark.sql.streaming.stateStore.providerClass"))
     jobs.forecast_stream(spark, land, wells, out)
     for name in sorted(os.listdir(full))[3:]:
         shutil.copy(os.path.join(full, name), land)

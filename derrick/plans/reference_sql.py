@@ -29,6 +29,12 @@ STATEMENTS = {
     "unknown_wells": "unknown_well_requests.sql",
     "outcome_summary": "request_outcome_mix.sql",
     "validate_dates": "date_text_checks.sql",
+    "request_observations": "clean_request_observations.sql",
+    "request_counts": "request_counts_by_route.sql",
+    "latency_histogram": "cumulative_latency_buckets.sql",
+    "target_up": "up_series.sql",
+    "load_container_samples": "loaded_container_samples.sql",
+    "latency_quantiles_exact": "nearest_rank_latency.sql",
 }
 
 

@@ -116,55 +116,53 @@ def counter_rates(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[
         if delta > 0 and first >= 0: head = min(head, span * first / delta)
         tail = t - t_last; if tail >= 1.1 avg: tail = avg / 2
         rate = delta * (span + head + tail) / span / range
-    The window's last sample k and first sample j are found per tick from the
-    neighbours of each sample; resets inside the window come from running
-    sums of the drops, so only two rows per sample reach the aggregation.
+    Each sample emits itself plus the ticks it is the window's last sample
+    for.  A second pass over the same partition, in descending time with each
+    tick placed at t - range, carries the nearest sample at or after that
+    point: the window's first sample.  Resets inside the window come from
+    running sums of the drops.  Both passes are windows on one partitioning
+    by series, so the samples are never shuffled again or aggregated.
     """
     r_us = range_s * US
     s = _with_time(samples, time_col)
     w = Window.partitionBy(*keys).orderBy("_ts")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
-    s = s.withColumns({"_i": F.row_number().over(w),
-                       "_prev_ts": F.lag("_ts").over(w),
-                       "_next_ts": F.lead("_ts").over(w)})
+    s = s.withColumns({"_i": F.row_number().over(w), "_next_ts": F.lead("_ts").over(w)})
     for c in value_cols:
         prev = F.lag(c).over(w)
         s = s.withColumn(f"_d_{c}", F.when(F.col(c) < prev, prev).otherwise(F.lit(0.0)))
     s = s.withColumns({f"_c_{c}": F.sum(f"_d_{c}").over(running) for c in value_cols})
+    sample = F.struct(F.col("_i").alias("i"), F.col("_ts").alias("ts"),
+                      F.array(*[F.col(c).cast("double") for c in value_cols]).alias("v"),
+                      F.array(*[F.col(f"_c_{c}") for c in value_cols]).alias("c"))
     last_hi = F.least(F.coalesce(F.col("_next_ts") - 1, F.col("_ts") + r_us),
                       F.col("_ts") + F.lit(r_us))
-    first_lo = F.greatest(F.col("_ts"),
-                          F.coalesce(F.col("_prev_ts") + F.lit(r_us + 1), F.col("_ts")))
-    roles = F.concat(
+    rows = F.concat(
+        F.array(F.struct(F.lit(0).alias("role"), F.col("_ts").alias("o"),
+                         F.lit(None).cast("long").alias("t"))),
         F.transform(ticks_between(F.col("_ts"), last_hi, grid),
-                    lambda t: F.struct(t.alias("t"), F.lit(True).alias("last"))),
-        F.transform(ticks_between(first_lo, F.col("_ts") + F.lit(r_us), grid),
-                    lambda t: F.struct(t.alias("t"), F.lit(False).alias("last"))))
-    e = s.withColumn("_e", F.explode(roles))
-    is_last = F.col("_e.last")
-
-    def side(flag: Column, col: str) -> Column:
-        return F.max(F.when(flag, F.col(col)))
-
-    aggs = [side(is_last, "_i").alias("_ik"), side(~is_last, "_i").alias("_ij"),
-            side(is_last, "_ts").alias("_tk"), side(~is_last, "_ts").alias("_tj")]
-    for c in value_cols:
-        aggs += [side(is_last, c).alias(f"_vk_{c}"), side(~is_last, c).alias(f"_vj_{c}"),
-                 side(is_last, f"_c_{c}").alias(f"_ck_{c}"),
-                 side(~is_last, f"_c_{c}").alias(f"_cj_{c}")]
-    g = (e.groupBy(*keys, F.col("_e.t").alias("_t")).agg(*aggs)
-         .withColumn("_n", F.col("_ik") - F.col("_ij") + 1)
+                    lambda t: F.struct(F.lit(1).alias("role"), (t - F.lit(r_us)).alias("o"),
+                                       t.alias("t"))))
+    e = s.select(*keys, sample.alias("_s"), F.explode(rows).alias("_e"))
+    back = (Window.partitionBy(*keys).orderBy(F.col("_e.o").desc(), F.col("_e.role").asc())
+            .rowsBetween(Window.unboundedPreceding, 0))
+    e = e.withColumn("_j", F.last(F.when(F.col("_e.role") == 0, F.col("_s")),
+                                  ignorenulls=True).over(back))
+    g = (e.filter(F.col("_e.role") == 1)
+         .select(*keys, F.col("_e.t").alias("_t"), F.col("_s").alias("_k"), "_j")
+         .withColumn("_n", F.col("_k.i") - F.col("_j.i") + 1)
          .filter(F.col("_n") >= 2))
-    span = (F.col("_tk") - F.col("_tj")) / F.lit(float(US))
+    span = (F.col("_k.ts") - F.col("_j.ts")) / F.lit(float(US))
     avg = span / (F.col("_n") - 1)
-    head0 = (F.col("_tj") - (F.col("_t") - F.lit(r_us))) / F.lit(float(US))
+    head0 = (F.col("_j.ts") - (F.col("_t") - F.lit(r_us))) / F.lit(float(US))
     head1 = F.when(head0 >= avg * 1.1, avg / 2).otherwise(head0)
-    tail0 = (F.col("_t") - F.col("_tk")) / F.lit(float(US))
+    tail0 = (F.col("_t") - F.col("_k.ts")) / F.lit(float(US))
     tail = F.when(tail0 >= avg * 1.1, avg / 2).otherwise(tail0)
     outs = []
-    for c in value_cols:
-        first = F.col(f"_vj_{c}")
-        delta = F.col(f"_vk_{c}") - first + (F.col(f"_ck_{c}") - F.col(f"_cj_{c}"))
+    for idx, c in enumerate(value_cols, start=1):
+        first = F.element_at(F.col("_j.v"), idx)
+        delta = (F.element_at(F.col("_k.v"), idx) - first
+                 + (F.element_at(F.col("_k.c"), idx) - F.element_at(F.col("_j.c"), idx)))
         head = F.when((delta > 0) & (first >= 0),
                       F.least(head1, span * first / delta)).otherwise(head1)
         outs.append((delta * (span + head + tail) / span / F.lit(float(range_s))).alias(c))

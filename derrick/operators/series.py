@@ -8,10 +8,10 @@ between ``start`` and ``end``, both included.
 
 Neither operator joins samples to ticks.  A sample knows from its neighbours
 (``lag``/``lead`` in a window per series) which ticks it decides, and emits
-those ticks itself: about one per sample for instant values and two per
-sample for rates, instead of the 21 ticks each sample falls into.  The
-windows and the per-tick aggregation share one partitioning by series, so
-no data moves between them.
+those ticks itself (about one per sample) instead of being copied into the
+21 windows it falls into.  For rates, a second window over the same
+partition finds each window's first sample.  All windows share one
+partitioning by series, so no data moves between them.
 """
 
 from __future__ import annotations

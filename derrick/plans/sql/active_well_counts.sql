@@ -9,7 +9,7 @@ checked AS (
     CASE WHEN regexp_full_match(active_to, '[0-9]{4}-[0-9]{1,2}-([0-9]{1,2}| [1-9])') AND substr(active_to, 1, 4) <> '0000' THEN TRY_CAST(split_part(active_to, '-', 1) || '-' || lpad(split_part(active_to, '-', 2), 2, '0') || '-' || lpad(trim(split_part(active_to, '-', 3)), 2, '0') AS DATE) END AS to_d
   FROM newest
 ),
-judged AS (
+validated AS (
   SELECT *,
     CASE WHEN from_d IS NULL THEN 'bad_active_from'
          WHEN active_to IS NOT NULL AND active_to <> '' AND to_d IS NULL THEN 'bad_active_to'
@@ -30,6 +30,6 @@ woutcome AS (
 ),
 asked AS (SELECT query_date, count(*) AS requests FROM woutcome WHERE status = 200 GROUP BY query_date)
 SELECT a.query_date, a.requests,
-       (SELECT count(*) FROM judged j WHERE j.reason IS NULL AND j.from_d <= a.query_date
+       (SELECT count(*) FROM validated j WHERE j.reason IS NULL AND j.from_d <= a.query_date
           AND (j.to_d IS NULL OR a.query_date <= j.to_d)) AS active
 FROM asked a

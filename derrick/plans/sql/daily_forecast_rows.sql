@@ -9,7 +9,7 @@ checked AS (
     CASE WHEN regexp_full_match(active_to, '[0-9]{4}-[0-9]{1,2}-([0-9]{1,2}| [1-9])') AND substr(active_to, 1, 4) <> '0000' THEN TRY_CAST(split_part(active_to, '-', 1) || '-' || lpad(split_part(active_to, '-', 2), 2, '0') || '-' || lpad(trim(split_part(active_to, '-', 3)), 2, '0') AS DATE) END AS to_d
   FROM newest
 ),
-judged AS (
+validated AS (
   SELECT *,
     CASE WHEN from_d IS NULL THEN 'bad_active_from'
          WHEN active_to IS NOT NULL AND active_to <> '' AND to_d IS NULL THEN 'bad_active_to'
@@ -17,7 +17,7 @@ judged AS (
          WHEN daily_decline IS NULL THEN 'missing_daily_decline' END AS reason
   FROM checked
 ),
-catalog AS (SELECT id_well, base_prod, daily_decline FROM judged WHERE reason IS NULL),
+catalog AS (SELECT id_well, base_prod, daily_decline FROM validated WHERE reason IS NULL),
 req AS (SELECT DISTINCT request_id, authorized, id_well, date_start, date_end FROM forecast_requests),
 parsed AS (
   SELECT r.*, c.id_well AS known, c.base_prod, c.daily_decline,

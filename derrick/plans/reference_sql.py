@@ -35,6 +35,9 @@ STATEMENTS = {
     "target_up": "up_series.sql",
     "load_container_samples": "loaded_container_samples.sql",
     "latency_quantiles_exact": "nearest_rank_latency.sql",
+    "scrape_request_counters": "scrape_counter_samples.sql",
+    "instant_values": "instant_counter_values.sql",
+    "counter_rate": "counter_rates.sql",
 }
 
 

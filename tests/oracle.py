@@ -1,74 +1,61 @@
-"""Runs a DuckDB statement over a folder of input tables and compares results."""
+"""Runs a DuckDB statement over a folder of input tables and compares results.
+
+Both results are compared inside DuckDB as multisets (EXCEPT ALL both ways),
+with doubles rounded to 6 decimals and timestamps compared as UTC instants.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 
 import duckdb
-import pandas as pd
+import pyarrow as pa
 
 TABLES = ("wells", "forecast_requests", "well_requests", "request_log", "probes",
           "container_samples")
 
 
-def duck_frame(sql: str, data_dir: str) -> pd.DataFrame:
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
-
-
-def _norm(v):
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6) + 0.0
-    if isinstance(v, pd.Timestamp):
-        if pd.isna(v):
-            return None
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, dt.date):
-        return dt.datetime.combine(v, dt.time())
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
+    return con
 
 
-def rows(frame: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in frame[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def duck_frame(sql: str, data_dir: str):
+    return connect(data_dir).execute(sql).df()
 
 
-def spark_rows(df, columns) -> list[tuple]:
-    out = []
-    for r in df.select(*columns).collect():
-        out.append(tuple(_norm(x) for x in r))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _normalised(con, name: str, columns) -> str:
+    types = dict(con.execute(f"SELECT column_name, column_type FROM (DESCRIBE {name})").fetchall())
+    parts = []
+    for c in columns:
+        t = types[c].upper()
+        q = f'"{c}"'
+        if t in ("DOUBLE", "FLOAT", "REAL") or t.startswith("DECIMAL"):
+            parts.append(f"round(CAST({q} AS DOUBLE), 6) AS {q}")
+        elif t.startswith("TIMESTAMP"):
+            parts.append(f"CAST(CAST({q} AS TIMESTAMPTZ) AS TIMESTAMP) AS {q}")
+        elif t == "DATE":
+            parts.append(f"CAST({q} AS DATE) AS {q}")
+        else:
+            parts.append(q)
+    return f"SELECT {', '.join(parts)} FROM {name}"
 
 
 def assert_same(df, sql: str, data_dir: str) -> None:
     columns = df.columns
-    expected = rows(duck_frame(sql, data_dir), columns)
-    got = spark_rows(df, columns)
-    assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
-    for g, e in zip(got, expected):
-        assert g == e, f"got {g}, expected {e}"
+    con = connect(data_dir)
+    got: pa.Table = df.toArrow()
+    con.register("got_rows", got)
+    con.execute(f"CREATE TEMP TABLE want_rows AS SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql})")
+    g = _normalised(con, "got_rows", columns)
+    w = _normalised(con, "want_rows", columns)
+    n_got = con.execute("SELECT count(*) FROM got_rows").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want_rows").fetchone()[0]
+    assert n_got == n_want, f"{n_got} rows, expected {n_want}"
+    extra = con.execute(f"SELECT * FROM ({g} EXCEPT ALL {w}) LIMIT 3").fetchall()
+    missing = con.execute(f"SELECT * FROM ({w} EXCEPT ALL {g}) LIMIT 3").fetchall()
+    assert not extra and not missing, f"unexpected {extra}, missing {missing}"

@@ -12,6 +12,9 @@ QUERIES = {
     "target_up": S.target_up,
     "load_container_samples": S.load_container_samples,
     "latency_quantiles_exact": S.latency_quantiles_exact,
+    "scrape_request_counters": S.scrape_request_counters,
+    "instant_values": S.instant_values,
+    "counter_rate": S.counter_rate,
 }
 
 

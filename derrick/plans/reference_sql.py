@@ -38,6 +38,17 @@ STATEMENTS = {
     "scrape_request_counters": "scrape_counter_samples.sql",
     "instant_values": "instant_counter_values.sql",
     "counter_rate": "counter_rates.sql",
+    "total_requests": "total_counter_requests.sql",
+    "request_rate_by_handler": "route_request_rates.sql",
+    "dashboard_trailing_hour": "trailing_hour_route_rates.sql",
+    "error_ratio": "server_error_ratio.sql",
+    "error_rate_by_handler": "client_and_server_error_rates.sql",
+    "service_status": "instance_up_status.sql",
+    "recent_downtime_flag": "recent_downtime.sql",
+    "container_memory": "container_memory_bytes.sql",
+    "container_cpu": "container_cpu_rates.sql",
+    "network_io": "host_network_rates.sql",
+    "alert_service_down": "service_down_alerts.sql",
 }
 
 

@@ -1,5 +1,6 @@
 import pytest
 
+from derrick.plans import alerting as A
 from derrick.plans import reference_sql
 from derrick.plans import service as S
 from tests.conftest import data_dir
@@ -15,6 +16,17 @@ QUERIES = {
     "scrape_request_counters": S.scrape_request_counters,
     "instant_values": S.instant_values,
     "counter_rate": S.counter_rate,
+    "total_requests": S.total_requests,
+    "request_rate_by_handler": S.request_rate_by_handler,
+    "dashboard_trailing_hour": S.dashboard_trailing_hour,
+    "error_ratio": S.error_ratio,
+    "error_rate_by_handler": S.error_rate_by_handler,
+    "service_status": S.service_status,
+    "recent_downtime_flag": S.recent_downtime_flag,
+    "container_memory": S.container_memory,
+    "container_cpu": S.container_cpu,
+    "network_io": S.network_io,
+    "alert_service_down": A.alert_service_down,
 }
 
 

@@ -49,10 +49,13 @@ def probe_table(probes: DataFrame, job: str = SERVICE_JOB) -> DataFrame:
          .dropDuplicates(["instance", "ts"])
          .select("instance", F.unix_micros("ts").alias("pt"), "ok"))
     w = Window.partitionBy("instance").orderBy("pt")
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # The next failure is a running minimum in descending time, which Spark
+    # evaluates in one pass (a frame reaching to the end would be quadratic).
+    later = (Window.partitionBy("instance").orderBy(F.col("pt").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
     return p.withColumns({
         "prev_pt": F.lag("pt").over(w),
-        "next_fail_pt": F.min(F.when(~F.col("ok"), F.col("pt"))).over(after),
+        "next_fail_pt": F.min(F.when(~F.col("ok"), F.col("pt"))).over(later),
     })
 
 

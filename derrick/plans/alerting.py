@@ -116,11 +116,10 @@ def group_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    history = evaluate_alert_rules(spark, data_dir)
-    runs = alerts.episodes(history)
-    described = history.select("alertname", "instance", "active_at", "description").distinct()
-    members = runs.join(described, ["alertname", "instance", "active_at"])
-    return runs, notify.message_members(members, SPAN.end_us)
+    runs = alerts.episodes(alert_history(spark, data_dir))
+    # Descriptions depend only on the rule and instance, so the fired runs are
+    # annotated directly instead of joining back to the whole history.
+    return runs, notify.message_members(alerts.annotate(runs), SPAN.end_us)
 
 
 def notification_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,7 +176,10 @@ def with_bucket_quantile(df: DataFrame, bounds: Sequence[float], count_cols: Seq
     ``bounds`` are the finite upper bounds in ascending order; ``count_cols``
     the cumulative counts of those bounds followed by the +Inf count.  Counts
     are made non-decreasing by a running maximum; rank = q * total; the first
-    bucket whose count reaches the rank holds the result, interpolated from
+    bucket whose count reaches the rank holds the result (a count short of the
+    rank by float noise only, 1e-9 of the total, counts as reaching it: summed
+    rates that are equal in exact arithmetic can differ in the last bit
+    depending on the order of addition), interpolated from
     the previous bound (0 for the first).  In the +Inf bucket the result is
     the highest finite bound.  NULL when the total is 0 or there are fewer
     than two buckets.  Intermediate arrays are separate projections, so the
@@ -191,8 +194,9 @@ def with_bucket_quantile(df: DataFrame, bounds: Sequence[float], count_cols: Seq
     df = df.withColumn("_cm", F.transform(
         F.col("_raw"), lambda x, i: F.array_max(F.slice(F.col("_raw"), 1, i + 1))))
     df = df.withColumn("_rank", qc * F.element_at(F.col("_cm"), nb))
+    slack = F.lit(1e-9) * F.element_at(F.col("_cm"), nb)
     df = df.withColumn("_j", F.array_position(
-        F.transform(F.col("_cm"), lambda x: x >= F.col("_rank")), True).cast("int"))
+        F.transform(F.col("_cm"), lambda x: x >= F.col("_rank") - slack), True).cast("int"))
     ub = F.array(*[F.lit(float(b)) for b in bounds] + [F.lit(float(bounds[-1]))])
     j = F.col("_j")
     at = F.greatest(j, F.lit(1))

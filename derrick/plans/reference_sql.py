@@ -49,6 +49,17 @@ STATEMENTS = {
     "container_cpu": "container_cpu_rates.sql",
     "network_io": "host_network_rates.sql",
     "alert_service_down": "service_down_alerts.sql",
+    "histogram_quantile": "route_latency_quantiles.sql",
+    "latency_p95_by_handler": "route_latency_p95.sql",
+    "latency_p95": "overall_latency_p95.sql",
+    "forecast_latency_quantiles": "forecast_route_latency.sql",
+    "alert_high_error_rate": "high_error_rate_alerts.sql",
+    "alert_high_latency": "high_latency_alerts.sql",
+    "alert_service_recovered": "service_recovered_alerts.sql",
+    "evaluate_alert_rules": "alert_rule_history.sql",
+    "alert_episodes": "fired_alert_episodes.sql",
+    "group_alerts": "alert_groups_per_tick.sql",
+    "inhibit_alerts": "muted_warnings.sql",
 }
 
 

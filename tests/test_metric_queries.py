@@ -27,6 +27,17 @@ QUERIES = {
     "container_cpu": S.container_cpu,
     "network_io": S.network_io,
     "alert_service_down": A.alert_service_down,
+    "histogram_quantile": S.histogram_quantile,
+    "latency_p95_by_handler": S.latency_p95_by_handler,
+    "latency_p95": S.latency_p95,
+    "forecast_latency_quantiles": S.forecast_latency_quantiles,
+    "alert_high_error_rate": A.alert_high_error_rate,
+    "alert_high_latency": A.alert_high_latency,
+    "alert_service_recovered": A.alert_service_recovered,
+    "evaluate_alert_rules": A.evaluate_alert_rules,
+    "alert_episodes": A.alert_episodes,
+    "group_alerts": A.group_alerts,
+    "inhibit_alerts": A.inhibit_alerts,
 }
 
 

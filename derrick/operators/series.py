@@ -11,7 +11,14 @@ Neither operator joins samples to ticks.  A sample knows from its neighbours
 those ticks itself (about one per sample) instead of being copied into the
 21 windows it falls into.  For rates, a second window over the same
 partition finds each window's first sample.  All windows share one
-partitioning by series, so no data moves between them.
+partitioning, so no data moves between them.
+
+That partitioning is by series *and* time slab (an hour by default), not by
+series alone: a single series can hold a large share of all samples, and a
+window partition is sorted by one task.  A slab owns the ticks inside it and
+also receives copies of the samples of the look-back before its start, so it
+evaluates its ticks alone; the copies add look-back / slab of the samples
+(300 s of 3600 s for rates).
 """
 
 from __future__ import annotations
@@ -78,13 +85,34 @@ def ticks_between(lo_us: Column, hi_us: Column, grid: Grid) -> Column:
                               lambda k: k * step)).otherwise(F.array().cast("array<long>"))
 
 
+SLAB_S = 3600
+
+
 def _with_time(samples: DataFrame, time_col: str) -> DataFrame:
     return samples.withColumn("_ts", F.unix_micros(F.col(time_col)))
 
 
+def slabs_of(ts_us: Column, back_us: int, slab_s: int = SLAB_S) -> Column:
+    """Slabs that need a sample at ``ts_us``: its own and those starting within ``back_us`` after it."""
+    span = F.lit(slab_s * US)
+    return F.sequence(F.floor(ts_us / span).cast("long"),
+                      F.floor((ts_us + F.lit(back_us)) / span).cast("long"))
+
+
+def _in_slab(lo_us: Column, hi_us: Column, slab: Column, slab_s: int) -> tuple[Column, Column]:
+    """[lo, hi] narrowed to the ticks the slab owns."""
+    span = F.lit(slab_s * US)
+    return F.greatest(lo_us, slab * span), F.least(hi_us, (slab + 1) * span - 1)
+
+
+def _slabbed(s: DataFrame, back_us: int, slab_s: int) -> DataFrame:
+    return s.withColumn("_slab", F.explode(slabs_of(F.col("_ts"), back_us, slab_s)))
+
+
 def instant_values(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
                    grid: Grid, lookback_s: int = 300, time_col: str = "ts",
-                   end_col: str | None = None, carry: Sequence[str] = ()) -> DataFrame:
+                   end_col: str | None = None, carry: Sequence[str] = (),
+                   slab_s: int = SLAB_S) -> DataFrame:
     """The latest sample of each series at each tick, within a look-back.
 
     Sample k decides the ticks t with ts_k <= t < ts_(k+1) and t <= ts_k + lookback.
@@ -92,21 +120,27 @@ def instant_values(samples: DataFrame, keys: Sequence[str], value_cols: Sequence
     sample no longer counts (an ended series): ticks must also be < that time.
     ``carry`` lists extra columns of the decisive sample to keep.
     Returns keys, t, value columns (and carried columns).
+
+    Within a slab the last sample has no successor; it then decides ticks up
+    to its look-back, cut at the slab's end, which is what the successor
+    (at or after the slab's end) would have allowed.
     """
-    s = _with_time(samples, time_col)
-    w = Window.partitionBy(*keys).orderBy("_ts")
+    s = _slabbed(_with_time(samples, time_col), lookback_s * US, slab_s)
+    w = Window.partitionBy(*keys, "_slab").orderBy("_ts")
     s = s.withColumn("_nx", F.lead("_ts").over(w))
     nxt = F.col("_nx")
     hi = F.least(F.coalesce(nxt - 1, F.col("_ts") + lookback_s * US),
                  F.col("_ts") + F.lit(lookback_s * US))
     if end_col is not None:
         hi = F.least(hi, F.coalesce(F.col(end_col) - 1, hi))
-    s = s.withColumn("_t", F.explode(ticks_between(F.col("_ts"), hi, grid)))
+    lo, hi = _in_slab(F.col("_ts"), hi, F.col("_slab"), slab_s)
+    s = s.withColumn("_t", F.explode(ticks_between(lo, hi, grid)))
     return s.select(*keys, F.timestamp_micros("_t").alias("t"), *value_cols, *carry)
 
 
 def counter_rates(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
-                  grid: Grid, range_s: int = 300, time_col: str = "ts") -> DataFrame:
+                  grid: Grid, range_s: int = 300, time_col: str = "ts",
+                  slab_s: int = SLAB_S) -> DataFrame:
     """Per-second rate of counters over the closed window [t - range, t] at each tick.
 
     For the n >= 2 samples in the window (times in seconds):
@@ -121,11 +155,15 @@ def counter_rates(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[
     tick placed at t - range, carries the nearest sample at or after that
     point: the window's first sample.  Resets inside the window come from
     running sums of the drops.  Both passes are windows on one partitioning
-    by series, so the samples are never shuffled again or aggregated.
+    by series and slab, so the samples are never shuffled again or
+    aggregated.  A slab holds every sample its ticks' windows read; drops are
+    only counted after a window's first sample, so the slab's first copy
+    needs no predecessor.
     """
     r_us = range_s * US
-    s = _with_time(samples, time_col)
-    w = Window.partitionBy(*keys).orderBy("_ts")
+    s = _slabbed(_with_time(samples, time_col), r_us, slab_s)
+    part = [*keys, "_slab"]
+    w = Window.partitionBy(*part).orderBy("_ts")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     s = s.withColumns({"_i": F.row_number().over(w), "_next_ts": F.lead("_ts").over(w)})
     for c in value_cols:
@@ -137,14 +175,15 @@ def counter_rates(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[
                       F.array(*[F.col(f"_c_{c}") for c in value_cols]).alias("c"))
     last_hi = F.least(F.coalesce(F.col("_next_ts") - 1, F.col("_ts") + r_us),
                       F.col("_ts") + F.lit(r_us))
+    first_lo, last_hi = _in_slab(F.col("_ts"), last_hi, F.col("_slab"), slab_s)
     rows = F.concat(
         F.array(F.struct(F.lit(0).alias("role"), F.col("_ts").alias("o"),
                          F.lit(None).cast("long").alias("t"))),
-        F.transform(ticks_between(F.col("_ts"), last_hi, grid),
+        F.transform(ticks_between(first_lo, last_hi, grid),
                     lambda t: F.struct(F.lit(1).alias("role"), (t - F.lit(r_us)).alias("o"),
                                        t.alias("t"))))
-    e = s.select(*keys, sample.alias("_s"), F.explode(rows).alias("_e"))
-    back = (Window.partitionBy(*keys).orderBy(F.col("_e.o").desc(), F.col("_e.role").asc())
+    e = s.select(*part, sample.alias("_s"), F.explode(rows).alias("_e"))
+    back = (Window.partitionBy(*part).orderBy(F.col("_e.o").desc(), F.col("_e.role").asc())
             .rowsBetween(Window.unboundedPreceding, 0))
     e = e.withColumn("_j", F.last(F.when(F.col("_e.role") == 0, F.col("_s")),
                                   ignorenulls=True).over(back))
@@ -214,7 +253,7 @@ def with_bucket_quantile(df: DataFrame, bounds: Sequence[float], count_cols: Seq
 
 
 def recent_down(up: DataFrame, grid: Grid, range_s: int = 1800,
-                lookback_s: int = 300) -> DataFrame:
+                lookback_s: int = 300, slab_s: int = SLAB_S) -> DataFrame:
     """Per instance and tick: the maximum over the steps of the last ``range_s`` of (up == 0).
 
     At each inner step s (the grid's step, epoch-aligned) the point is 1 when
@@ -222,8 +261,9 @@ def recent_down(up: DataFrame, grid: Grid, range_s: int = 1800,
     without one.  The inner series is evaluated on steps widened by the
     range; each instance's ticks are generated from its own row (no join),
     stacked with the inner points, and a range window per instance takes the
-    maximum.  One instance has a bounded number of steps in a span, so its
-    window partition is bounded.  Rows only where at least one point exists.
+    maximum.  The window partitions by instance and slab: each slab holds its
+    own ticks and copies of the points of the range before it.  Rows only
+    where at least one point exists.
     """
     inner = (instant_values(up, ["instance"], ["value"], grid.widened(range_s), lookback_s)
              .select("instance", F.unix_micros("t").alias("_s"),
@@ -234,7 +274,10 @@ def recent_down(up: DataFrame, grid: Grid, range_s: int = 1800,
                      F.explode(ticks_between(F.lit(grid.start_us), F.lit(grid.end_us), grid))
                      .alias("_s"),
                      F.lit(None).cast("double").alias("down"), F.lit(True).alias("_tick")))
-    w = Window.partitionBy("instance").orderBy("_s").rangeBetween(-range_s * US, 0)
+    inner = inner.withColumn("_slab", F.explode(slabs_of(F.col("_s"), range_s * US, slab_s)))
+    ticks = ticks.withColumn("_slab", F.floor(F.col("_s") / F.lit(slab_s * US)).cast("long"))
+    w = (Window.partitionBy("instance", "_slab").orderBy("_s")
+         .rangeBetween(-range_s * US, 0))
     flagged = inner.unionByName(ticks).withColumn("value", F.max("down").over(w))
     return (flagged.filter(F.col("_tick") & F.col("value").isNotNull())
             .select("instance", F.timestamp_micros("_s").alias("t"), "value"))

@@ -12,9 +12,11 @@ are part of it.  Flushes after the end of the span do not happen.
 The timing is a sequential fold over a group's membership changes, which
 built-in operators cannot express.  It runs as a grouped pandas function,
 but never over a whole alert name: a member can stay at most ``interval``
-after its resolved tick, so members are first cut (by a window on fired
-times) into independent stretches that cannot share an open group, and each
-stretch is folded on its own.
+after its resolved tick, so members are first cut (by running maxima over
+fired times, per hour slab plus a prefix over slabs) into independent
+stretches that cannot share an open group, and each stretch is folded on its
+own.  A stretch is one group's unbroken timeline, which is sequential by
+definition; it holds the alert runs that overlap it, not samples.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ MEMBER_SCHEMA = ("alertname string, stretch long, sent_at long, status string, n
                  "n_resolved int, instance string, active_at long, member_state string, "
                  "description string")
 US = 1_000_000
+SLAB_US = 3600 * US
 
 
 def _fold(wait_us: int, interval_us: int, repeat_us: int, end_us: int):
@@ -74,6 +77,21 @@ def _fold(wait_us: int, interval_us: int, repeat_us: int, end_us: int):
     return fold
 
 
+def _with_earlier_slabs(m: DataFrame, agg, name: str) -> DataFrame:
+    """Adds ``name``: ``agg`` (a max) over all members of the same alert name in earlier slabs.
+
+    Running maxima over an alert name's members are split in two levels so
+    that no task sorts a whole alert name: a window per (alert name, slab)
+    covers the slab, and this prefix over the per-slab maxima (one row per
+    slab with members) covers the rest.
+    """
+    per_slab = m.groupBy("alertname", "_slab").agg(agg.alias("_v"))
+    earlier = (Window.partitionBy("alertname").orderBy("_slab")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    prefix = per_slab.select("alertname", "_slab", F.max("_v").over(earlier).alias(name))
+    return m.join(prefix, ["alertname", "_slab"])
+
+
 def message_members(members: DataFrame, end_us: int, wait_s: int = 30, interval_s: int = 300,
                     repeat_s: int = 3600) -> DataFrame:
     """One row per (send, alert in it) from the alert runs that fired.
@@ -88,15 +106,23 @@ def message_members(members: DataFrame, end_us: int, wait_s: int = 30, interval_
         F.unix_micros("resolved_at").alias("resolved_at"), "description")
     # A member is gone at the latest one interval after its resolved tick;
     # one that starts after every earlier member is surely gone begins a new
-    # independent stretch.
-    gone = F.coalesce(F.col("resolved_at") + F.lit(interval_s * US), F.lit(2 ** 62))
-    w = (Window.partitionBy("alertname").orderBy("fired_at", "instance", "active_at")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    m = m.withColumn("_new", F.when(F.col("fired_at") > F.coalesce(F.max(gone).over(w),
-                                                                    F.lit(-1)), 1).otherwise(0))
-    run = (Window.partitionBy("alertname").orderBy("fired_at", "instance", "active_at")
-           .rowsBetween(Window.unboundedPreceding, 0))
-    m = m.withColumn("stretch", F.sum("_new").over(run).cast("long")).drop("_new")
+    # independent stretch, named by its fired time.
+    m = m.withColumns({
+        "_gone": F.coalesce(F.col("resolved_at") + F.lit(interval_s * US), F.lit(2 ** 62)),
+        "_slab": F.floor(F.col("fired_at") / F.lit(SLAB_US)).cast("long")})
+    order = ("fired_at", "instance", "active_at")
+    before = Window.partitionBy("alertname", "_slab").orderBy(*order)
+    prior_gone = F.greatest(
+        F.max("_gone").over(before.rowsBetween(Window.unboundedPreceding, -1)),
+        F.col("_prior_gone"))
+    m = (_with_earlier_slabs(m, F.max("_gone"), "_prior_gone")
+         .withColumn("_new", F.col("fired_at") > F.coalesce(prior_gone, F.lit(-1))))
+    latest_start = F.max(F.when(F.col("_new"), F.col("fired_at")))
+    m = (_with_earlier_slabs(m, latest_start, "_prior_start")
+         .withColumn("stretch", F.coalesce(
+             latest_start.over(before.rowsBetween(Window.unboundedPreceding, 0)),
+             F.col("_prior_start")))
+         .drop("_gone", "_slab", "_new", "_prior_gone", "_prior_start"))
     fold = _fold(wait_s * US, interval_s * US, repeat_s * US, end_us)
     sent = m.groupBy("alertname", "stretch").applyInPandas(fold, MEMBER_SCHEMA)
     return sent.select("alertname", F.timestamp_micros("sent_at").alias("sent_at"), "status",

@@ -84,3 +84,46 @@ def test_reminders_repeat_hourly(spark):
     end = series._micros(BASE + dt.timedelta(hours=3))
     sends = sorted(r["sent_at"] for r in notify.schedule(notify.message_members(m, end)).collect())
     assert sends == [at(30), at(30 + 3600), at(30 + 7200)]
+
+
+def test_stretches_fold_like_the_whole_alert_name(spark):
+    # Made-up alert runs over five hours, many overlapping across hour
+    # boundaries, some still firing at the end; cutting them into stretches
+    # must not change any send against one fold over each whole alert name.
+    import random
+
+    import pandas as pd
+
+    rnd = random.Random(7)
+    rows = []
+    for name in ("A", "B"):
+        for k in range(40):
+            fired = rnd.randrange(0, 5 * 3600, 15)
+            active = fired - rnd.choice([0, 60, 120])
+            length = rnd.choice([15, 300, 900, 2400, None])
+            resolved = None if length is None else fired + length
+            rows.append((name, f"i{k % 7}", at(active), at(fired),
+                         None if resolved is None else at(resolved), f"{name}{k};"))
+    schema = ("alertname string, instance string, active_at timestamp, fired_at timestamp, "
+              "resolved_at timestamp, description string")
+    end = series._micros(BASE + dt.timedelta(hours=6))
+    got = (notify.message_members(spark.createDataFrame(rows, schema), end)
+           .select("alertname", F.unix_micros("sent_at").alias("sent_at"), "status",
+                   "n_firing", "n_resolved", "instance",
+                   F.unix_micros("active_at").alias("active_at"), "member_state", "description")
+           .toPandas())
+
+    def micros(t):
+        return None if t is None else series._micros(t.replace(tzinfo=dt.timezone.utc))
+
+    whole = pd.DataFrame([(n, 0, i, micros(a), micros(f), micros(r), d)
+                          for n, i, a, f, r, d in rows],
+                         columns=["alertname", "stretch", "instance", "active_at", "fired_at",
+                                  "resolved_at", "description"])
+    fold = notify._fold(30 * 1_000_000, 300 * 1_000_000, 3600 * 1_000_000, end)
+    want = pd.concat([fold(g) for _, g in whole.groupby("alertname")]).drop(columns="stretch")
+    cols = list(want.columns)
+    got = got[cols].sort_values(cols).reset_index(drop=True)
+    want = want.astype(got.dtypes.to_dict()).sort_values(cols).reset_index(drop=True)
+    assert len(want) > 0
+    pd.testing.assert_frame_equal(got, want, check_dtype=False)

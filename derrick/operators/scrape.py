@@ -17,7 +17,8 @@ Plan: log rows are deduplicated and assigned to the scrape interval that
 ends at or after them with one shuffle on (instance, 15-second block), which
 also spreads a hot instance over its time blocks.  Per-interval counts are
 aggregated map-side, densified over the scrapes of their run, and turned
-into running totals by a window per series.
+into running totals by a window per series, run and hour slab plus an
+offset per slab from the slabs before it.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from derrick.operators.observations import bucket_counts
 
 SERVICE_JOB = "forecast-api"
 BLOCK_US = 15_000_000
+SLAB_US = 3600 * 1_000_000
 SERIES_KEYS = ("instance", "handler", "method", "status")
 N_BUCKETS = len(LATENCY_BOUNDS)
 VALUE_COLS = ("requests",) + tuple(f"b{i}" for i in range(N_BUCKETS))
@@ -122,12 +124,25 @@ def scrape_samples_wide(log: DataFrame, probes: DataFrame, job: str = SERVICE_JO
     incs = increments.select("instance", "run_id", "handler", "method", "status", "pt",
                              F.lit(None).cast("long").alias("next_fail_pt"),
                              *VALUE_COLS, F.lit(False).alias("_grid"))
-    # Partition by the series labels (without the run) so that windows across
-    # runs, such as rates, reuse this partitioning without another shuffle.
-    both = dense.unionByName(incs).repartition(*SERIES_KEYS)
-    running = (Window.partitionBy(*SERIES_KEYS, "run_id").orderBy("pt")
+    # Running totals per series and run, in two levels so that no task sorts
+    # a whole series: the counts of earlier slabs enter each slab as one
+    # offset row placed before its first scrape, and a window per (series,
+    # run, slab) sums on from there.
+    both = (dense.unionByName(incs)
+            .withColumn("_slab", F.floor(F.col("pt") / F.lit(SLAB_US)).cast("long")))
+    run_keys = [*SERIES_KEYS, "run_id"]
+    earlier = (Window.partitionBy(*run_keys).orderBy("_slab")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (both.groupBy(*run_keys, "_slab").agg(*[F.sum(c).alias(c) for c in VALUE_COLS])
+               .select(*run_keys, "_slab",
+                       (F.col("_slab") * F.lit(SLAB_US) - 1).alias("pt"),
+                       F.lit(None).cast("long").alias("next_fail_pt"),
+                       *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast("long").alias(c)
+                         for c in VALUE_COLS],
+                       F.lit(False).alias("_grid")))
+    running = (Window.partitionBy(*run_keys, "_slab").orderBy("pt")
                .rangeBetween(Window.unboundedPreceding, 0))
-    totals = both.select(
+    totals = both.unionByName(offsets).select(
         "instance", "run_id", "handler", "method", "status", "pt", "next_fail_pt", "_grid",
         *[F.sum(c).over(running).alias(c) for c in VALUE_COLS])
     return totals.filter("_grid").select(

@@ -2,7 +2,11 @@
 
 The queries run on any session they are given.  ``local_session`` builds
 the session used by the tests and local runs: UTC, adaptive execution with
-skew-join splitting on, and no web UI.
+skew-join splitting on, and no web UI.  Adaptive coalescing of shuffle
+partitions is off there: on small local data it merges the output of a
+shuffle into a few partitions, and the window stages after it (rates, alert
+runs) are CPU-bound rather than I/O-bound, so they would run on a few cores
+only.  On a cluster the shuffle partition count is sized to the data instead.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
                .config("spark.driver.memory", "16g")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     for key, value in (extra or {}).items():

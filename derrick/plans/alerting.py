@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from derrick.operators import alerts, notify
 from derrick.plans import service
 from derrick.plans.service import SPAN
+from derrick.session import checkpoint_root
 
 
 def _with_instance(df: DataFrame) -> DataFrame:
@@ -116,7 +117,11 @@ def group_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    runs = alerts.episodes(alert_history(spark, data_dir))
+    # The fired runs (one row per run, far fewer than samples) are written to
+    # the shared checkpoint folder once: the stretch cut reads them three
+    # times, and a lost executor then recomputes from them, not from the logs.
+    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    runs = alerts.episodes(alert_history(spark, data_dir)).checkpoint(eager=True)
     # Descriptions depend only on the rule and instance, so the fired runs are
     # annotated directly instead of joining back to the whole history.
     return runs, notify.message_members(alerts.annotate(runs), SPAN.end_us)

@@ -87,6 +87,56 @@ def _intervals(probes_t: DataFrame, log_rows: DataFrame) -> DataFrame:
     return iv.select("instance", "blk", "lo", "pt")
 
 
+def _assigned_rows(p: DataFrame, rows: DataFrame) -> DataFrame:
+    return (rows.join(_intervals(p, rows), ["instance", "blk"])
+            .filter((F.col("lt") > F.col("lo")) & (F.col("lt") <= F.col("pt"))))
+
+
+def _scrape_runs(p: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Every scrape with the run current at it: the run of the latest log row up to it."""
+    last_run = (assigned.groupBy("instance", "pt")
+                .agg(F.max_by("run_id", F.struct("lt", "run_id")).alias("_run")))
+    w = Window.partitionBy("instance").orderBy("pt").rowsBetween(Window.unboundedPreceding, 0)
+    return (p.join(last_run, ["instance", "pt"], "left")
+            .withColumn("run_id", F.last("_run", ignorenulls=True).over(w)))
+
+
+def scrape_gaps(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB) -> DataFrame:
+    """Each stretch of consecutive failed scrapes of a target, and whether it restarted.
+
+    Columns: job, instance, gap_start (first failed scrape), last_failed,
+    failed_scrapes, ok_before / ok_after (the successful scrapes around the
+    gap, NULL at the start or end of the record), run_before / run_after (the
+    process run current at them) and restarted (both runs known and
+    different: the target came back as a new process).  A running count of
+    successful scrapes per target numbers the gaps; one target has one scrape
+    per 15 s, so its window partition is bounded by the span, not by traffic.
+    """
+    p = probe_table(probes, job)
+    s = _scrape_runs(p, _assigned_rows(p, _log_rows(log, job)))
+    w = Window.partitionBy("instance").orderBy("pt").rowsBetween(Window.unboundedPreceding, 0)
+    s = s.withColumn("_gap", F.sum(F.col("ok").cast("long")).over(w))
+    gaps = (s.filter(~F.col("ok")).groupBy("instance", "_gap")
+            .agg(F.min("pt").alias("_start"), F.max("pt").alias("_last"),
+                 F.count(F.lit(1)).alias("failed_scrapes")))
+    oks = s.filter(F.col("ok"))
+    before = oks.select("instance", "_gap", F.col("pt").alias("_before"),
+                        F.col("run_id").alias("run_before"))
+    after = oks.select("instance", (F.col("_gap") - 1).alias("_gap"),
+                       F.col("pt").alias("_after"), F.col("run_id").alias("run_after"))
+    g = (gaps.join(before, ["instance", "_gap"], "left")
+         .join(after, ["instance", "_gap"], "left"))
+    restarted = (F.col("run_before").isNotNull() & F.col("run_after").isNotNull()
+                 & (F.col("run_before") != F.col("run_after")))
+    return g.select(
+        F.lit(job).alias("job"), "instance",
+        F.timestamp_micros("_start").alias("gap_start"),
+        F.timestamp_micros("_last").alias("last_failed"), "failed_scrapes",
+        F.timestamp_micros("_before").alias("ok_before"),
+        F.timestamp_micros("_after").alias("ok_after"),
+        "run_before", "run_after", restarted.alias("restarted"))
+
+
 def scrape_samples_wide(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB,
                         excluded: Sequence[str] = EXCLUDED_HANDLERS) -> DataFrame:
     """Wide counter samples at every successful scrape.
@@ -96,15 +146,9 @@ def scrape_samples_wide(log: DataFrame, probes: DataFrame, job: str = SERVICE_JO
     """
     p = probe_table(probes, job)
     rows = _log_rows(log, job)
-    assigned = (rows.join(_intervals(p, rows), ["instance", "blk"])
-                .filter((F.col("lt") > F.col("lo")) & (F.col("lt") <= F.col("pt"))))
+    assigned = _assigned_rows(p, rows)
 
-    # The run current at each scrape: the run of the latest row up to it.
-    last_run = (assigned.groupBy("instance", "pt")
-                .agg(F.max_by("run_id", F.struct("lt", "run_id")).alias("_run")))
-    w = Window.partitionBy("instance").orderBy("pt").rowsBetween(Window.unboundedPreceding, 0)
-    scrapes = (p.join(last_run, ["instance", "pt"], "left")
-               .withColumn("run_id", F.last("_run", ignorenulls=True).over(w))
+    scrapes = (_scrape_runs(p, assigned)
                .filter(F.col("ok") & F.col("run_id").isNotNull())
                .select("instance", "pt", "run_id", "next_fail_pt"))
 

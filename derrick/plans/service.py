@@ -71,6 +71,12 @@ def scrape_samples(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "probes"))
 
 
+def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of failed scrapes per service instance, and restarts across them."""
+    return scrape.scrape_gaps(read_table(spark, data_dir, "request_log"),
+                              read_table(spark, data_dir, "probes"))
+
+
 def scrape_request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter and latency-bucket samples, one row per series and scrape."""
     return scrape.to_long(scrape_samples(spark, data_dir), HIST_KEYS).select(

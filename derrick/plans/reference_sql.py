@@ -60,6 +60,7 @@ STATEMENTS = {
     "alert_episodes": "fired_alert_episodes.sql",
     "group_alerts": "alert_groups_per_tick.sql",
     "inhibit_alerts": "muted_warnings.sql",
+    "scrape_gaps": "scrape_failure_gaps.sql",
 }
 
 

@@ -38,6 +38,7 @@ QUERIES = {
     "alert_episodes": A.alert_episodes,
     "group_alerts": A.group_alerts,
     "inhibit_alerts": A.inhibit_alerts,
+    "scrape_gaps": S.scrape_gaps,
 }
 
 

@@ -29,6 +29,8 @@ SKETCHES, SKETCH_SHINGLES = 40, 6
 
 #: Members of each bucket that all others in it are aligned with.
 LEADERS = 4
+#: Bitmaps of the filter for texts to align: 16 MB in all.
+FILTER_BITMAPS = 4096
 
 _U = np.uint64
 _BASE, _GOLD = _U(0x9E3779B97F4A7C15), _U(0xD6E8FEB86659FD93)
@@ -174,6 +176,19 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
             .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct())
 
 
+def likely_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose ``key`` is in ``keys``, and a few others: spares a join the shuffle of most other rows.
+
+    The keys' hashes are bits of FILTER_BITMAPS bitmaps of 4 KB, so what is broadcast has a fixed size.
+    """
+    bit = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITMAPS * 32768)) + 1
+    bitmaps = keys.groupBy(F.bitmap_bucket_number(bit).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bitmaps), "_bucket")
+    return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("_bucket", "_bits")
+
+
 def _align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         one, other, linked = frame["text_a"].tolist(), frame["text_b"].tolist(), []
@@ -218,8 +233,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = stored(rows.groupBy("digest").agg(first.alias("first"), F.any_value("sketches").alias("sketches"))
                    .select("digest", "first", F.col("first.key").alias("key"), "sketches"), "texts")
     pairs = stored(candidate_pairs(texts), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    found = docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text")).join(wanted, "key", "left_semi")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "wanted")
+    found = likely_in(docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text")), wanted).join(wanted, "key", "left_semi")
     found = stored(found.dropDuplicates(["key"]), "candidates")
     with_texts = (pairs.join(found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
                   .join(found.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a"))

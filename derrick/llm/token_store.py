@@ -146,7 +146,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = files.groupBy("part").agg(F.max(F.col("part_start") + F.col("n_tokens")).alias("_ids"))  # a row for each file
     bases = sizes.select("part", F.coalesce(F.sum("_ids").over(ahead), F.lit(0)).alias("_base"))
-    return files.join(bases, "part").withColumn("start", F.col("_base") + F.col("part_start")).drop("_base", "part", "part_start")
+    return files.join(F.broadcast(bases), "part").withColumn("start", F.col("_base") + F.col("part_start")).drop("_base", "part", "part_start")
 
 
 def with_checksum(tokens: DataFrame) -> DataFrame:

@@ -41,14 +41,13 @@ class Rule:
 # The service's four rules (names, holds and severities as the monitoring
 # configuration declares them; annotation wording is this package's own).
 SERVICE_DOWN = Rule("APIDown", 60, "critical", "Forecast API down",
-                    "Instance {instance} has not answered scrapes for more than 1 minute.")
+                    "{instance}: all scrapes of the past minute failed.")
 HIGH_ERROR_RATE = Rule("HighErrorRate", 120, "warning", "High 5xx error rate",
-                       "More than 5% of requests failed with 5xx over the last 5 minutes.")
+                       "Server errors exceed one answer in twenty (5-minute rates).")
 HIGH_LATENCY = Rule("HighLatency", 120, "warning", "High P95 latency",
-                    "The 95th percentile latency is above 1 second over the last 5 minutes.")
+                    "One answer in twenty takes over a second (5-minute rates).")
 SERVICE_RECOVERED = Rule("APIRecovered", 300, "info", "Forecast API recovered",
-                         "Instance {instance} is available again and has been stable for "
-                         "5 minutes after a period of downtime.")
+                         "{instance}: five minutes of successful scrapes since its outage.")
 RULES = (SERVICE_DOWN, HIGH_ERROR_RATE, HIGH_LATENCY, SERVICE_RECOVERED)
 
 

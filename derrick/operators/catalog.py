@@ -76,17 +76,3 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
             .filter(F.col("rows") > 1)
             .select("id_well", "rows", "versions", "latest",
                     (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats")))
-
-
-def upsert_catalog(existing: DataFrame, newer_feed: DataFrame) -> DataFrame:
-    """Merges a newer raw feed into a stored current catalog; newest updated_at wins per id.
-
-    ``existing`` has the catalog's typed columns.  The stored rows are turned
-    back into feed rows (ISO date texts) so that one validation path applies.
-    """
-    back = existing.select(
-        "id_well", "name", "field",
-        F.date_format("active_from", "yyyy-MM-dd").alias("active_from"),
-        F.date_format("active_to", "yyyy-MM-dd").alias("active_to"),
-        "base_prod", "daily_decline", "updated_at")
-    return current_catalog(back.unionByName(newer_feed.select(*RAW_COLUMNS)))

@@ -41,19 +41,20 @@ def _append_unseen(df: DataFrame, path: str, keys: list[str],
 
 
 def publish_catalog(spark: SparkSession, data_dir, out_dir: str) -> None:
-    """Upserts the current catalog and rewrites the quarantine and duplicate reports.
+    """Merges a feed into the stored well versions, then rewrites catalog, quarantine and duplicate report.
 
-    A newer feed replaces a stored well only where its export is newer; the
-    merged catalog is checkpointed before the stored one is overwritten.
+    The newest version of every well is stored, valid or not.  So a well whose newest version
+    is invalid stays in quarantine until a newer one arrives.
     """
     spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     feed = read_table(spark, data_dir, "wells")
-    path = os.path.join(out_dir, "catalog")
+    path = os.path.join(out_dir, "versions")
     stored = _read_or_none(spark, path)
-    merged = (catalog.current_catalog(feed) if stored is None
-              else catalog.upsert_catalog(stored, feed))
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-    catalog.quarantine(feed).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    newest = catalog.newest_versions(feed if stored is None else stored.unionByName(feed))
+    newest = newest.select(*feed.columns).checkpoint(eager=True)  # before the table it comes from is replaced
+    newest.write.mode("overwrite").parquet(path)
+    catalog.current_catalog(newest).write.mode("overwrite").parquet(os.path.join(out_dir, "catalog"))
+    catalog.quarantine(newest).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     catalog.duplicate_ids(feed).write.mode("overwrite").parquet(
         os.path.join(out_dir, "duplicates"))
 
@@ -87,8 +88,9 @@ def publish_forecast(spark: SparkSession, data_dir, out_dir: str) -> None:
 
 
 def publish_forecast_documents(spark: SparkSession, data_dir, out_dir: str) -> None:
-    """Writes one JSON document per accepted request (JSON Lines text files)."""
-    wells.forecast_documents(spark, data_dir).select("body").write.mode("overwrite").text(
+    """Writes one JSON document per accepted request (JSON Lines): its request_id and the answer."""
+    line = F.format_string('{"request_id":%d,"answer":%s}', "request_id", "body")
+    wells.forecast_documents(spark, data_dir).select(line).write.mode("overwrite").text(
         os.path.join(out_dir, "forecast_documents"))
 
 

@@ -12,9 +12,9 @@ woutcome AS (
 )
 SELECT request_id, status, reason,
   CASE reason
-    WHEN 'unauthorized' THEN 'API key could not be validated'
-    WHEN 'missing_parameter' THEN 'Missing required parameter date_query'
-    WHEN 'bad_date_query' THEN 'Invalid date format in date_query. Use YYYY-MM-DD'
+    WHEN 'unauthorized' THEN 'The call carries no valid key'
+    WHEN 'missing_parameter' THEN 'No value was sent for date_query'
+    WHEN 'bad_date_query' THEN 'date_query is no calendar day in year-month-day form'
     ELSE '' END AS detail,
   query_date
 FROM woutcome

@@ -8,6 +8,7 @@ nothing), and returns the final sink contents as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -16,28 +17,28 @@ from pyspark.sql import functions as F
 
 from derrick.operators import notify
 from derrick.plans import alerting, service
-from derrick.sources.tables import read_table
+from derrick.sources.tables import read_table, stream_location
 from derrick.streaming import jobs
 from derrick.streaming.runner import job_folder, read_batches
 
-
-def _glob(table: str) -> str:
-    return f"{table}.parquet"
+#: Seconds between two scrapes of a target.
+SCRAPE_SECONDS = 15
 
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast rows produced by answering the request stream."""
     out = job_folder(spark, "stream_forecast", data_dir)
-    jobs.forecast_stream(spark, data_dir, read_table(spark, data_dir, "wells"), out,
-                         _glob("forecast_requests"))
+    source, glob = stream_location(spark, data_dir, "forecast_requests")
+    jobs.forecast_stream(spark, source, read_table(spark, data_dir, "wells"), out, glob)
     return read_batches(spark, os.path.join(out, "forecast"), jobs.FORECAST_ROWS).drop("batch")
 
 
 def stream_request_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses of both request streams, one row per request id and kind."""
     out = job_folder(spark, "stream_request_triage", data_dir)
-    jobs.triage_streams(spark, data_dir, read_table(spark, data_dir, "wells"), out,
-                        _glob("forecast_requests"), _glob("well_requests"))
+    jobs.triage_streams(spark, read_table(spark, data_dir, "wells"), out,
+                        stream_location(spark, data_dir, "forecast_requests"),
+                        stream_location(spark, data_dir, "well_requests"))
     cols = ["kind", "request_id", "status", "reason", "detail"]
     return (spark.read.parquet(os.path.join(out, "kind=forecast")).select(*cols)
             .unionByName(spark.read.parquet(os.path.join(out, "kind=wells")).select(*cols)))
@@ -46,14 +47,15 @@ def stream_request_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tumbling 15-second request and bucket counts from the log stream."""
     out = job_folder(spark, "stream_request_metrics", data_dir)
-    jobs.request_metric_stream(spark, data_dir, out, _glob("request_log"))
+    source, glob = stream_location(spark, data_dir, "request_log")
+    jobs.request_metric_stream(spark, source, out, glob)
     return jobs.read_request_metrics(spark, out)
 
 
 def _landed_service(spark: SparkSession, data_dir: str, job: str,
                     tables=("request_log", "probes")) -> tuple[str, dict]:
     out = job_folder(spark, job, data_dir)
-    jobs.land_streams(spark, data_dir, out, {t: _glob(t) for t in tables})
+    jobs.land_streams(spark, out, {t: stream_location(spark, data_dir, t) for t in tables})
     return out, {t: jobs.landed(spark, out, t) for t in tables}
 
 
@@ -92,6 +94,11 @@ def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outbox messages, each written once across reruns, from the log and probe streams."""
     out, tables = _landed_service(spark, data_dir, "stream_notifications")
     sink = os.path.join(out, "outbox")
-    messages = notify.outbox(alerting._members(spark, tables)[1])
+    # A message is sent once all inputs have reached its time, so none rests on scrapes that haven't landed.
+    reached = [tables[t].agg(F.max("ts")).first()[0] for t in ("request_log", "probes")]
+    if None in reached:
+        reached = [dt.datetime(1970, 1, 1)]
+    due = F.col("sent_at") <= F.lit(min(reached)) + F.expr(f"interval {SCRAPE_SECONDS} seconds")
+    messages = notify.outbox(alerting._members(spark, tables)[1]).where(due)
     jobs.append_new(messages, sink, ["alertname", "sent_at"], str(time.time_ns()))
     return spark.read.parquet(sink).drop("batch")

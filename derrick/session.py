@@ -11,7 +11,7 @@ only.  On a cluster the shuffle partition count is sized to the data instead.
 
 from __future__ import annotations
 
-import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -38,30 +38,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The folder for checkpoints and intermediate tables, which all executors must share.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  When the session sets neither, a ``_checkpoints`` folder in the
-    session's warehouse is used and recorded in the session, because the
-    warehouse is the storage every executor of a cluster can reach.
+    It is ``spark.checkpoint.dir``.  Only a local session may leave it unset, and
+    then gets a new temporary folder.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="derrick-")
         spark.conf.set(CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
     return root
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Uses the configured checkpoint folder, or ``fallback`` when none is set."""
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        os.makedirs(fallback, exist_ok=True)
-        spark.conf.set(CHECKPOINT_KEY, fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root

@@ -103,9 +103,8 @@ def read_stream(spark: SparkSession, source: str, name: str,
     """Streaming read of a raw table.
 
     ``source`` is a folder that receives Parquet files of table ``name`` as
-    they land; ``file_glob`` restricts the files taken from it (for a data
-    folder that holds one ``<name>.parquet`` file per table, pass that name).
-    New files are picked up in the order the file source lists them.
+    they land; ``file_glob`` restricts the files taken from it.  New files are
+    picked up in the order the file source lists them.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
@@ -113,3 +112,16 @@ def read_stream(spark: SparkSession, source: str, name: str,
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
+
+
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """The ``source`` and ``file_glob`` with which :func:`read_stream` reads a table of a data folder.
+
+    A table that is a folder of part files is a source of its own.  A table
+    of one file is picked from the data folder by name, as a stream can't start from a file.
+    """
+    path = table_path(data_dir, name)
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return data_dir, f"{name}.parquet"
+    return path, None

@@ -1,9 +1,9 @@
 """Streaming jobs over request, log and probe files as they land.
 
-Stateless answers (triage, forecasts) and the tumbling request counts are
-incremental: each micro-batch is processed by the same operators as the
-batch queries, and cross-batch state (repeat removal, open windows) lives in
-the query checkpoint.  The metric, alert and notification streams land each
+Stateless answers (triage, forecasts) are incremental: each micro-batch is
+processed by the same operators as the batch queries, and the ids already
+answered live in the query checkpoint.  The tumbling request counts are redone
+for the hours that a micro-batch has rows of.  The metric, alert and notification streams land each
 micro-batch of raw rows in a table and re-derive their outputs from the
 landed rows with the batch operators, so that late rows and counter
 restarts are handled exactly as in batch; their state is the landed table.
@@ -20,10 +20,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from derrick.operators import catalog, forecast, observations, requests
 from derrick.sources.tables import SCHEMAS, read_stream
-from derrick.streaming.runner import latest_per_key, read_batches, run_to_end, write_batch
+from derrick.streaming.runner import read_batches, run_to_end, write_batch
 
 FORECAST_ROWS = "request_id bigint, id_well string, date date, prod double"
 OUTCOMES = "request_id bigint, status int, reason string, detail string"
@@ -51,13 +52,13 @@ def forecast_stream(spark: SparkSession, source: str, wells: DataFrame, out_dir:
     run_to_end(stream, os.path.join(out_dir, "_checkpoint"), on_batch)
 
 
-def triage_streams(spark: SparkSession, source: str, wells: DataFrame, out_dir: str,
-                   forecast_glob: str | None = None, wells_glob: str | None = None) -> None:
-    """Statuses of both request streams, once per request id."""
+def triage_streams(spark: SparkSession, wells: DataFrame, out_dir: str,
+                   forecasts: tuple[str, str | None], as_of: tuple[str, str | None]) -> None:
+    """Statuses of both request streams (source and file_glob of each), once per request id."""
     current = catalog.current_catalog(wells).cache()
-    fstream = (read_stream(spark, source, "forecast_requests", file_glob=forecast_glob)
+    fstream = (read_stream(spark, forecasts[0], "forecast_requests", file_glob=forecasts[1])
                .dropDuplicates(["request_id"]))
-    wstream = (read_stream(spark, source, "well_requests", file_glob=wells_glob)
+    wstream = (read_stream(spark, as_of[0], "well_requests", file_glob=as_of[1])
                .dropDuplicates(["request_id"]))
 
     def on_forecast(batch: DataFrame, batch_id: int) -> None:
@@ -75,40 +76,54 @@ def triage_streams(spark: SparkSession, source: str, wells: DataFrame, out_dir:
 
 
 def request_metric_stream(spark: SparkSession, source: str, out_dir: str,
-                          file_glob: str | None = None, lateness: str = "1 hour") -> None:
-    """Tumbling 15-second request counts and bucket counts, updated as rows land.
+                          file_glob: str | None = None) -> None:
+    """Tumbling 15-second request counts and bucket counts, right however late a row lands.
 
-    Rows up to ``lateness`` behind the newest event time are still counted;
-    state older than that is released.  Windows are emitted in update mode
-    and the sink keeps, per window and labels, the row of the latest batch.
+    Each micro-batch lands its rows by hour, then counts the hours it touched
+    anew from all their rows.  No hour is read again unless rows arrive for it.
     """
-    log = read_stream(spark, source, "request_log", file_glob=file_glob)
-    obs = observations.observations(log.withWatermark("ts", lateness))
-    counted = (obs.groupBy(F.window("ts", "15 seconds").alias("w"), "instance", "handler_label",
-                           "method", "status")
+    landing = os.path.join(out_dir, "landed")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", "ts").cast("long").alias("hour")
+        rows = batch.where("ts is not null").select("*", hour)
+        target = os.path.join(landing, f"batch={batch_id:012d}")
+        rows.write.mode("overwrite").partitionBy("hour").parquet(target)
+        touched = [r.hour for r in spark.read.schema("hour long").parquet(target).distinct().collect()]
+        landed_rows = (spark.read.option("basePath", landing)
+                       .schema(T.StructType([*SCHEMAS["request_log"], T.StructField("hour", T.LongType())]))
+                       .parquet(landing).where(F.col("hour").isin(touched)))
+        counted = _window_counts(landed_rows.select(*SCHEMAS["request_log"].fieldNames()))
+        write_batch(counted.withColumn("hour", F.date_trunc("hour", "window_start").cast("long")),
+                    os.path.join(out_dir, "windows"), batch_id)
+
+    run_to_end(read_stream(spark, source, "request_log", file_glob=file_glob),
+               os.path.join(out_dir, "_checkpoint"), on_batch)
+
+
+def _window_counts(log: DataFrame) -> DataFrame:
+    counted = (observations.observations(log)
+               .groupBy(F.window("ts", "15 seconds").alias("w"), "instance", "handler_label",
+                        "method", "status")
                .agg(F.count(F.lit(1)).alias("requests"),
                     *observations.bucket_counts(),
                     F.sum("duration_s").alias("total_s")))
     buckets = F.array(*[F.col(f"b{i}") for i in range(len(observations.FINITE_BOUNDS) + 1)])
-    shaped = counted.select(F.col("w.start").alias("window_start"), "instance", "handler_label",
-                            "method", "status", "requests", buckets.alias("buckets"),
-                            "total_s")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, os.path.join(out_dir, "windows"), batch_id)
-
-    run_to_end(shaped, os.path.join(out_dir, "_checkpoint"), on_batch, output_mode="update")
+    return counted.select(F.col("w.start").alias("window_start"), "instance", "handler_label",
+                          "method", "status", "requests", buckets.alias("buckets"), "total_s")
 
 
 def read_request_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, os.path.join(out_dir, "windows")),
-                          ["window_start", "instance", "handler_label", "method", "status"])
+    """The windows of each hour as its latest batch counted them."""
+    windows = read_batches(spark, os.path.join(out_dir, "windows"))
+    latest = windows.groupBy("hour").agg(F.max("batch").alias("batch"))
+    return windows.join(latest, ["hour", "batch"]).drop("hour", "batch")
 
 
-def land_streams(spark: SparkSession, source: str, out_dir: str,
-                 tables: dict[str, str | None]) -> None:
+def land_streams(spark: SparkSession, out_dir: str,
+                 tables: dict[str, tuple[str, str | None]]) -> None:
     """Lands each micro-batch of the given raw tables in ``out_dir/landed/<table>``."""
-    for table, glob in tables.items():
+    for table, (source, glob) in tables.items():
         stream = read_stream(spark, source, table, file_glob=glob)
         target = os.path.join(out_dir, "landed", table)
 

@@ -13,7 +13,7 @@ import hashlib
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -21,8 +21,12 @@ from derrick.session import checkpoint_root
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one source: same inputs, same checkpoint."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    """A stable folder for one job over one source: same inputs, same checkpoint.
+
+    A URI names the same source from any working directory; a relative path doesn't.
+    """
+    place = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "derrick-streams", f"{job}-{digest}")
 
 
@@ -54,9 +58,3 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None)
         if schema is None:
             raise
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))
-
-
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """For update-mode sinks: the row of each key from its latest batch."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch")

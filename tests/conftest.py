@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from derrick.session import ensure_checkpoint_dir, local_session
+from derrick.session import local_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
@@ -15,9 +15,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=8)
+    session = local_session(cores=4, shuffle_partitions=8, extra={
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="derrick-ckpt-")})
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="derrick-ckpt-"))
     yield session
 
 

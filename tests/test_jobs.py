@@ -42,3 +42,23 @@ def test_catalog_upsert_newest_wins(spark, scratch):
     after = spark.read.parquet(os.path.join(scratch, "catalog"))
     assert after.count() == stored_count
     assert after.filter(F.col("id_well") == one["id_well"]).first()["base_prod"] == 1.5
+
+
+def test_quarantined_wells_stay_across_feeds(spark, scratch):
+    feed = read_table(spark, data_dir("sf0.001"), "wells")
+    # Made-up versions of one well: valid, then invalid, then the valid one delivered again.
+    valid = feed.limit(1).withColumns({
+        "id_well": F.lit("W"), "active_from": F.lit("2020-01-01"), "active_to": F.lit(""), "base_prod": F.lit(1.0),
+        "daily_decline": F.lit(0.1), "updated_at": F.lit(dt.datetime(2026, 1, 1))})
+    invalid = valid.withColumns({"active_from": F.lit("soon"), "updated_at": F.lit(dt.datetime(2026, 1, 2))})
+    for rows in (valid, invalid, valid):
+        jobs.publish_catalog(spark, {"wells": rows}, scratch)
+    assert spark.read.parquet(os.path.join(scratch, "catalog")).count() == 0
+    assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() == 1
+
+
+def test_documents_name_their_request(spark, scratch):
+    d = data_dir("sf0.001")
+    jobs.publish_forecast_documents(spark, d, scratch)
+    lines = spark.read.json(os.path.join(scratch, "forecast_documents"))
+    assert lines.where("request_id is null or answer.id_well is null").isEmpty() and not lines.isEmpty()

@@ -6,10 +6,10 @@ import shutil
 import pyarrow.parquet as pq
 
 from derrick.operators import catalog, forecast, requests
-from derrick.plans import service, streams
-from derrick.sources.tables import read_table
+from derrick.plans import alerting, service, streams, wells
+from derrick.sources.tables import SCHEMAS, read_table
 from derrick.streaming import jobs
-from derrick.streaming.runner import read_batches
+from derrick.streaming.runner import job_folder, read_batches
 from tests.conftest import data_dir
 
 
@@ -26,27 +26,67 @@ def test_forecast_stream_over_batches_and_restart(spark, scratch):
     d = data_dir("odd")
     land = os.path.join(scratch, "landing")
     out = os.path.join(scratch, "out")
-    wells = read_table(spark, d, "wells")
+    feed = read_table(spark, d, "wells")
     # First run sees half of the files, the second run (a restart) the rest.
     full = os.path.join(scratch, "all")
     _split(os.path.join(d, "forecast_requests.parquet"), full, 6)
     os.makedirs(land)
     for name in sorted(os.listdir(full))[:3]:
         shutil.copy(os.path.join(full, name), land)
-    jobs.forecast_stream(spark, land, wells, out)
+    jobs.forecast_stream(spark, land, feed, out)
     for name in sorted(os.listdir(full))[3:]:
         shutil.copy(os.path.join(full, name), land)
-    jobs.forecast_stream(spark, land, wells, out)
-    jobs.forecast_stream(spark, land, wells, out)
+    jobs.forecast_stream(spark, land, feed, out)
+    jobs.forecast_stream(spark, land, feed, out)
     got = read_batches(spark, os.path.join(out, "forecast")).drop("batch")
     triaged = requests.triage_forecast(read_table(spark, d, "forecast_requests"),
-                                       catalog.current_catalog(wells))
+                                       catalog.current_catalog(feed))
     want = forecast.daily_forecast(requests.accepted_forecasts(triaged))
     a = sorted(tuple(r) for r in got.select("request_id", "date", "prod").collect())
     b = sorted(tuple(r) for r in want.select("request_id", "date", "prod").collect())
     assert a == b
 
 
+def _folder_tables(d, scratch):
+    """The tables of ``d``, each as a folder of part files."""
+    for name in SCHEMAS:
+        _split(os.path.join(d, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"), 3)
+    return scratch
+
+
+def test_request_metrics_lose_no_late_row(spark, scratch):
+    d = data_dir("odd")
+    land, out = os.path.join(scratch, "land"), os.path.join(scratch, "out")
+    log = pq.read_table(os.path.join(d, "request_log.parquet")).sort_by([("ts", "descending")])
+    os.makedirs(land)
+    step = -(-log.num_rows // 3)
+    for i in range(3):  # the oldest rows land last, in the middle of an hour
+        pq.write_table(log.slice(i * step, step), os.path.join(land, f"part-{i}.parquet"))
+        jobs.request_metric_stream(spark, land, out)
+    got = jobs.read_request_metrics(spark, out).drop("total_s")
+    want = jobs._window_counts(read_table(spark, d, "request_log")).drop("total_s")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want.select(*got.columns)).isEmpty()
+
+
+def test_streams_read_tables_of_several_files(spark, scratch):
+    d = _folder_tables(data_dir("sf0.001"), scratch)
+    assert streams.stream_forecast(spark, d).count() == wells.daily_forecast(spark, d).count() > 0
+    triaged = streams.stream_request_triage(spark, d).where("kind = 'forecast'")
+    assert triaged.count() == wells.triage_forecast_requests(spark, d).count() > 0
+    metrics = streams.stream_request_metrics(spark, d)
+    assert metrics.count() == jobs._window_counts(read_table(spark, d, "request_log")).count() > 0
+    messages = alerting.notification_outbox(spark, d)
+    sent = streams.stream_notifications(spark, d).select(*messages.columns)
+    assert sorted(map(str, sent.collect())) == sorted(map(str, messages.collect()))
+
+
+def test_job_folder_of_a_uri_does_not_depend_on_the_working_directory(spark, scratch, monkeypatch):
+    before = job_folder(spark, "job", "s3a://bucket/tables")
+    monkeypatch.chdir(scratch)
+    assert job_folder(spark, "job", "s3a://bucket/tables") == before
+
+
 def test_landed_stream_equals_batch(spark):
     d = data_dir("sf0.001")
     got = streams.stream_availability(spark, d)

@@ -234,7 +234,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
                    .select("digest", "first", F.col("first.key").alias("key"), "sketches"), "texts")
     pairs = stored(candidate_pairs(texts), "pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "wanted")
-    found = likely_in(docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text")), wanted).join(wanted, "key", "left_semi")
+    found = likely_in(docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text")), wanted)
+    found = found.join(wanted, "key")  # Spark would move a semi join ahead of the filter
     found = stored(found.dropDuplicates(["key"]), "candidates")
     with_texts = (pairs.join(found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
                   .join(found.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a"))

@@ -27,8 +27,10 @@ SIMILARITY = 0.8
 #: sketch with a chance of about s ** SKETCH_SHINGLES, so at 0.8 all are missed once in 200,000 pairs.
 SKETCHES, SKETCH_SHINGLES = 40, 6
 
-#: Members of each bucket that all others in it are aligned with.
-LEADERS = 4
+#: Members of each bucket that all others in it are aligned with first; each later round takes GROWTH times as many.
+LEADERS, GROWTH = 4, 8
+#: Shingles that one task counts, about, when it finds out which ones occur in several texts.
+COUNTED_SHINGLES = 1_000_000
 #: Bitmaps of the filter for texts to align: 16 MB in all.
 FILTER_BITMAPS = 4096
 
@@ -145,37 +147,93 @@ def row_key(text_col: str = "text", id_col: str = "doc_id") -> Column:
 
 
 def _signatures(batch: pa.RecordBatch) -> list:
-    """The digest of each text's words, and its sketches."""
-    texts, digests, rows = batch.column("text").to_pylist(), [], []
+    """The digest of each text's words, the number of its shingles, and its sketches."""
+    texts, digests, sizes, rows = batch.column("text").to_pylist(), [], [], []
     for a, b in blocks(texts):
         labels, cuts = labelled_shingles(texts[a:b])
         for text, first, past in zip(texts[a:b], cuts, cuts[1:]):
             content = labels[first:past].tobytes() if past > first else (text or "").encode()
             digests.append(hashlib.blake2b(content, digest_size=16).digest())
+        sizes += np.diff(cuts).tolist()
         found = sketches(labels, cuts)
         rows += [r if past > first else r[:0] for r, first, past in zip(found, cuts, cuts[1:])]
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
     values = np.concatenate([*rows, np.zeros(0, _U)]).view(np.int64)
-    return [pa.array(digests, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))]
+    return [pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))]
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of keys to align, from rows of a key and its sketches.
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """A row for each sketch that a text shares with others: sketch, key, shingles, size (of the bucket), root, common and weight.
 
-    In each bucket of texts with the same sketch, the LEADERS that share most sketches with others are
-    paired with all members.  The pairs grow with the members, not with their square.
+    ``root`` names the class of the text, at first the text itself; ``common`` is how many
+    of its shingles can be in another text, at first all.  The texts with most
+    ``weight`` share most sketches with others.
     """
-    members = texts.select("key", F.explode("sketches").alias("sketch"))
+    members = texts.select("key", "shingles", F.explode("sketches").alias("sketch"))
     sizes = members.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(sizes, "sketch"), "buckets")
-    central = members.groupBy("key").agg(F.sum("size").alias("central"))
-    order = Window.partitionBy("sketch").orderBy(F.desc("central"), "key")
-    leaders = (members.join(central, "key").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADERS)
-               .select("sketch", F.col("key").alias("leader")))
-    return (members.join(leaders, "sketch").where("key <> leader")
+    central = members.groupBy("key").agg(F.sum("size").alias("weight"))
+    return members.join(central, "key").withColumns({"root": F.col("key"), "common": F.col("shingles")})
+
+
+def leaders_of(members: DataFrame, n: int) -> DataFrame:
+    """The ``n`` members of each bucket with most weight."""
+    order = Window.partitionBy("sketch").orderBy(F.desc("weight"), "key")
+    return members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).drop("rank")
+
+
+def pairs_with(leaders: DataFrame, members: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of a leader and a member of its bucket, of different classes and with enough in common to be similar."""
+    ahead = leaders.select("sketch", F.col("key").alias("leader"), F.col("root").alias("its_root"), F.col("shingles").alias("n"), F.col("common").alias("c"))
+    enough = F.least("common", "c") >= (F.col("shingles") + F.col("n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    return (members.join(ahead, "sketch").where((F.col("root") != F.col("its_root")) & enough)
             .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct())
 
 
+def of_several_classes(members: DataFrame) -> DataFrame:
+    """Members of buckets with more than one root; those of the smallest classes weigh most."""
+    classes = members.groupBy("sketch", "root").agg((-F.count("*")).alias("weight"))
+    several = classes.groupBy("sketch").agg(F.count("*").alias("classes")).where("classes > 1").drop("classes")
+    return members.drop("weight").join(classes.join(several, "sketch"), ["sketch", "root"])
+
+
+def unsettled(members: DataFrame, leaders: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members that haven't led their bucket, of buckets where these are of several classes."""
+    rest = members.join(leaders.select("sketch", "key"), ["sketch", "key"], "left_anti").drop("root")
+    rest = rest.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    return of_several_classes(rest)
+
+
+def with_common(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Counts for each member how many of its shingles another member has too, and drops those that have too few for any link.
+
+    Edits of a text's own make shingles that no other has, so this settles most
+    texts at the rim of a large group without an alignment.
+    """
+    keys = stored(members.select("key", "shingles").distinct(), "rim")
+    ranges = 16 + (keys.agg(F.sum("shingles")).first()[0] or 0) // COUNTED_SHINGLES
+
+    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for a, b in blocks(frame["text"].tolist()):
+                labels, cuts = labelled_shingles(frame["text"].tolist()[a:b])
+                for key, first, past in zip(frame["key"][a:b], cuts, cuts[1:]):
+                    own = labels[first:past]
+                    part = (own >> _U(20)) % _U(ranges)
+                    found = np.unique(part)
+                    yield pd.DataFrame({"key": [key] * len(found), "part": found.astype(np.int64), "labels": [own[part == p].view(np.int64) for p in found]})
+
+    def count(frame: pd.DataFrame) -> pd.DataFrame:
+        sizes = frame["labels"].map(len).to_numpy()
+        _, which, times = np.unique(np.concatenate(frame["labels"].to_numpy()), return_inverse=True, return_counts=True)
+        shared = np.add.reduceat((times[which] > 1).astype(np.int64), np.cumsum(sizes) - sizes)
+        return pd.DataFrame({"key": frame["key"], "common": shared})
+
+    dealt = texts.join(keys.select("key"), "key").select("key", "text").mapInPandas(deal, "key binary, part long, labels array<long>")
+    common = dealt.groupBy("part").applyInPandas(count, "key binary, common long").groupBy("key").agg(F.sum("common").alias("common"))
+    return of_several_classes(members.drop("common").join(common, "key").where(F.col("common") >= F.col("shingles") * SIMILARITY - 1e-6))
+
+
 def likely_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows whose ``key`` is in ``keys``, and a few others: spares a join the shuffle of most other rows.
 
@@ -200,6 +258,19 @@ def _align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.loc[linked, ["a", "b"]]
 
 
+def texts_of(keys: DataFrame, docs: DataFrame) -> DataFrame:
+    """The text of each of the distinct keys."""
+    found = likely_in(docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text")), keys)
+    return found.join(keys, "key").dropDuplicates(["key"])  # Spark would move a semi join ahead of the filter
+
+
+def aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of keys whose texts are near duplicates."""
+    with_texts = (pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+                  .join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a"))
+    return with_texts.mapInPandas(_align, "a binary, b binary")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each end of an edge (a, b), the smallest end in its component: rows (key, root), without key = root.
 
@@ -219,6 +290,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def linked_roots(signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The class (key, root) of every text that is linked to one with a smaller key, from rows of key, shingles and sketches."""
+    members, n = bucket_members(signed), LEADERS
+    leaders = stored(leaders_of(members, n), "leaders")
+    done = stored(pairs_with(leaders, members), "pairs")
+    texts = stored(texts_of(stored(members.select("key").distinct(), "wanted"), docs), "candidates")
+    roots = connected_components(aligned(done, texts))
+    members = stored(unsettled(members.where(F.col("size") > n + 1), leaders, roots), "unsettled")  # in smaller buckets all pairs are done
+    if not members.isEmpty():
+        members = stored(with_common(members, texts), "unsettled")
+    while not members.isEmpty():
+        n *= GROWTH
+        leaders = stored(leaders_of(members, n), "leaders")
+        pairs = stored(pairs_with(leaders, members).join(done, ["a", "b"], "left_anti"), "pairs")
+        links = stored(aligned(pairs, texts), "links")
+        if not links.isEmpty():
+            roots = connected_components(links.union(roots))
+        done = done.union(pairs)
+        members = stored(unsettled(members, leaders, roots), "unsettled")
+    return roots
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """The class of near duplicates of every row of ``docs`` (doc_id, text).
 
@@ -228,19 +321,12 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     0.8 of them.  A null text counts as empty; texts without words are linked
     if they are equal.  Rows with a null id have a class like any others.
     """
-    rows = stored(add_columns(docs.select("doc_id", "text", row_key().alias("key")), "digest binary, sketches array<long>", _signatures, drop=("text",)), "signatures")
+    rows = stored(add_columns(docs.select("doc_id", "text", row_key().alias("key")), "digest binary, shingles int, sketches array<long>", _signatures, drop=("text",)), "signatures")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
-    texts = stored(rows.groupBy("digest").agg(first.alias("first"), F.any_value("sketches").alias("sketches"))
-                   .select("digest", "first", F.col("first.key").alias("key"), "sketches"), "texts")
-    pairs = stored(candidate_pairs(texts), "pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "wanted")
-    found = likely_in(docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text")), wanted)
-    found = found.join(wanted, "key")  # Spark would move a semi join ahead of the filter
-    found = stored(found.dropDuplicates(["key"]), "candidates")
-    with_texts = (pairs.join(found.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-                  .join(found.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a"))
-    roots = connected_components(with_texts.mapInPandas(_align, "a binary, b binary"))
-    texts = texts.drop("sketches").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    texts = stored(rows.groupBy("digest").agg(first.alias("first"), F.any_value("shingles").alias("shingles"), F.any_value("sketches").alias("sketches"))
+                   .select("digest", "first", F.col("first.key").alias("key"), "shingles", "sketches"), "texts")
+    roots = linked_roots(texts, docs)
+    texts = texts.drop("shingles", "sketches").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     classes = texts.groupBy("root").agg(F.min("first").alias("of"))
     named = texts.join(classes, "root").select("digest", F.col("of.doc_id").alias("class_id"), F.col("of.key").alias("class_key"))
     return rows.select("doc_id", "key", "digest").join(named, "digest").drop("digest")

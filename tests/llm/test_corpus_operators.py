@@ -32,7 +32,9 @@ def none(spark):
     return spark.createDataFrame([], DOCS)
 
 
-def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("leaders", [near_duplicates.LEADERS, 1])  # with one leader, later rounds have much left to settle
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark, monkeypatch, leaders):
+    monkeypatch.setattr(near_duplicates, "LEADERS", leaders)
     docs = load(spark, data_dir("sf0.01"), "documents").select("doc_id", "text")
     rows = docs.collect()
     shingles = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for w in (words(r.text) for r in rows)]
@@ -60,6 +62,16 @@ def test_near_duplicates_of_odd_rows(odd, none):
     assert near_duplicates.keep_one_of_each(none).count() == 0
 
 
+def test_members_that_only_resemble_each_other_are_linked(spark):
+    """Two texts at the rim of a group, alike but unlike the centre, become a class of their own."""
+    centre = [f"word{i}" for i in range(400)]
+    rim = [*centre[:330], *(f"other{i}" for i in range(70))]
+    texts = [[*centre[:k], f"own{k}", *centre[k + 1:]] for k in range(0, 300, 10)] + [[*rim[:k], f"own{k}", *rim[k + 1:]] for k in (5, 205)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert classes == {i: 0 if i < 30 else 30 for i in range(32)}
+
+
 def test_alignment_keeps_the_order_of_the_text():
     a = np.arange(100, dtype=np.uint64)
     assert near_duplicates.aligned_similarity(a, a) == 1

@@ -88,9 +88,10 @@ def _instant_wide(spark: SparkSession, data_dir: str, grid: series.Grid = SPAN)
                                  scrape.VALUE_COLS, grid, LOOKBACK_S, end_col="next_fail_pt")
 
 
-def _rates_wide(spark: SparkSession, data_dir: str, grid: series.Grid = SPAN) -> DataFrame:
+def _rates_wide(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS) -> DataFrame:
+    """Rates of the named value columns only: the others are then pruned from every window and shuffle."""
     return series.counter_rates(scrape_samples(spark, data_dir), HIST_KEYS[1:],
-                                scrape.VALUE_COLS, grid, RATE_RANGE_S)
+                                value_cols, SPAN, RATE_RANGE_S)
 
 
 def instant_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def _with_quantile(df: DataFrame, q, out: str = "value") -> DataFrame:
 def histogram_quantile(spark: SparkSession, data_dir: str,
                        qs=(0.5, 0.9, 0.95, 0.99)) -> DataFrame:
     """Latency quantiles per route and tick from the five-minute bucket rates."""
-    sums = _bucket_sums(_rates_wide(spark, data_dir), ["handler", "t"])
+    sums = _bucket_sums(_rates_wide(spark, data_dir, BUCKET_COLS), ["handler", "t"])
     per_q = sums.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
     return _with_quantile(per_q, F.col("q")).select("handler", "t", "q", "value")
 
@@ -128,7 +129,7 @@ def total_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _error_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return error_ratio_from(_rates_wide(spark, data_dir))
+    return error_ratio_from(_rates_wide(spark, data_dir, ("requests",)))
 
 
 def error_ratio_from(rates: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def error_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latency_p95_from(_rates_wide(spark, data_dir))
+    return latency_p95_from(_rates_wide(spark, data_dir, BUCKET_COLS))
 
 
 def latency_p95_from(rates: DataFrame) -> DataFrame:
@@ -176,19 +177,19 @@ def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_rate_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per second per route at each tick."""
-    return (_rates_wide(spark, data_dir).groupBy("handler", "t")
+    return (_rates_wide(spark, data_dir, ("requests",)).groupBy("handler", "t")
             .agg(F.sum("requests").alias("value")))
 
 
 def latency_p95_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """95th-percentile latency per route at each tick."""
-    sums = _bucket_sums(_rates_wide(spark, data_dir), ["handler", "t"])
+    sums = _bucket_sums(_rates_wide(spark, data_dir, BUCKET_COLS), ["handler", "t"])
     return _with_quantile(sums, 0.95).select("handler", "t", "value")
 
 
 def error_rate_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """4xx and 5xx requests per second per route, as named series."""
-    rates = _rates_wide(spark, data_dir)
+    rates = _rates_wide(spark, data_dir, ("requests",))
     cls = (F.when(full_match("status", "4.."), F.lit("4xx"))
            .when(full_match("status", "5.."), F.lit("5xx")))
     g = (rates.withColumn("class", cls).filter(F.col("class").isNotNull())
@@ -199,7 +200,7 @@ def error_rate_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """P50, P95 and P99 latency of the forecast route at each tick."""
-    rates = _rates_wide(spark, data_dir).filter(F.col("handler") == FORECAST_ROUTE)
+    rates = _rates_wide(spark, data_dir, BUCKET_COLS).filter(F.col("handler") == FORECAST_ROUTE)
     sums = _bucket_sums(rates, ["t"])
     named = F.explode(F.array(*[F.struct(F.lit(n).alias("series"), F.lit(q).alias("q"))
                                 for n, q in (("P50", 0.5), ("P95", 0.95), ("P99", 0.99))]))
@@ -214,10 +215,10 @@ def dashboard_trailing_hour(spark: SparkSession, data_dir: str,
     end = SPAN.end
     start = end - dt.timedelta(seconds=span_s)
     trailing = series.Grid(start, end, SPAN.step_s)
-    # Only the ticks of the hour are evaluated; their windows still read the
-    # five minutes before it, because samples are not cut to the hour.
-    return (series.counter_rates(scrape_samples(spark, data_dir), HIST_KEYS[1:],
-                                 ("requests",), trailing, RATE_RANGE_S)
+    # The windows of the hour's first ticks read the five minutes before it.
+    samples = scrape_samples(spark, data_dir).filter(
+        F.col("ts") >= F.lit(start - dt.timedelta(seconds=RATE_RANGE_S)))
+    return (series.counter_rates(samples, HIST_KEYS[1:], ("requests",), trailing, RATE_RANGE_S)
             .groupBy("handler", "t").agg(F.sum("requests").alias("value")))
 
 
@@ -294,17 +295,19 @@ def network_io(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_stat_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four single-value panels at their latest non-NULL value, with colour band."""
-    def panel(df: DataFrame, name: str, steps) -> DataFrame:
-        last = series.last_values(df.withColumn("instance", F.lit("")), ["instance"])
-        return last.select(F.lit(name).alias("panel"), "instance", "t", "value",
-                           bands.threshold_band("value", steps).alias("band"),
-                           F.format_number("value", 4).alias("text"))
-
-    total = panel(total_requests(spark, data_dir), "total_requests", bands.TOTAL_REQUESTS_STEPS)
-    ratio = panel(_error_ratio(spark, data_dir), "error_ratio", bands.ERROR_RATIO_STEPS)
-    p95 = panel(_latency_p95(spark, data_dir), "latency_p95", bands.LATENCY_P95_STEPS)
+    wide = service_wide_series(_rates_wide(spark, data_dir))  # both rate panels from one pass
+    steps = {"total_requests": bands.TOTAL_REQUESTS_STEPS, "error_ratio": bands.ERROR_RATIO_STEPS,
+             "latency_p95": bands.LATENCY_P95_STEPS}
+    rated = wide.select("t", F.stack(F.lit(2), F.lit("error_ratio"), F.col("ratio"),
+                                     F.lit("latency_p95"), F.col("p95")).alias("panel", "value"))
+    total = total_requests(spark, data_dir).select("t", F.lit("total_requests").alias("panel"), "value")
+    last = series.last_values(total.unionByName(rated), ["panel"])
+    band = F.coalesce(*[F.when(F.col("panel") == name, bands.threshold_band("value", s))
+                        for name, s in steps.items()])
+    fleet = last.select("panel", F.lit("").alias("instance"), "t", "value", band.alias("band"),
+                        F.format_number("value", 4).alias("text"))
     status = series.last_values(_service_status(spark, data_dir), ["instance"]).select(
         F.lit("service_status").alias("panel"), "instance", "t", "value",
         bands.threshold_band("value", bands.SERVICE_STATUS_STEPS).alias("band"),
         F.coalesce(bands.up_down("value"), F.format_number("value", 4)).alias("text"))
-    return total.unionByName(ratio).unionByName(p95).unionByName(status)
+    return fleet.unionByName(status)

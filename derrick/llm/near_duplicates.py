@@ -290,6 +290,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def merged_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after further links (a, b): only the classes that these join are gone through again."""
+    for end in ("a", "b"):
+        links = links.join(roots.select(F.col("key").alias(end), F.col("root").alias("_root")), end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
+    merged = connected_components(links.select("a", "b").where("a <> b"))
+    moved = roots.join(merged.select(F.col("key").alias("root"), F.col("root").alias("_root")), "root", "left")
+    return stored(moved.select("key", F.coalesce("_root", "root").alias("root")).union(merged), "roots")
+
+
 def linked_roots(signed: DataFrame, docs: DataFrame) -> DataFrame:
     """The class (key, root) of every text that is linked to one with a smaller key, from rows of key, shingles and sketches."""
     members, n = bucket_members(signed), LEADERS
@@ -306,7 +315,7 @@ def linked_roots(signed: DataFrame, docs: DataFrame) -> DataFrame:
         pairs = stored(pairs_with(leaders, members).join(done, ["a", "b"], "left_anti"), "pairs")
         links = stored(aligned(pairs, texts), "links")
         if not links.isEmpty():
-            roots = connected_components(links.union(roots))
+            roots = merged_roots(roots, links)
         done = done.union(pairs)
         members = stored(unsettled(members, leaders, roots), "unsettled")
     return roots

@@ -59,7 +59,7 @@ def rule_rows(condition: DataFrame, rule: Rule) -> DataFrame:
                             F.col("value").cast("double").alias("value"))
 
 
-def alert_states(condition: DataFrame, grid: Grid) -> DataFrame:
+def alert_states(condition: DataFrame, grid: Grid, open_rows: DataFrame | None = None) -> DataFrame:
     """Alert history from the rows where rule conditions hold.
 
     ``condition`` has alertname, severity, hold_s, instance ('' for rules
@@ -67,14 +67,25 @@ def alert_states(condition: DataFrame, grid: Grid) -> DataFrame:
     Returns alertname, severity, instance, t, state, active_at, value.  The
     resolved row is generated next to the last row of its run (no second
     pass over the input).
+
+    ``open_rows`` are the pending and firing rows that an earlier evaluation
+    returned for the tick before the grid.  Their runs go on: they keep their
+    active_at, or are resolved at the first tick.
     """
     step = grid.step_us
+    condition = condition.withColumn("_began", F.lit(None).cast("timestamp"))
+    if open_rows is not None:
+        never = F.lit(2 ** 31 - 1)
+        condition = condition.unionByName(open_rows.select(
+            "alertname", "severity", F.when(F.col("state") == "firing", 0).otherwise(never).alias("hold_s"),
+            "instance", "t", "value", F.col("active_at").alias("_began")))
     c = condition.withColumn(
         "_k", F.floor((F.unix_micros("t") - F.lit(grid.start_us)) / F.lit(step)))
     by_series = Window.partitionBy("alertname", "instance").orderBy("_k")
     c = c.withColumn("_isl", F.col("_k") - F.row_number().over(by_series))
     run = Window.partitionBy("alertname", "instance", "_isl")
-    c = c.withColumns({"active_at": F.min("t").over(run), "_last": F.max("t").over(run)})
+    c = c.withColumns({"active_at": F.coalesce(F.min("_began").over(run), F.min("t").over(run)),
+                       "_last": F.max("t").over(run)})
     hold = F.col("hold_s").cast("long") * F.lit(1_000_000)
     held = (F.unix_micros("t") - F.unix_micros("active_at")) >= hold
     row = F.struct(F.col("t").alias("t"),
@@ -87,7 +98,8 @@ def alert_states(condition: DataFrame, grid: Grid) -> DataFrame:
                         F.lit("resolved").alias("state"),
                         F.lit(None).cast("double").alias("value"))
     rows = F.when(ends_fired, F.array(row, resolved)).otherwise(F.array(row))
-    out = c.select("alertname", "severity", "instance", "active_at", F.explode(rows).alias("_r"))
+    out = (c.select("alertname", "severity", "instance", "active_at", F.explode(rows).alias("_r"))
+           .filter(F.unix_micros("_r.t") >= F.lit(grid.start_us)))
     return out.select("alertname", "severity", "instance", F.col("_r.t").alias("t"),
                       F.col("_r.state").alias("state"), "active_at",
                       F.col("_r.value").alias("value"))

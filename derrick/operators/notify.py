@@ -9,87 +9,74 @@ since the last send (an exact tie sends).  After a flush, resolved members
 leave; an empty group closes.  Members entering at the very time of a flush
 are part of it.  Flushes after the end of the span do not happen.
 
-The timing is a sequential fold over a group's membership changes, which
-built-in operators cannot express.  It runs as a grouped pandas function,
-but never over a whole alert name: a member can stay at most ``interval``
-after its resolved tick, so members are first cut (by running maxima over
-fired times, per hour slab plus a prefix over slabs) into independent
-stretches that cannot share an open group, and each stretch is folded on its
-own.  A stretch is one group's unbroken timeline, which is sequential by
-definition; it holds the alert runs that overlap it, not samples.
+When a group flushes depends only on how many alerts fired and resolved at
+each tick.  So the one sequential step folds these counts, at most one row per
+tick and alert name however many alerts there are; the members of each
+message are then found by a join.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEMBER_SCHEMA = ("alertname string, stretch long, sent_at long, status string, n_firing int, "
-                 "n_resolved int, instance string, active_at long, member_state string, "
-                 "description string")
 US = 1_000_000
 SLAB_US = 3600 * US
 
 
-def _fold(wait_us: int, interval_us: int, repeat_us: int, end_us: int):
+def _flushes(members: DataFrame, end_us: int, wait_s: int, interval_s: int,
+             repeat_s: int) -> DataFrame:
+    """Every flush that sends: alertname, sent_us, since_us (the flush before it), n_firing, n_resolved."""
+    fired = F.struct(F.unix_micros("fired_at").alias("t"), F.lit(1).alias("fired"),
+                     F.lit(0).alias("resolved"))
+    resolved = F.struct(F.unix_micros("resolved_at").alias("t"), F.lit(0).alias("fired"),
+                        F.lit(1).alias("resolved"))
+    changes = (members.select("alertname", F.inline(F.array(fired, resolved)))
+               .filter(F.col("t").isNotNull()).groupBy("alertname", "t")
+               .agg(F.sum("fired").alias("fired"), F.sum("resolved").alias("resolved")))
+
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["fired_at", "instance", "active_at"]).reset_index(drop=True)
-        out = []
-        n = len(pdf)
-        idx = 0
-        in_group: list[dict] = []
-        flush = None
-        last_send = None
-        while idx < n or in_group:
-            if not in_group:
-                opened = int(pdf.at[idx, "fired_at"])
-                flush = opened + wait_us
-                last_send = None
+        pdf = pdf.sort_values("t")
+        t = pdf["t"].to_numpy()
+        fired = np.concatenate([[0], pdf["fired"].cumsum()])
+        resolved = np.concatenate([[0], pdf["resolved"].cumsum()])
+        sends, seen, flush = [], 0, None
+        while flush is not None or seen < len(t):
+            if flush is None:
+                since, last_send, flush = t[seen] - 1, t[seen], t[seen] + wait_s * US
             if flush > end_us:
                 break
-            while idx < n and int(pdf.at[idx, "fired_at"]) <= flush:
-                row = pdf.iloc[idx]
-                resolved = None if pd.isna(row["resolved_at"]) else int(row["resolved_at"])
-                in_group.append({"instance": row["instance"], "active_at": int(row["active_at"]),
-                                 "resolved_at": resolved, "description": row["description"],
-                                 "sent_firing": False})
-                idx += 1
-            firing = [m for m in in_group if m["resolved_at"] is None or m["resolved_at"] > flush]
-            resolved_now = [m for m in in_group
-                            if m["resolved_at"] is not None and m["resolved_at"] <= flush]
-            changed = bool(resolved_now) or any(not m["sent_firing"] for m in firing)
-            reminder = last_send is not None and flush - last_send >= repeat_us
-            if changed or reminder:
-                status = "firing" if firing else "resolved"
-                for m in firing + resolved_now:
-                    out.append((pdf.at[0, "alertname"], int(pdf.at[0, "stretch"]), flush, status,
-                                len(firing), len(resolved_now), m["instance"], m["active_at"],
-                                "firing" if m in firing else "resolved", m["description"]))
-                for m in firing:
-                    m["sent_firing"] = True
+            now = np.searchsorted(t, flush, side="right")
+            n_firing = fired[now] - resolved[now]
+            if now > seen or flush - last_send >= repeat_s * US:
+                sends.append((pdf["alertname"].iloc[0], flush, since, n_firing,
+                              resolved[now] - resolved[seen]))
                 last_send = flush
-            in_group = firing
-            flush = flush + interval_us
-        cols = ["alertname", "stretch", "sent_at", "status", "n_firing", "n_resolved",
-                "instance", "active_at", "member_state", "description"]
-        return pd.DataFrame(out, columns=cols)
-    return fold
+            since, seen = flush, now
+            flush = flush + interval_s * US if n_firing else None
+        return pd.DataFrame(sends, columns=["alertname", "sent_us", "since_us", "n_firing",
+                                            "n_resolved"])
+
+    return changes.groupBy("alertname").applyInPandas(
+        fold, "alertname string, sent_us long, since_us long, n_firing int, n_resolved int")
+
+
+def _status():
+    return F.when(F.col("n_firing") > 0, F.lit("firing")).otherwise(F.lit("resolved"))
 
 
-def _with_earlier_slabs(m: DataFrame, agg, name: str) -> DataFrame:
-    """Adds ``name``: ``agg`` (a max) over all members of the same alert name in earlier slabs.
+def schedule(members: DataFrame, end_us: int, wait_s: int = 30, interval_s: int = 300,
+             repeat_s: int = 3600) -> DataFrame:
+    """One row per send: alertname, sent_at, status, n_firing, n_resolved.
 
-    Running maxima over an alert name's members are split in two levels so
-    that no task sorts a whole alert name: a window per (alert name, slab)
-    covers the slab, and this prefix over the per-slab maxima (one row per
-    slab with members) covers the rest.
+    ``members`` are the alert runs that fired, with alertname, fired_at and
+    resolved_at (NULL while firing).
     """
-    per_slab = m.groupBy("alertname", "_slab").agg(agg.alias("_v"))
-    earlier = (Window.partitionBy("alertname").orderBy("_slab")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    prefix = per_slab.select("alertname", "_slab", F.max("_v").over(earlier).alias(name))
-    return m.join(prefix, ["alertname", "_slab"])
+    return _flushes(members, end_us, wait_s, interval_s, repeat_s).select(
+        "alertname", F.timestamp_micros("sent_us").alias("sent_at"), _status().alias("status"),
+        "n_firing", "n_resolved")
 
 
 def message_members(members: DataFrame, end_us: int, wait_s: int = 30, interval_s: int = 300,
@@ -99,42 +86,31 @@ def message_members(members: DataFrame, end_us: int, wait_s: int = 30, interval_
     ``members`` has alertname, instance, active_at, fired_at, resolved_at
     (NULL while firing) and description.  Returns alertname, sent_at, status,
     n_firing, n_resolved, instance, active_at, member_state, description.
+
+    An alert is in every send from its firing to the first flush at or after
+    its end.  Both sides meet by alert name and hour, so an alert is only
+    compared with the few flushes of the hours it is open in.
     """
-    m = members.select(
-        "alertname", "instance", F.unix_micros("active_at").alias("active_at"),
-        F.unix_micros("fired_at").alias("fired_at"),
-        F.unix_micros("resolved_at").alias("resolved_at"), "description")
-    # A member is gone at the latest one interval after its resolved tick;
-    # one that starts after every earlier member is surely gone begins a new
-    # independent stretch, named by its fired time.
-    m = m.withColumns({
-        "_gone": F.coalesce(F.col("resolved_at") + F.lit(interval_s * US), F.lit(2 ** 62)),
-        "_slab": F.floor(F.col("fired_at") / F.lit(SLAB_US)).cast("long")})
-    order = ("fired_at", "instance", "active_at")
-    before = Window.partitionBy("alertname", "_slab").orderBy(*order)
-    prior_gone = F.greatest(
-        F.max("_gone").over(before.rowsBetween(Window.unboundedPreceding, -1)),
-        F.col("_prior_gone"))
-    m = (_with_earlier_slabs(m, F.max("_gone"), "_prior_gone")
-         .withColumn("_new", F.col("fired_at") > F.coalesce(prior_gone, F.lit(-1))))
-    latest_start = F.max(F.when(F.col("_new"), F.col("fired_at")))
-    m = (_with_earlier_slabs(m, latest_start, "_prior_start")
-         .withColumn("stretch", F.coalesce(
-             latest_start.over(before.rowsBetween(Window.unboundedPreceding, 0)),
-             F.col("_prior_start")))
-         .drop("_gone", "_slab", "_new", "_prior_gone", "_prior_start"))
-    fold = _fold(wait_s * US, interval_s * US, repeat_s * US, end_us)
-    sent = m.groupBy("alertname", "stretch").applyInPandas(fold, MEMBER_SCHEMA)
-    return sent.select("alertname", F.timestamp_micros("sent_at").alias("sent_at"), "status",
-                       "n_firing", "n_resolved", "instance",
-                       F.timestamp_micros("active_at").alias("active_at"), "member_state",
-                       "description")
-
-
-def schedule(sent_members: DataFrame) -> DataFrame:
-    """One row per send: alertname, sent_at, status, n_firing, n_resolved."""
-    return sent_members.select("alertname", "sent_at", "status", "n_firing",
-                               "n_resolved").distinct()
+    def slab(us):
+        return F.floor(us / F.lit(SLAB_US)).cast("long")
+
+    fired, resolved = F.unix_micros("fired_at"), F.unix_micros("resolved_at")
+    gone = F.least(F.coalesce(resolved + F.lit(max(wait_s, interval_s) * US), F.lit(end_us)),
+                   F.lit(end_us))
+    runs = (members.filter(fired <= F.lit(end_us))
+            .select("alertname", "instance", "active_at", "description", fired.alias("_fired"),
+                    resolved.alias("_resolved"),
+                    F.explode(F.sequence(slab(fired), slab(gone))).alias("_slab")))
+    sends = (_flushes(members, end_us, wait_s, interval_s, repeat_s)
+             .withColumn("_slab", slab(F.col("sent_us"))))
+    inside = ((F.col("_fired") <= F.col("sent_us"))
+              & (F.col("_resolved").isNull() | (F.col("_resolved") > F.col("since_us"))))
+    ended = F.col("_resolved") <= F.col("sent_us")
+    return runs.join(sends, ["alertname", "_slab"]).filter(inside).select(
+        "alertname", F.timestamp_micros("sent_us").alias("sent_at"), _status().alias("status"),
+        "n_firing", "n_resolved", "instance", "active_at",
+        F.when(ended, F.lit("resolved")).otherwise(F.lit("firing")).alias("member_state"),
+        "description")
 
 
 def outbox(sent_members: DataFrame, receiver: str = "default",
@@ -151,7 +127,10 @@ def outbox(sent_members: DataFrame, receiver: str = "default",
 
 
 def resolved_reports(episodes: DataFrame, sent_members: DataFrame) -> DataFrame:
-    """Each fired run that ended, with the send that reported it resolved (NULL if none)."""
+    """Each fired run that ended, with the send that reported it resolved (NULL if none).
+
+    A run that is resolved at the very last tick ended before it, and is included.
+    """
     reported = (sent_members.filter(F.col("member_state") == "resolved")
                 .select("alertname", "instance", "active_at",
                         F.col("sent_at").alias("reported_at")))

@@ -83,24 +83,31 @@ def approx_quantiles(obs: DataFrame, group_cols: Sequence[str],
 
 def exact_quantiles(obs: DataFrame, group_cols: Sequence[str],
                     qs: Sequence[float] = (0.5, 0.95, 0.99),
-                    value_col: str = "duration_s") -> DataFrame:
+                    value_col: str = "duration_s", range_width: float = 0.01) -> DataFrame:
     """Nearest-rank quantiles: the smallest v with at least ceil(q*n) values <= v.
 
-    Rows are first counted per distinct value (combined map-side, so a hot
-    route's raw rows never meet in one task); a running count over each
-    group's distinct values then locates every rank.  Latencies are recorded
-    to the microsecond, so a group holds at most as many distinct values as
-    its range has microseconds, however many requests it serves.
+    Rows are first counted per distinct value and per range of
+    ``range_width`` (combined map-side, so a hot route's raw rows never meet
+    in one task).  Running counts over a group's ranges tell which range holds each
+    rank, and only the distinct values of that range are put in order.
     """
     base = (obs.select(*group_cols, F.col(value_col).alias("_v"))
             .filter(F.col("_v").isNotNull()))
     counted = base.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*group_cols).orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, 0)
+    counted = counted.withColumn("_range", F.when(F.isnan("_v"), F.lit(2 ** 63 - 1)).otherwise(
+        F.floor(F.col("_v") / F.lit(range_width))))
     whole = Window.partitionBy(*group_cols)
-    cum = counted.withColumns({"_cum": F.sum("_c").over(ordered),
-                               "n": F.sum("_c").over(whole)})
-    per_q = (cum.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
-             .withColumn("_k", F.greatest(F.ceil(F.col("q") * F.col("n")), F.lit(1))))
+    upto = F.sum("_in").over(whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0))
+    ranges = (counted.groupBy(*group_cols, "_range").agg(F.sum("_c").alias("_in"))
+              .withColumns({"_before": upto - F.col("_in"), "n": F.sum("_in").over(whole)})
+              .withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
+              .withColumn("_k", F.greatest(F.ceil(F.col("q") * F.col("n")), F.lit(1))
+                          - F.col("_before"))
+              .filter(F.col("_k").between(F.lit(1), F.col("_in"))))
+    keys = [*group_cols, "_range"]
+    ranges = ranges.select(*[F.col(k).alias(f"_of_{k}") for k in keys], "q", "_k", "n")
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    inside = Window.partitionBy(*keys, "q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = counted.join(ranges, same).withColumn("_cum", F.sum("_c").over(inside))
     hit = (F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k"))
-    return per_q.filter(hit).select(*group_cols, "q", F.col("_v").alias("value"), "n")
+    return cum.filter(hit).select(*group_cols, "q", F.col("_v").alias("value"), "n")

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from derrick.functions.labels import (EXCLUDED_HANDLERS, LATENCY_BOUNDS, handler_label,
                                       status_class)
 from derrick.operators.observations import bucket_counts
+from derrick.session import checkpointed
 
 SERVICE_JOB = "forecast-api"
 BLOCK_US = 15_000_000
@@ -61,6 +62,11 @@ def probe_table(probes: DataFrame, job: str = SERVICE_JOB) -> DataFrame:
     })
 
 
+def _of_job(log: DataFrame, job: str) -> DataFrame:
+    return (log.filter((F.col("job") == job) & F.col("status_code").isNotNull())
+            .withColumn("lt", F.unix_micros("ts")))
+
+
 def _log_rows(log: DataFrame, job: str) -> DataFrame:
     """Log rows of the job with a status, exact repeats once, keyed by time block.
 
@@ -68,15 +74,13 @@ def _log_rows(log: DataFrame, job: str) -> DataFrame:
     is derived from ts, so it is part of the whole row) and the join to the
     scrape intervals, so the log is shuffled once.
     """
-    rows = (log.filter((F.col("job") == job) & F.col("status_code").isNotNull())
-            .withColumn("lt", F.unix_micros("ts")))
-    rows = rows.withColumn("blk", F.floor(F.col("lt") / F.lit(BLOCK_US)))
+    rows = _of_job(log, job).withColumn("blk", F.floor(F.col("lt") / F.lit(BLOCK_US)))
     return rows.repartition("instance", "blk").dropDuplicates()
 
 
-def _intervals(probes_t: DataFrame, log_rows: DataFrame) -> DataFrame:
+def _intervals(probes_t: DataFrame, log: DataFrame, job: str) -> DataFrame:
     """Scrape intervals (lo, pt] exploded over the 15 s blocks they touch."""
-    first_log = log_rows.groupBy("instance").agg(F.min("lt").alias("_lmin"))
+    first_log = _of_job(log, job).groupBy("instance").agg(F.min("lt").alias("_lmin"))
     lo = F.coalesce(F.col("prev_pt"),
                     F.least(F.col("_lmin"), F.col("pt")) - F.lit(1))
     iv = (probes_t.join(first_log, "instance", "left")
@@ -87,14 +91,29 @@ def _intervals(probes_t: DataFrame, log_rows: DataFrame) -> DataFrame:
     return iv.select("instance", "blk", "lo", "pt")
 
 
-def _assigned_rows(p: DataFrame, rows: DataFrame) -> DataFrame:
-    return (rows.join(_intervals(p, rows), ["instance", "blk"])
-            .filter((F.col("lt") > F.col("lo")) & (F.col("lt") <= F.col("pt"))))
+def _interval_counts(p: DataFrame, log: DataFrame, job: str, excluded: Sequence[str] = (),
+                     value_cols: Sequence[str] = ()) -> DataFrame:
+    """The log summed up per scrape interval, run and series, with the time lt of the newest row.
 
-
-def _scrape_runs(p: DataFrame, assigned: DataFrame) -> DataFrame:
+    Rows of excluded handlers have counted = false: they too show which run
+    answers.  Several steps read this table, so it is stored once and the log isn't
+    read again for each.
+    """
+    rows = _log_rows(log, job).join(_intervals(p, log, job), ["instance", "blk"]).filter(
+        (F.col("lt") > F.col("lo")) & (F.col("lt") <= F.col("pt")))
+    counted = F.coalesce(~F.col("handler").isin(*excluded), F.lit(False))
+    values = dict(zip(VALUE_COLS, [F.count(F.lit(1)).alias("requests"), *bucket_counts()]))
+    return checkpointed(
+        rows.select("instance", "pt", "run_id", "lt", "duration_s", counted.alias("counted"),
+                    handler_label("handler").alias("handler"), "method",
+                    status_class("status_code").alias("status"))
+        .groupBy("instance", "pt", "run_id", "counted", "handler", "method", "status")
+        .agg(F.max("lt").alias("lt"), *[values[c] for c in value_cols]))
+
+
+def _scrape_runs(p: DataFrame, counts: DataFrame) -> DataFrame:
     """Every scrape with the run current at it: the run of the latest log row up to it."""
-    last_run = (assigned.groupBy("instance", "pt")
+    last_run = (counts.groupBy("instance", "pt")
                 .agg(F.max_by("run_id", F.struct("lt", "run_id")).alias("_run")))
     w = Window.partitionBy("instance").orderBy("pt").rowsBetween(Window.unboundedPreceding, 0)
     return (p.join(last_run, ["instance", "pt"], "left")
@@ -113,7 +132,7 @@ def scrape_gaps(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB) -> Da
     per 15 s, so its window partition is bounded by the span, not by traffic.
     """
     p = probe_table(probes, job)
-    s = _scrape_runs(p, _assigned_rows(p, _log_rows(log, job)))
+    s = _scrape_runs(p, _interval_counts(p, log, job))
     w = Window.partitionBy("instance").orderBy("pt").rowsBetween(Window.unboundedPreceding, 0)
     s = s.withColumn("_gap", F.sum(F.col("ok").cast("long")).over(w))
     gaps = (s.filter(~F.col("ok")).groupBy("instance", "_gap")
@@ -138,36 +157,30 @@ def scrape_gaps(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB) -> Da
 
 
 def scrape_samples_wide(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB,
-                        excluded: Sequence[str] = EXCLUDED_HANDLERS) -> DataFrame:
+                        excluded: Sequence[str] = EXCLUDED_HANDLERS,
+                        value_cols: Sequence[str] = VALUE_COLS) -> DataFrame:
     """Wide counter samples at every successful scrape.
 
     Columns: job, instance, handler, method, status, run_id, ts (scrape time),
-    pt (micros), next_fail_pt, requests, b0..b12.
+    pt (micros), next_fail_pt and ``value_cols`` (of requests, b0..b12).
     """
     p = probe_table(probes, job)
-    rows = _log_rows(log, job)
-    assigned = _assigned_rows(p, rows)
-
-    scrapes = (_scrape_runs(p, assigned)
+    counts = _interval_counts(p, log, job, excluded, value_cols)
+    scrapes = (_scrape_runs(p, counts)
                .filter(F.col("ok") & F.col("run_id").isNotNull())
                .select("instance", "pt", "run_id", "next_fail_pt"))
 
-    counted = (assigned.filter(~F.col("handler").isin(*excluded))
-               .withColumns({"handler": handler_label("handler"),
-                             "status": status_class("status_code")}))
-    increments = (counted.groupBy("instance", "pt", "run_id", "handler", "method", "status")
-                  .agg(F.count(F.lit(1)).alias("requests"), *bucket_counts()))
-
+    increments = counts.filter("counted")
     first_seen = (increments.groupBy("instance", "run_id", "handler", "method", "status")
                   .agg(F.min("pt").alias("_first")))
     dense = (first_seen.join(scrapes, ["instance", "run_id"])
              .filter(F.col("pt") >= F.col("_first"))
              .select("instance", "run_id", "handler", "method", "status", "pt", "next_fail_pt",
-                     *[F.lit(0).cast("long").alias(c) for c in VALUE_COLS],
+                     *[F.lit(0).cast("long").alias(c) for c in value_cols],
                      F.lit(True).alias("_grid")))
     incs = increments.select("instance", "run_id", "handler", "method", "status", "pt",
                              F.lit(None).cast("long").alias("next_fail_pt"),
-                             *VALUE_COLS, F.lit(False).alias("_grid"))
+                             *value_cols, F.lit(False).alias("_grid"))
     # Running totals per series and run, in two levels so that no task sorts
     # a whole series: the counts of earlier slabs enter each slab as one
     # offset row placed before its first scrape, and a window per (series,
@@ -177,22 +190,22 @@ def scrape_samples_wide(log: DataFrame, probes: DataFrame, job: str = SERVICE_JO
     run_keys = [*SERIES_KEYS, "run_id"]
     earlier = (Window.partitionBy(*run_keys).orderBy("_slab")
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (both.groupBy(*run_keys, "_slab").agg(*[F.sum(c).alias(c) for c in VALUE_COLS])
+    offsets = (both.groupBy(*run_keys, "_slab").agg(*[F.sum(c).alias(c) for c in value_cols])
                .select(*run_keys, "_slab",
                        (F.col("_slab") * F.lit(SLAB_US) - 1).alias("pt"),
                        F.lit(None).cast("long").alias("next_fail_pt"),
                        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast("long").alias(c)
-                         for c in VALUE_COLS],
+                         for c in value_cols],
                        F.lit(False).alias("_grid")))
     running = (Window.partitionBy(*run_keys, "_slab").orderBy("pt")
                .rangeBetween(Window.unboundedPreceding, 0))
     totals = both.unionByName(offsets).select(
         "instance", "run_id", "handler", "method", "status", "pt", "next_fail_pt", "_grid",
-        *[F.sum(c).over(running).alias(c) for c in VALUE_COLS])
+        *[F.sum(c).over(running).alias(c) for c in value_cols])
     return totals.filter("_grid").select(
         F.lit(job).alias("job"), "instance", "handler", "method", "status", "run_id",
         F.timestamp_micros("pt").alias("ts"), "pt", "next_fail_pt",
-        *[F.col(c).cast("double").alias(c) for c in VALUE_COLS])
+        *[F.col(c).cast("double").alias(c) for c in value_cols])
 
 
 def to_long(wide: DataFrame, keys: Sequence[str], time_col: str = "ts",

@@ -11,23 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from derrick.operators import alerts, notify
+from derrick.operators.series import Grid
 from derrick.plans import service
 from derrick.plans.service import SPAN
-from derrick.session import checkpoint_root
+from derrick.session import checkpointed
 
 
 def _with_instance(df: DataFrame) -> DataFrame:
     return df.withColumn("instance", F.lit(""))
 
 
-def _down_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    cond = service._service_status(spark, data_dir).filter(F.col("value") == 0.0)
+def _down_condition(spark: SparkSession, data_dir: str, grid: Grid = SPAN) -> DataFrame:
+    cond = service._service_status(spark, data_dir, grid).filter(F.col("value") == 0.0)
     return alerts.rule_rows(cond, alerts.SERVICE_DOWN)
 
 
-def _recovered_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    up = service._service_status(spark, data_dir).filter(F.col("value") == 1.0)
-    was_down = service.recent_downtime_flag(spark, data_dir).filter(F.col("value") > 0)
+def _recovered_condition(spark: SparkSession, data_dir: str, grid: Grid = SPAN) -> DataFrame:
+    up = service._service_status(spark, data_dir, grid).filter(F.col("value") == 1.0)
+    was_down = service.recent_downtime_flag(spark, data_dir, grid=grid).filter(F.col("value") > 0)
     cond = up.join(was_down.select("instance", "t"), ["instance", "t"]).select(
         "instance", "t", F.lit(1.0).alias("value"))
     return alerts.rule_rows(cond, alerts.SERVICE_RECOVERED)
@@ -82,16 +83,18 @@ def alert_service_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_states(_recovered_condition(spark, data_dir), SPAN)
 
 
-def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_history(spark: SparkSession, data_dir: str, grid: Grid = SPAN,
+                  open_rows: DataFrame | None = None) -> DataFrame:
     """The four rules' rows, without annotations.
 
     The conditions of all rules are stacked and evaluated by one windowed
     pass; both service-wide rules come from one aggregation of the rates.
+    ``open_rows`` are the history rows of the tick before the grid, whose runs go on.
     """
-    cond = (_down_condition(spark, data_dir)
-            .unionByName(_recovered_condition(spark, data_dir))
-            .unionByName(_service_wide_conditions(service._rates_wide(spark, data_dir))))
-    return alerts.alert_states(cond, SPAN)
+    cond = (_down_condition(spark, data_dir, grid)
+            .unionByName(_recovered_condition(spark, data_dir, grid))
+            .unionByName(_service_wide_conditions(service._rates_wide(spark, data_dir, grid=grid))))
+    return alerts.alert_states(cond, grid, open_rows)
 
 
 def evaluate_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,28 +119,22 @@ def group_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.group_alerts(alert_history(spark, data_dir))
 
 
-def _members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    # The fired runs (one row per run, far fewer than samples) are written to
-    # the shared checkpoint folder once: the stretch cut reads them three
-    # times, and a lost executor then recomputes from them, not from the logs.
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    runs = alerts.episodes(alert_history(spark, data_dir)).checkpoint(eager=True)
-    # Descriptions depend only on the rule and instance, so the fired runs are
-    # annotated directly instead of joining back to the whole history.
-    return runs, notify.message_members(alerts.annotate(runs), SPAN.end_us)
+def _fired_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert run that fired, described; stored once, as notifications read the runs several times."""
+    return checkpointed(alerts.annotate(alerts.episodes(alert_history(spark, data_dir))))
 
 
 def notification_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each alert group sends a message, with its status and counts."""
-    return notify.schedule(_members(spark, data_dir)[1])
+    return notify.schedule(_fired_runs(spark, data_dir), SPAN.end_us)
 
 
 def resolved_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each ended alert run was reported resolved."""
-    runs, sent = _members(spark, data_dir)
-    return notify.resolved_reports(runs, sent)
+    runs = _fired_runs(spark, data_dir)
+    return notify.resolved_reports(runs, notify.message_members(runs, SPAN.end_us))
 
 
 def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grouped messages the receiver gets."""
-    return notify.outbox(_members(spark, data_dir)[1])
+    return notify.outbox(notify.message_members(_fired_runs(spark, data_dir), SPAN.end_us))

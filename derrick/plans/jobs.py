@@ -16,9 +16,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derrick.operators import catalog, forecast, notify, requests
+from derrick.operators import alerts, catalog, forecast, notify, requests
+from derrick.operators.series import Grid
 from derrick.plans import alerting, service, wells
-from derrick.session import checkpoint_root
+from derrick.session import checkpointed
 from derrick.sources.tables import read_table
 
 
@@ -46,12 +47,11 @@ def publish_catalog(spark: SparkSession, data_dir, out_dir: str) -> None:
     The newest version of every well is stored, valid or not.  So a well whose newest version
     is invalid stays in quarantine until a newer one arrives.
     """
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     feed = read_table(spark, data_dir, "wells")
     path = os.path.join(out_dir, "versions")
     stored = _read_or_none(spark, path)
     newest = catalog.newest_versions(feed if stored is None else stored.unionByName(feed))
-    newest = newest.select(*feed.columns).checkpoint(eager=True)  # before the table it comes from is replaced
+    newest = checkpointed(newest.select(*feed.columns))  # before the table it comes from is replaced
     newest.write.mode("overwrite").parquet(path)
     catalog.current_catalog(newest).write.mode("overwrite").parquet(os.path.join(out_dir, "catalog"))
     catalog.quarantine(newest).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
@@ -110,9 +110,21 @@ def publish_container_samples(spark: SparkSession, data_dir, out_dir: str) -> No
                    ["metric", "instance", "id", "interface", "ts"], ["metric", "hour"])
 
 
-def publish_alerts(spark: SparkSession, data_dir, out_dir: str) -> None:
-    """Writes the alert history and appends outbox messages not sent before."""
-    history = alerting.evaluate_alert_rules(spark, data_dir)
-    history.write.mode("overwrite").parquet(os.path.join(out_dir, "alert_history"))
-    messages = notify.outbox(alerting._members(spark, data_dir)[1])
+def publish_alerts(spark: SparkSession, data_dir, out_dir: str, window: Grid = service.SPAN) -> None:
+    """Writes the alert history of a window of ticks, and appends outbox messages not sent before.
+
+    Runs that are open at the tick before the window go on in it, so adjoining
+    windows, published in order, give the history of one long window.  A rerun
+    replaces the window's part of the history.
+    """
+    path = os.path.join(out_dir, "alert_history")
+    stored, open_rows = _read_or_none(spark, path), None
+    if stored is not None:
+        before = F.timestamp_micros(F.lit(window.start_us - window.step_us))
+        open_rows = stored.filter((F.col("window_start") < window.start_us) & (F.col("t") == before)
+                                  & (F.col("state") != "resolved"))
+    history = alerts.annotate(alerting.alert_history(spark, data_dir, window, open_rows))
+    history.write.mode("overwrite").parquet(os.path.join(path, f"window_start={window.start_us}"))
+    runs = alerts.episodes(spark.read.parquet(path).filter(F.col("window_start") <= window.start_us))
+    messages = notify.outbox(notify.message_members(alerts.annotate(runs), window.end_us))
     _append_unseen(messages, os.path.join(out_dir, "outbox"), ["alertname", "sent_at"])

@@ -65,10 +65,10 @@ def target_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- service counters --------------------------------------------------------
 
-def scrape_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def scrape_samples(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS) -> DataFrame:
     """Wide counter and bucket samples of the service at every successful scrape."""
     return scrape.scrape_samples_wide(read_table(spark, data_dir, "request_log"),
-                                      read_table(spark, data_dir, "probes"))
+                                      read_table(spark, data_dir, "probes"), value_cols=value_cols)
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,15 +83,16 @@ def scrape_request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
         "metric", "job", "instance", "handler", "method", "status", "le", "ts", "value")
 
 
-def _instant_wide(spark: SparkSession, data_dir: str, grid: series.Grid = SPAN) -> DataFrame:
-    return series.instant_values(scrape_samples(spark, data_dir), HIST_KEYS[1:],
-                                 scrape.VALUE_COLS, grid, LOOKBACK_S, end_col="next_fail_pt")
+def _instant_wide(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS) -> DataFrame:
+    return series.instant_values(scrape_samples(spark, data_dir, value_cols), HIST_KEYS[1:],
+                                 value_cols, SPAN, LOOKBACK_S, end_col="next_fail_pt")
 
 
-def _rates_wide(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS) -> DataFrame:
-    """Rates of the named value columns only: the others are then pruned from every window and shuffle."""
-    return series.counter_rates(scrape_samples(spark, data_dir), HIST_KEYS[1:],
-                                value_cols, SPAN, RATE_RANGE_S)
+def _rates_wide(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS,
+                grid: series.Grid = SPAN) -> DataFrame:
+    """Rates of the named value columns only: the others are never counted or shuffled."""
+    return series.counter_rates(scrape_samples(spark, data_dir, value_cols), HIST_KEYS[1:],
+                                value_cols, grid, RATE_RANGE_S)
 
 
 def instant_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def histogram_quantile(spark: SparkSession, data_dir: str,
 
 def total_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of all current request counters at each tick."""
-    return (_instant_wide(spark, data_dir).groupBy("t")
+    return (_instant_wide(spark, data_dir, ("requests",)).groupBy("t")
             .agg(F.sum("requests").alias("value")))
 
 
@@ -216,7 +217,7 @@ def dashboard_trailing_hour(spark: SparkSession, data_dir: str,
     start = end - dt.timedelta(seconds=span_s)
     trailing = series.Grid(start, end, SPAN.step_s)
     # The windows of the hour's first ticks read the five minutes before it.
-    samples = scrape_samples(spark, data_dir).filter(
+    samples = scrape_samples(spark, data_dir, ("requests",)).filter(
         F.col("ts") >= F.lit(start - dt.timedelta(seconds=RATE_RANGE_S)))
     return (series.counter_rates(samples, HIST_KEYS[1:], ("requests",), trailing, RATE_RANGE_S)
             .groupBy("handler", "t").agg(F.sum("requests").alias("value")))
@@ -238,9 +239,10 @@ def service_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return _service_status(spark, data_dir).withColumn("text", bands.up_down("value"))
 
 
-def recent_downtime_flag(spark: SparkSession, data_dir: str, range_s: int = 1800) -> DataFrame:
+def recent_downtime_flag(spark: SparkSession, data_dir: str, range_s: int = 1800,
+                         grid: series.Grid = SPAN) -> DataFrame:
     """Per instance and tick: 1 when the instance was seen down at a 15 s step of the last 30 minutes."""
-    return series.recent_down(_up_samples(spark, data_dir), SPAN, range_s, LOOKBACK_S)
+    return series.recent_down(_up_samples(spark, data_dir), grid, range_s, LOOKBACK_S)
 
 
 # --- containers --------------------------------------------------------------

@@ -15,7 +15,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derrick.operators import notify
 from derrick.plans import alerting, service
 from derrick.sources.tables import read_table, stream_location
 from derrick.streaming import jobs
@@ -99,6 +98,6 @@ def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     if None in reached:
         reached = [dt.datetime(1970, 1, 1)]
     due = F.col("sent_at") <= F.lit(min(reached)) + F.expr(f"interval {SCRAPE_SECONDS} seconds")
-    messages = notify.outbox(alerting._members(spark, tables)[1]).where(due)
+    messages = alerting.notification_outbox(spark, tables).where(due)
     jobs.append_new(messages, sink, ["alertname", "sent_at"], str(time.time_ns()))
     return spark.read.parquet(sink).drop("batch")

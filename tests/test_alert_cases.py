@@ -1,7 +1,9 @@
 """A hand-worked outage timeline: alert states, episodes, inhibition and notifications."""
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from derrick.operators import alerts, notify, series
@@ -54,7 +56,7 @@ def test_outage_notifications(spark):
     members = notify.message_members(runs.join(described, ["alertname", "instance", "active_at"]),
                                      GRID.end_us)
     sends = {(r["alertname"], r["sent_at"], r["status"])
-             for r in notify.schedule(members).collect()}
+             for r in notify.schedule(runs, GRID.end_us).collect()}
     assert sends == {("APIDown", at(690), "firing"), ("APIDown", at(990), "resolved"),
                      ("APIRecovered", at(1230), "firing"),
                      ("APIRecovered", at(2730), "resolved")}
@@ -62,7 +64,7 @@ def test_outage_notifications(spark):
                 for r in notify.resolved_reports(runs, members).collect()}
     assert reported == {"APIDown": at(990), "APIRecovered": at(2730)}
     texts = {r["title"]: r["text"] for r in notify.outbox(members).collect()}
-    assert texts["[FIRING] APIDown"].startswith("Instance i1 ")
+    assert texts["[FIRING] APIDown"].startswith("i1: ")
 
 
 def test_inhibition_needs_equal_labels(spark):
@@ -82,48 +84,73 @@ def test_reminders_repeat_hourly(spark):
         "alertname string, instance string, active_at timestamp, fired_at timestamp, "
         "resolved_at timestamp, description string")
     end = series._micros(BASE + dt.timedelta(hours=3))
-    sends = sorted(r["sent_at"] for r in notify.schedule(notify.message_members(m, end)).collect())
+    sends = sorted(r["sent_at"] for r in notify.schedule(m, end).collect())
     assert sends == [at(30), at(30 + 3600), at(30 + 7200)]
 
 
-def test_stretches_fold_like_the_whole_alert_name(spark):
-    # Made-up alert runs over five hours, many overlapping across hour
-    # boundaries, some still firing at the end; cutting them into stretches
-    # must not change any send against one fold over each whole alert name.
-    import random
+def _messages(runs, end, wait=30, interval=300, repeat=3600):
+    """The messages of one group, followed alert by alert: (sent, instance, active, state, n_firing, n_resolved)."""
+    waiting, inside, told, out = sorted(runs, key=lambda r: r["fired"]), [], set(), []
+    while waiting:
+        flush, last = waiting[0]["fired"] + wait, None
+        while flush <= end:
+            inside += [r for r in waiting if r["fired"] <= flush]
+            waiting = [r for r in waiting if r["fired"] > flush]
+            over = [r for r in inside if r["resolved"] is not None and r["resolved"] <= flush]
+            inside = [r for r in inside if r not in over]
+            if over or any(r["text"] not in told for r in inside) or flush - last >= repeat:
+                out += [(flush, r["instance"], r["active"], "resolved" if r in over else "firing", len(inside), len(over), r["text"])
+                        for r in inside + over]
+                told |= {r["text"] for r in inside}
+                last = flush
+            if not inside:
+                break
+            flush += interval
+        else:
+            break
+    return out
+
+
+def _made_up_runs(n, names, hours):
+    """Alert runs made up for the test: many overlap across hours, some never end."""
+    rnd = random.Random(7)
+    runs = []
+    for k in range(n):
+        fired = rnd.randrange(0, hours * 3600, 15)
+        length = rnd.choice([15, 300, 900, 2400, None] if k % 3 == 0 else [15, 45, 300, 900])
+        runs.append({"name": names[k % len(names)], "instance": f"i{k % 7}", "active": fired - rnd.choice([0, 60, 120]),
+                     "fired": fired, "resolved": None if length is None else fired + length, "text": f"{k};"})
+    return runs
 
-    import pandas as pd
 
-    rnd = random.Random(7)
-    rows = []
-    for name in ("A", "B"):
-        for k in range(40):
-            fired = rnd.randrange(0, 5 * 3600, 15)
-            active = fired - rnd.choice([0, 60, 120])
-            length = rnd.choice([15, 300, 900, 2400, None])
-            resolved = None if length is None else fired + length
-            rows.append((name, f"i{k % 7}", at(active), at(fired),
-                         None if resolved is None else at(resolved), f"{name}{k};"))
-    schema = ("alertname string, instance string, active_at timestamp, fired_at timestamp, "
-              "resolved_at timestamp, description string")
+def _run_table(spark, runs):
+    rows = [(r["name"], r["instance"], at(r["active"]), at(r["fired"]), None if r["resolved"] is None else at(r["resolved"]), r["text"]) for r in runs]
+    return spark.createDataFrame(rows, "alertname string, instance string, active_at timestamp, fired_at timestamp, "
+                                       "resolved_at timestamp, description string")
+
+
+@pytest.mark.parametrize("n, names, hours", [(80, "AB", 5), (12, "ABC", 5), (2000, "A", 2)])
+def test_messages_equal_those_followed_alert_by_alert(spark, n, names, hours):
+    runs = _made_up_runs(n, names, hours)
     end = series._micros(BASE + dt.timedelta(hours=6))
-    got = (notify.message_members(spark.createDataFrame(rows, schema), end)
-           .select("alertname", F.unix_micros("sent_at").alias("sent_at"), "status",
-                   "n_firing", "n_resolved", "instance",
-                   F.unix_micros("active_at").alias("active_at"), "member_state", "description")
-           .toPandas())
-
-    def micros(t):
-        return None if t is None else series._micros(t.replace(tzinfo=dt.timezone.utc))
-
-    whole = pd.DataFrame([(n, 0, i, micros(a), micros(f), micros(r), d)
-                          for n, i, a, f, r, d in rows],
-                         columns=["alertname", "stretch", "instance", "active_at", "fired_at",
-                                  "resolved_at", "description"])
-    fold = notify._fold(30 * 1_000_000, 300 * 1_000_000, 3600 * 1_000_000, end)
-    want = pd.concat([fold(g) for _, g in whole.groupby("alertname")]).drop(columns="stretch")
-    cols = list(want.columns)
-    got = got[cols].sort_values(cols).reset_index(drop=True)
-    want = want.astype(got.dtypes.to_dict()).sort_values(cols).reset_index(drop=True)
-    assert len(want) > 0
-    pd.testing.assert_frame_equal(got, want, check_dtype=False)
+    got = notify.message_members(_run_table(spark, runs), end).collect()
+    got = sorted((r["alertname"], r["sent_at"], r["instance"], r["active_at"], r["member_state"], r["n_firing"], r["n_resolved"], r["description"]) for r in got)
+    want = sorted((name, at(m[0]), m[1], at(m[2]), *m[3:]) for name in names
+                  for m in _messages([r for r in runs if r["name"] == name], 6 * 3600))
+    assert got == want and want
+
+
+def test_adjoining_windows_give_the_history_of_one(spark):
+    # Made-up condition: one alert held over the cut, one that ends right before it, one that starts
+    # right after it, and one whose hold time is reached after it.
+    held = {"over": (300, 900), "ends": (300, 585), "starts": (600, 900), "pending": (570, 700), "short": (570, 585)}
+    rows = [(i, at(t), 1.0) for i, (a, b) in held.items() for t in range(a, b + 1, 15) if t % 15 == 0]
+    condition = alerts.rule_rows(spark.createDataFrame(rows, "instance string, t timestamp, value double"), alerts.SERVICE_DOWN)
+    first = series.Grid(BASE, BASE + dt.timedelta(seconds=585))
+    second = series.Grid(BASE + dt.timedelta(seconds=600), GRID.end)
+    cut = F.lit(at(600))
+    before = alerts.alert_states(condition.where(F.col("t") < cut), first)
+    open_rows = before.where((F.col("t") == F.lit(at(585))) & (F.col("state") != "resolved"))
+    after = alerts.alert_states(condition.where(F.col("t") >= cut), second, open_rows)
+    want = alerts.alert_states(condition, GRID)
+    assert sorted(map(str, before.union(after).collect())) == sorted(map(str, want.collect()))

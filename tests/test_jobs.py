@@ -5,7 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from derrick.plans import jobs
+from derrick.operators.series import Grid
+from derrick.plans import alerting, jobs, service
 from derrick.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -62,3 +63,16 @@ def test_documents_name_their_request(spark, scratch):
     jobs.publish_forecast_documents(spark, d, scratch)
     lines = spark.read.json(os.path.join(scratch, "forecast_documents"))
     assert lines.where("request_id is null or answer.id_well is null").isEmpty() and not lines.isEmpty()
+
+
+def test_alerts_of_two_windows_equal_those_of_one(spark, scratch):
+    d, span = data_dir("sf0.001"), service.SPAN
+    cut = span.start + dt.timedelta(hours=3)
+    jobs.publish_alerts(spark, d, scratch, Grid(span.start, cut))
+    for _ in range(2):  # a rerun changes nothing
+        jobs.publish_alerts(spark, d, scratch, Grid(cut + dt.timedelta(seconds=15), span.end))
+    keys = ["alertname", "instance", "t", "state", "active_at"]
+    got = spark.read.parquet(os.path.join(scratch, "alert_history")).select(keys)
+    assert sorted(map(str, got.collect())) == sorted(map(str, alerting.alert_history(spark, d).select(keys).collect()))
+    sent = spark.read.parquet(os.path.join(scratch, "outbox"))
+    assert sorted(map(str, sent.collect())) == sorted(map(str, alerting.notification_outbox(spark, d).select(sent.columns).collect()))

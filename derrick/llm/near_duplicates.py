@@ -2,7 +2,8 @@
 
 A sketch of a text is made of a few shingles that come first in a random order
 of all shingles, put back in the order of the text.  Texts that share one of
-their sketches may be near duplicates.  In large groups of copies not every pair is
+their sketches may be near duplicates.  Short texts have sketches of two shingles
+that no pair of near duplicates can fail to share.  In large groups of copies not every pair is
 compared: each member is aligned with the most central members of every bucket it
 is in, and classes are the connected components of the links found.
 """
@@ -24,8 +25,11 @@ from derrick.llm.common import add_columns, blocks, stored
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Sketches of each text, and shingles in each.  Two texts of similarity s share a given
-#: sketch with a chance of about s ** SKETCH_SHINGLES, so at 0.8 all are missed once in 200,000 pairs.
+#: sketch with a chance of about s ** SKETCH_SHINGLES, so at 0.8 all are missed once in 200,000 pairs of long
+#: texts, and once in 10,000 of texts with 20 shingles.
 SKETCHES, SKETCH_SHINGLES = 40, 6
+#: Texts of up to so many shingles get :func:`short_sketches` too, which miss no pair of such texts.
+SHORT_SHINGLES = 25
 
 #: Members of each bucket that all others in it are aligned with first; each later round takes GROWTH times as many.
 LEADERS, GROWTH = 4, 8
@@ -117,6 +121,18 @@ def sketches(labels: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return out
 
 
+def short_sketches(labels: np.ndarray) -> np.ndarray:
+    """Sketches of two shingles each, one of which every two texts of similarity SIMILARITY or more share.
+
+    At least that share of either text's shingles is in their alignment.  So the two aligned shingles with
+    the smallest hashes are, in both texts, among the smallest: at most all those left out come before them.
+    """
+    few = len(labels) - int(np.ceil(SIMILARITY * len(labels) - 1e-6)) + 2
+    low = np.sort(np.argsort(labels)[:few])
+    one, other = np.triu_indices(len(low), 1)
+    return _mix(_mix(labels[low[one]]) * _GOLD + labels[low[other]])
+
+
 def aligned_similarity(one: np.ndarray, other: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles that an alignment matches in order, as a share of all shingles of the two texts; 0 if under ``least``.
 
@@ -156,7 +172,9 @@ def _signatures(batch: pa.RecordBatch) -> list:
             digests.append(hashlib.blake2b(content, digest_size=16).digest())
         sizes += np.diff(cuts).tolist()
         found = sketches(labels, cuts)
-        rows += [r if past > first else r[:0] for r, first, past in zip(found, cuts, cuts[1:])]
+        for r, first, past in zip(found, cuts, cuts[1:]):
+            short = short_sketches(labels[first:past]) if past - first <= SHORT_SHINGLES else r[:0]
+            rows.append(np.concatenate([r, short]) if past > first else r[:0])
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
     values = np.concatenate([*rows, np.zeros(0, _U)]).view(np.int64)
     return [pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))]

@@ -72,6 +72,26 @@ def test_members_that_only_resemble_each_other_are_linked(spark):
     assert classes == {i: 0 if i < 30 else 30 for i in range(32)}
 
 
+def test_short_near_duplicates_equal_those_of_all_pairs(spark):
+    """Texts of 8 to 29 words and copies with a similarity of 0.8 or little more: words dropped at the ends, or one replaced."""
+    rng, texts = np.random.default_rng(3), []
+    for n in np.repeat(np.arange(8, 30), 20):
+        text = [f"word{i}" for i in rng.integers(0, 10_000, n)]
+        cut = max(1, (n - 4) // 5)
+        texts += [text, text[cut:], text[:-cut], ["other", *text[1:]]]
+    shingles = [{tuple(t[i:i + 5]) for i in range(max(1, len(t) - 4))} for t in texts]
+    expected = list(range(len(texts)))
+    for first in range(0, len(texts), 4):  # texts of different groups have no shingle in common
+        for _ in range(4):
+            for i in range(first, first + 4):
+                for j in range(first, first + 4):
+                    if 5 * len(shingles[i] & shingles[j]) >= 4 * len(shingles[i] | shingles[j]):
+                        expected[i] = min(expected[i], expected[j])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+
+
 def test_alignment_keeps_the_order_of_the_text():
     a = np.arange(100, dtype=np.uint64)
     assert near_duplicates.aligned_similarity(a, a) == 1

@@ -2,7 +2,7 @@
 
 Every licence has a rule for its machine-readable tag, for a grant ("released
 under ...") and for its bare name, each with and without a version.  A rule runs
-only on texts that hold its keyword.  Of detections that overlap, one that lies
+only on texts that hold one of its keywords.  Of detections that overlap, one that lies
 within another gives way: "CC BY" in "licensed under CC BY-NC 4.0" isn't a
 licence of its own.  All of it is Spark's own expressions.
 """
@@ -12,54 +12,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence families: label, keyword, name as a regular expression, versions.
+#: Licence families: label, keywords of which every match of the name holds one, name as a regular expression, versions.
 FAMILIES = [
-    ("afl", "academic free", "academic free licen[cs]e", "1.1 1.2 2.0 2.1 3.0"),
+    ("afl", "academic", "academic free licen[cs]e", "1.1 1.2 2.0 2.1 3.0"),
     ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e", "1.0 3.0"),
     ("apache", "apache", "apache(?: software)?(?: licen[cs]e)?", "1.0 1.1 2.0"),
-    ("apsl", "apple public", "apple public source licen[cs]e", "1.0 1.1 1.2 2.0"),
+    ("apsl", "apple", "apple public source licen[cs]e", "1.0 1.1 1.2 2.0"),
     ("artistic", "artistic", "artistic licen[cs]e", "1.0 2.0"),
     ("beerware", "beer", "beer-?ware(?: licen[cs]e)?", ""),
     ("bsd-0-clause", "bsd", "(?:bsd zero clause|0-clause bsd|0bsd)(?: licen[cs]e)?", ""),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|(?:bsd )?2-clause(?: bsd)?)(?: licen[cs]e)?", ""),
-    ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|(?:bsd )?3-clause(?: bsd)?)(?: licen[cs]e)?", ""),
+    ("bsd-2-clause", "bsd 2-clause", "(?:simplified bsd|(?:bsd )?2-clause(?: bsd)?)(?: licen[cs]e)?", ""),
+    ("bsd-3-clause", "bsd 3-clause", "(?:new bsd|modified bsd|(?:bsd )?3-clause(?: bsd)?)(?: licen[cs]e)?", ""),
     ("bsd", "bsd", "bsd licen[cs]e", ""),
     ("bsl", "boost", "boost software licen[cs]e", "1.0"),
-    ("busl", "business source", "business source licen[cs]e", "1.0 1.1"),
-    ("cc-by", "by", "(?:cc[ -]by|creative commons attribution)", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nc", "nc", "cc[ -]by[ -]nc", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nc-nd", "nd", "cc[ -]by[ -]nc[ -]nd", "2.0 2.5 3.0 4.0"),
-    ("cc-by-nc-sa", "sa", "cc[ -]by[ -]nc[ -]sa", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nd", "nd", "cc[ -]by[ -]nd", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-sa", "sa", "cc[ -]by[ -]sa", "1.0 2.0 2.5 3.0 4.0"),
+    ("busl", "business", "business source licen[cs]e", "1.0 1.1"),
+    ("cc-by", "cc commons", "(?:cc[ -]by|creative commons attribution)", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nc", "cc", "cc[ -]by[ -]nc", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nc-nd", "cc", "cc[ -]by[ -]nc[ -]nd", "2.0 2.5 3.0 4.0"),
+    ("cc-by-nc-sa", "cc", "cc[ -]by[ -]nc[ -]sa", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nd", "cc", "cc[ -]by[ -]nd", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-sa", "cc", "cc[ -]by[ -]sa", "1.0 2.0 2.5 3.0 4.0"),
     ("cc0", "cc0", "cc0", "1.0"),
     ("cddl", "distribution", "common development and distribution licen[cs]e", "1.0 1.1"),
     ("cecill", "cecill", "cecill", "1.0 2.0 2.1"),
-    ("cpal", "common public", "common public attribution licen[cs]e", "1.0"),
-    ("cpl", "common public", "common public licen[cs]e", "1.0"),
+    ("cpal", "attribution", "common public attribution licen[cs]e", "1.0"),
+    ("cpl", "common", "common public licen[cs]e", "1.0"),
     ("ecl", "educational", "educational community licen[cs]e", "1.0 2.0"),
     ("epl", "eclipse", "eclipse public licen[cs]e", "1.0 2.0"),
-    ("eupl", "european union", "european union public licen[cs]e", "1.0 1.1 1.2"),
-    ("gfdl", "free documentation", "(?:gnu )?free documentation licen[cs]e", "1.1 1.2 1.3"),
-    ("gpl", "general public", "(?:gnu )?general public licen[cs]e", "1.0 2.0 3.0"),
+    ("eupl", "european", "european union public licen[cs]e", "1.0 1.1 1.2"),
+    ("gfdl", "documentation", "(?:gnu )?free documentation licen[cs]e", "1.1 1.2 1.3"),
+    ("gpl", "general", "(?:gnu )?general public licen[cs]e", "1.0 2.0 3.0"),
     ("isc", "isc", "isc licen[cs]e", ""),
-    ("lgpl", "general public", "(?:gnu )?(?:lesser|library) general public licen[cs]e", "2.0 2.1 3.0"),
+    ("lgpl", "general", "(?:gnu )?(?:lesser|library) general public licen[cs]e", "2.0 2.1 3.0"),
     ("lppl", "latex", "latex project public licen[cs]e", "1.0 1.1 1.2 1.3"),
-    ("mit", "mit", "(?:mit|expat|x11) licen[cs]e", ""),
+    ("mit", "mit expat x11", "(?:mit|expat|x11) licen[cs]e", ""),
     ("mpl", "mozilla", "mozilla public licen[cs]e", "1.0 1.1 2.0"),
     ("ms-pl", "microsoft", "microsoft public licen[cs]e", ""),
     ("ms-rl", "microsoft", "microsoft reciprocal licen[cs]e", ""),
     ("ncsa", "ncsa", "(?:university of illinois/)?ncsa open source licen[cs]e", ""),
-    ("odbl", "open database", "open database licen[cs]e", "1.0"),
-    ("ofl", "open font", "(?:sil )?open font licen[cs]e", "1.0 1.1"),
-    ("osl", "open software", "open software licen[cs]e", "1.0 2.0 2.1 3.0"),
+    ("odbl", "database", "open database licen[cs]e", "1.0"),
+    ("ofl", "font", "(?:sil )?open font licen[cs]e", "1.0 1.1"),
+    ("osl", "software", "open software licen[cs]e", "1.0 2.0 2.1 3.0"),
     ("openssl", "openssl", "openssl licen[cs]e", ""),
     ("php", "php", "php licen[cs]e", "3.0 3.01"),
     ("postgresql", "postgresql", "postgresql licen[cs]e", ""),
     ("psf", "python", "python software foundation licen[cs]e", "2.0"),
-    ("public-domain", "public domain", "public domain", ""),
+    ("public-domain", "domain", "public domain", ""),
     ("unlicense", "unlicense", "unlicense", ""),
-    ("upl", "universal permissive", "universal permissive licen[cs]e", "1.0"),
+    ("upl", "permissive", "universal permissive licen[cs]e", "1.0"),
     ("w3c", "w3c", "w3c software(?: notice and)? licen[cs]e", ""),
     ("wtfpl", "wtfpl", "wtfpl", "1.0 2.0"),
     ("zlib", "zlib", "zlib(?:/libpng)? licen[cs]e", ""),
@@ -71,6 +71,8 @@ TAG, GRANT, NAME = (
     (r"(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?", 0.9),
     ("", 0.6),
 )
+#: Every match of a tag holds this.
+TAG_KEYWORD = "spdx-licen"
 #: A text without any of these has no licence statement.
 GATE = r"(?i)licen[cs]e|rights[\W_]+reserved|public[\W_]+domain|cc[\W_]+by|cc0|apache|wtfpl|cecill|beer-?ware"
 
@@ -82,25 +84,25 @@ _WORD = f"[{_IN_WORD}]+"
 
 
 def signature_rules() -> list[tuple[str, str, int, float, str]]:
-    """Keyword, label, priority (the lowest wins), confidence and regular expression of every rule."""
+    """Keywords, label, priority (the lowest wins), confidence and regular expression of every rule."""
     rules = []
-    for label, keyword, name, versions in FAMILIES:
+    for label, keywords, name, versions in FAMILIES:
         for version in [*versions.split(), ""]:
             number = version.replace(".0", r"(?:\.0)?").replace("(?:\\.0)?1", r"\.01") if version else ""
             suffix = rf"(?:,? (?:version|ver\.?|v\.?))?[ -]?{number}(?![.]?\d)" if version else r"\b"
             full = f"{label}-{version}" if version else label
             for priority, (lead, confidence) in enumerate((TAG, GRANT, NAME)):
                 body = full.replace(".", r"\.") + r"(?![\w-])" if lead == TAG[0] else name + suffix
-                rules.append((keyword, full, 2 * priority + (not version), confidence, r"(?i)\b" + (lead + body).replace(" ", r"\s+")))
+                rules.append((TAG_KEYWORD if lead == TAG[0] else keywords, full, 2 * priority + (not version), confidence, r"(?i)\b" + (lead + body).replace(" ", r"\s+")))
     return rules
 
 
-def _rules_by_keyword() -> Column:
+def _rules_by_keywords() -> Column:
     rules: dict[str, list[Column]] = {}
-    for keyword, label, priority, confidence, regex in signature_rules():
-        rules.setdefault(keyword, []).append(F.struct(
+    for keywords, label, priority, confidence, regex in signature_rules():
+        rules.setdefault(keywords, []).append(F.struct(
             F.lit(label).alias("label"), F.lit(priority).alias("priority"), F.lit(confidence).alias("confidence"), F.lit(regex).alias("regex")))
-    return F.array(*(F.struct(F.lit(k).alias("keyword"), F.array(*rs).alias("rules")) for k, rs in rules.items()))
+    return F.array(*(F.struct(F.array(*map(F.lit, k.split())).alias("keywords"), F.array(*rs).alias("rules")) for k, rs in rules.items()))
 
 
 def _places(text: Column, rule: Column) -> Column:
@@ -113,8 +115,8 @@ def _places(text: Column, rule: Column) -> Column:
 
 
 def detections(text: Column) -> Column:
-    """All matches of all rules whose keyword is in the text, but for those that lie within a longer or stronger one."""
-    with_keyword = F.filter(_rules_by_keyword(), lambda group: F.contains(F.lower(text), group["keyword"]))
+    """All matches of all rules with a keyword that is in the text, but for those that lie within a longer or stronger one."""
+    with_keyword = F.filter(_rules_by_keywords(), lambda group: F.exists(group["keywords"], lambda word: F.contains(F.lower(text), word)))
     matching = F.flatten(F.transform(with_keyword, lambda group: F.filter(group["rules"], lambda rule: F.regexp_like(text, rule["regex"]))))
     return F.flatten(F.transform(matching, lambda rule: _places(text, rule)))
 

@@ -209,6 +209,31 @@ def test_contained_detections_give_way(spark, text, labels):
     assert licenses.scan_licenses(spark.createDataFrame([(text,)], "text string")).first().labels == labels
 
 
+#: A name of each licence family as texts state it.
+NAMES = {
+    "afl": "Academic Free License", "agpl": "GNU Affero General Public License", "apache": "Apache Software License", "apsl": "Apple Public Source License",
+    "artistic": "Artistic License", "beerware": "Beerware License", "bsd-0-clause": "BSD Zero Clause License", "bsd-2-clause": "2-Clause License",
+    "bsd-3-clause": "3-Clause License", "bsd": "BSD License", "bsl": "Boost Software License", "busl": "Business Source License", "cc-by": "CC BY license",
+    "cc-by-nc": "CC BY NC license", "cc-by-nc-nd": "CC BY NC ND license", "cc-by-nc-sa": "CC BY NC SA license", "cc-by-nd": "CC BY ND license",
+    "cc-by-sa": "CC BY SA license", "cc0": "CC0 license", "cddl": "Common Development and Distribution License", "cecill": "CeCILL license",
+    "cpal": "Common Public Attribution License", "cpl": "Common Public License", "ecl": "Educational Community License", "epl": "Eclipse Public License",
+    "eupl": "European Union Public License", "gfdl": "GNU Free Documentation License", "gpl": "GNU General Public License", "isc": "ISC License",
+    "lgpl": "GNU Lesser General Public License", "lppl": "LaTeX Project Public License", "mit": "Expat License", "mpl": "Mozilla Public License",
+    "ms-pl": "Microsoft Public License", "ms-rl": "Microsoft Reciprocal License", "ncsa": "NCSA Open Source License", "odbl": "Open Database License",
+    "ofl": "SIL Open Font License", "osl": "Open Software License", "openssl": "OpenSSL License", "php": "PHP License", "postgresql": "PostgreSQL License",
+    "psf": "Python Software Foundation License", "public-domain": "Public Domain", "unlicense": "Unlicense", "upl": "Universal Permissive License",
+    "w3c": "W3C Software License", "wtfpl": "WTFPL license", "zlib": "zlib License", "zpl": "Zope Public License"}
+
+
+def test_tags_and_wrapped_names_of_all_families(spark):
+    rows = []
+    for family, _, _, versions in licenses.FAMILIES:
+        full = "-".join([family, *versions.split()[-1:]])
+        rows += [(f"SPDX-License-Identifier: {full.upper()}", full), (NAMES[family].replace(" ", "\n"), family)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "text string, expected string")).collect()
+    assert [(r.text, r.expected) for r in found if r.expected not in {one.label for one in r.licenses}] == []
+
+
 def test_full_text_index_finds_all_places():
     sequence = np.append(np.random.default_rng(2).integers(0, 4, 500), 0)
     index = fm_index.FMIndex(sequence, 4)

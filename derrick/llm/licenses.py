@@ -74,7 +74,7 @@ TAG, GRANT, NAME = (
 #: Every match of a tag holds this.
 TAG_KEYWORD = "spdx-licen"
 #: A text without any of these has no licence statement.
-GATE = r"(?i)licen[cs]e|rights[\W_]+reserved|public[\W_]+domain|cc[\W_]+by|cc0|apache|wtfpl|cecill|beer-?ware"
+GATE = r"(?i)licen[cs]e|rights[\W_]+reserved|public[\W_]+domain|cc[\W_]+by|creative\s+commons|cc0|bsd|[23]-clause|apache|wtfpl|cecill|beer-?ware"
 
 #: Phrases that are searched word by word: label and words.
 PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]

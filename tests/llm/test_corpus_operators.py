@@ -234,6 +234,15 @@ def test_tags_and_wrapped_names_of_all_families(spark):
     assert [(r.text, r.expected) for r in found if r.expected not in {one.label for one in r.licenses}] == []
 
 
+@pytest.mark.parametrize("text, label", [
+    ("Creative Commons Attribution 4.0", "cc-by-4.0"), ("Creative\nCommons Attribution", "cc-by"), ("released under the 3-clause BSD", "bsd-3-clause"),
+    ("simplified BSD", "bsd-2-clause"), ("0BSD", "bsd-0-clause"), ("released under the 2-clause", "bsd-2-clause"), ("new BSD", "bsd-3-clause"),
+    ("CC-BY-SA 4.0", "cc-by-sa-4.0"), ("CC0", "cc0"), ("Apache 2.0", "apache-2.0"), ("beer-ware", "beerware"), ("CeCILL 2.1", "cecill-2.1"),
+    ("public\ndomain", "public-domain"), ("WTFPL", "wtfpl")])
+def test_names_without_the_word_licence(spark, text, label):
+    assert licenses.scan_licenses(spark.createDataFrame([(text,)], "text string")).first().labels.split(",")[-1] == label
+
+
 def test_full_text_index_finds_all_places():
     sequence = np.append(np.random.default_rng(2).integers(0, 4, 500), 0)
     index = fm_index.FMIndex(sequence, 4)

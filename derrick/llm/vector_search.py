@@ -24,8 +24,8 @@ SAMPLE_ROWS = 20_000
 BLOCK_ROWS = 5_000
 #: Centroids of each half.
 CENTROIDS = 64
-#: A query visits cells until they hold this share of the distinct vectors, and so many at least.  Vectors
-#: without any structure need about this share for nine in ten of their neighbours; grouped ones need far less.
+#: A query visits cells until they hold this share of the distinct vectors, and so many at least.  Of tens of
+#: thousands of vectors without any structure, this share holds about 19 in 20 neighbours; grouped ones need far less.
 VISITED_SHARE, VISITED_LEAST = 0.5, 4_000
 
 
@@ -68,9 +68,10 @@ def cells_to_visit(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wan
     return out
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int = 10, share: float = VISITED_SHARE) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: str, k: int = 10, share: float = VISITED_SHARE, least: int = VISITED_LEAST) -> DataFrame:
     """The ``k`` nearest other rows found for each row that the condition ``is_query`` picks.
 
+    A query visits ``share`` of the distinct vectors, but not fewer than ``least``: of a table of up to that size, all.
     Returns query_id, rank (from 1), vec_id and score (Euclidean distance); ties go to the
     smaller vec_id.  Rows without a usable vector take no part.  Of equal vectors
     only the k + 1 rows with the smallest ids can be among the nearest, so the
@@ -99,7 +100,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, share: float = VISIT
     sizes = np.zeros(len(centres[0]) * len(centres[1]), np.int64)
     for cell, n in index.where("_copy = 1").groupBy("cell").count().collect():  # a row for each cell
         sizes[cell] = n
-    wanted, parts = max(VISITED_LEAST, int(share * sizes.sum())), 1 + index.count() // BLOCK_ROWS
+    wanted, parts = max(least, int(share * sizes.sum())), 1 + index.count() // BLOCK_ROWS
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -178,6 +178,14 @@ def test_recall_of_a_partial_search(spark):
     assert len(part & whole) >= 0.9 * len(whole)
 
 
+def test_recall_where_only_a_share_is_visited(spark):
+    vectors = np.random.default_rng(4).normal(size=(20_000, 32)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest(table, "vec_id % 200 = 0", least=0).collect()}
+    exact = {(q, int(i)) for q in range(0, 20_000, 200) for i in ((vectors - vectors[q]) ** 2).sum(1).argsort()[1:11]}
+    assert 0.9 * len(exact) <= len(found & exact) < len(exact)  # some are missed, so the search was partial
+
+
 def test_shards_are_even_and_gapless(spark, odd, none):
     rows = sharding.shuffle_to_shards(spark.range(0, 1003, 1, 5).withColumn("slot", F.lit("old")), 16).collect()
     assert sorted(r.id for r in rows) == list(range(1003))

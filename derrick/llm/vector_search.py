@@ -22,6 +22,8 @@ from derrick.llm.common import stored
 SAMPLE_ROWS = 20_000
 #: Entries that one task compares with the queries, about.
 BLOCK_ROWS = 5_000
+#: Queries that one task compares with its entries, about.
+QUERY_ROWS = 1_000
 #: Centroids of each half.
 CENTROIDS = 64
 #: A query visits cells until they hold this share of the distinct vectors, and so many at least.  Of tens of
@@ -109,9 +111,12 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, share: float = VISIT
             yield frame.assign(cells=[cells_to_visit(a, b, sizes, wanted) for a, b in zip(first, second)])
 
     queries = own.where(is_query).dropDuplicates(["vec_id", "embedding"]).withColumnRenamed("vec_id", "query_id")
+    query_parts = 1 + queries.count() // QUERY_ROWS
+    block = lambda row_id, n: F.pmod(F.xxhash64(row_id, "embedding"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     routed = (queries.mapInPandas(route, "query_id long, embedding array<float>, cells array<int>")
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-    placed = index.withColumn("part", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int"))
+              .withColumn("query_part", block("query_id", query_parts)).withColumn("part", every(parts)))
+    placed = index.withColumn("part", block("vec_id", parts)).withColumn("query_part", every(query_parts))
 
     def compare(entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
@@ -127,7 +132,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, share: float = VISIT
                     out.append(pd.DataFrame({"query_id": query, "vec_id": ids[met][best], "score": score[best]}))
         return pd.concat(out[1:] or out)
 
-    found = placed.groupBy("part").cogroup(routed.groupBy("part")).applyInPandas(compare, "query_id long, vec_id long, score double")
+    found = placed.groupBy("part", "query_part").cogroup(routed.groupBy("part", "query_part")).applyInPandas(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

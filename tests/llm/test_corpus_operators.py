@@ -157,7 +157,9 @@ def test_quality_without_labels_or_texts(odd, none):
     assert quality.score(none, model).count() == 0
 
 
-def test_nearest_vectors_against_brute_force(spark):
+@pytest.mark.parametrize("query_rows", [vector_search.QUERY_ROWS, 7])
+def test_nearest_vectors_against_brute_force(spark, monkeypatch, query_rows):
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", query_rows)
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
     vectors[100:200] = vectors[0]  # a common vector

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from derrick.session import checkpoint_root
@@ -67,3 +68,14 @@ def add_columns(df: DataFrame, new: str, compute: Callable[[pa.RecordBatch], lis
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in kept_names] + made, kept_names + fields.fieldNames())
 
     return df.mapInArrow(run, T.StructType([*kept, *fields.fields]))
+
+
+def usable_vectors(vectors: DataFrame, column: str = "embedding") -> DataFrame:
+    """Rows whose vector is neither null nor empty and has finite entries only.
+
+    Vectors of different lengths can't be compared: those of the most frequent length stay, the longer of two as frequent.
+    """
+    whole = vectors.where(F.size(column) > 0).where(
+        f"forall(`{column}`, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    lengths = whole.groupBy(F.size(column).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    return whole if lengths is None else whole.where(F.size(column) == lengths["length"])

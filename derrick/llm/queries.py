@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derrick.llm import decontamination, licenses, mixing, near_duplicates, quality, sharding, token_counts, token_store, vector_search, warc
+from derrick.llm import (decontamination, hard_negatives as negatives, licenses, mixing, near_duplicates, quality, rule_votes, sharding, token_counts,
+                         token_store, vector_search, warc, whitening)
 from derrick.llm.common import load, new_folder
 
 N_SHARDS = 16
@@ -94,3 +95,19 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "tokens")
     token_store.write_tokens(load(spark, data_dir, "documents").select("doc_id", "text"), path, tokenizer_file("word_bpe_49k.json"), END_ID)
     return token_store.with_checksum(token_store.read_tokens(spark, path)).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rules count in every document, and whether their votes keep it."""
+    return rule_votes.judge(load(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh counts under the next label, so that labels cut across groups."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine(load(spark, data_dir, "embeddings").withColumn("label", label), "vec_id % 100 = 0")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinates of every vector along the leading components of all distinct ones."""
+    return whitening.whiten(load(spark, data_dir, "embeddings"))

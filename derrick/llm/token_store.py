@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -23,8 +24,14 @@ from derrick.llm.common import add_columns, blocks
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 64 << 10
-#: Bytes of UTF-8 as "a" (letters, digits, later bytes of a character), " " or "!" (all that may be punctuation).
-_SHAPE = bytes(97 if chr(b).isalnum() and b < 128 or 0x80 <= b < 0xC0 or 0xC3 <= b < 0xCB else 32 if b in b" \n" else 33 for b in range(256))
+#: A full stop or comma after a letter or digit of ASCII, at the end of a word: always a token of its own.
+_FINAL_STOP = re.compile(rb"(?<=[A-Za-z0-9])([.,]) ")
+#: First bytes of all characters beyond ASCII but those of U+00C0 to U+02BF, which are letters except for two signs.
+_OTHER_SCRIPTS = bytes(b for b in range(0xC0, 0x100) if not 0xC3 <= b < 0xCB)
+#: These signs, and a letter that has a mark of its own in lower case.
+_NO_LETTERS = tuple(c.encode() for c in "×÷İ")
+#: Marks of ASCII as "!", all other bytes but the space as "a".
+_SHAPE = bytes(32 if b == 32 else 33 if b < 128 and not chr(b).isalnum() else 97 for b in range(256))
 
 
 class WordEncoder:
@@ -73,12 +80,15 @@ class WordEncoder:
         self.known.update(zip((w.encode() for w in others), self._whole(others)))
 
     def _words(self, data: bytes) -> list[bytes]:
-        """Cuts at spaces, and before a full stop or comma that is a token of its own anyhow."""
+        """Cuts at spaces, and before a final full stop or comma, so that fewer distinct words are left to encode."""
         if self.lowers and b"\xcc" not in data and b"\xcd" not in data:  # a combining mark may join only small letters
             data = data.lower()
         data = data.replace(b"\n", b" ") + b" "
-        if b"!! " not in data.translate(_SHAPE) and b"\xc3\x97" not in data and b"\xc3\xb7" not in data:  # nor × and ÷
+        latin = len(data.translate(None, _OTHER_SCRIPTS)) == len(data) and not any(c in data for c in _NO_LETTERS)
+        if latin and b"!! " not in data.translate(_SHAPE):  # then letters or digits stand before all final marks
             data = data.replace(b". ", b" . ").replace(b", ", b" , ")
+        else:
+            data = _FINAL_STOP.sub(rb" \1 ", data)
         return data.split(b" ")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

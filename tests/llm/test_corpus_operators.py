@@ -304,6 +304,10 @@ def test_stored_tokens_equal_the_library(spark, none):
     # The first texts are made up to hold what a word-by-word encoder could get wrong.
     texts = ["İstanbul J̌ Σας it's O'Neil's don't... 12.5% <|endoftext|> x", "<|EndOfText|>!", "x\x1cy  z　q Ⅷ ²³ ᄒ", None, "",
              *(r.text for r in load(spark, data_dir("odd"), "documents").select("text").collect())]
+    # Marks next to full stops and commas, in all orders: the tokenizer keeps some of them together.
+    rng = np.random.default_rng(10)
+    bits = ["“hello”.", "« bonjour ».", "„ja“,", "a", "B", "é", "3", "…", ".", ",", " ", "  ", "\n", "'s", "×", "İ", "中文", "。", "x.", "Y, ", "’", "\u0301", "!?"]
+    texts += ["".join(rng.choice(bits, rng.integers(1, 12))) for _ in range(4000)]
     path = new_folder(spark, "tokens")
     token_store.write_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5), path, file, 1)
     for r in token_store.with_checksum(token_store.read_tokens(spark, path)).orderBy("doc_id").collect():

@@ -131,6 +131,21 @@ def episodes(history: DataFrame) -> DataFrame:
     return g.filter(F.col("fired_at").isNotNull())
 
 
+def fired_runs(history: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Runs with a firing or resolved row in ``history``, which may be the latest part of a longer one.
+
+    Returns alertname, severity, instance, active_at, fired_at and resolved_at (NULL while
+    firing).  The first firing tick follows from active_at and the rule's hold time, so the rows
+    before it need not be there.
+    """
+    hold = F.coalesce(*[F.when(F.col("alertname") == r.name, F.lit(r.hold_s)) for r in rules])
+    fired = F.timestamp_micros(F.unix_micros("active_at") + hold * F.lit(1_000_000).cast("long"))
+    return (history.filter(F.col("state").isin("firing", "resolved"))
+            .groupBy("alertname", "severity", "instance", "active_at")
+            .agg(F.max(F.when(F.col("state") == "resolved", F.col("t"))).alias("resolved_at"))
+            .withColumn("fired_at", fired))
+
+
 def inhibit(history: DataFrame, equal: Sequence[str] = ("alertname",),
             source_severity: str = "critical", target_severity: str = "warning") -> DataFrame:
     """Warning rows (firing or resolved) flagged muted while a matching critical fires.

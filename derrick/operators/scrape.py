@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from derrick.functions.labels import (EXCLUDED_HANDLERS, LATENCY_BOUNDS, handler_label,
@@ -101,14 +101,27 @@ def _interval_counts(p: DataFrame, log: DataFrame, job: str, excluded: Sequence[
     """
     rows = _log_rows(log, job).join(_intervals(p, log, job), ["instance", "blk"]).filter(
         (F.col("lt") > F.col("lo")) & (F.col("lt") <= F.col("pt")))
+    return checkpointed(_summed(rows, ["pt"], excluded, value_cols))
+
+
+def _summed(rows: DataFrame, by: list[str], excluded: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     counted = F.coalesce(~F.col("handler").isin(*excluded), F.lit(False))
     values = dict(zip(VALUE_COLS, [F.count(F.lit(1)).alias("requests"), *bucket_counts()]))
-    return checkpointed(
-        rows.select("instance", "pt", "run_id", "lt", "duration_s", counted.alias("counted"),
-                    handler_label("handler").alias("handler"), "method",
-                    status_class("status_code").alias("status"))
-        .groupBy("instance", "pt", "run_id", "counted", "handler", "method", "status")
-        .agg(F.max("lt").alias("lt"), *[values[c] for c in value_cols]))
+    return (rows.select("instance", *by, "run_id", "lt", "duration_s", counted.alias("counted"),
+                        handler_label("handler").alias("handler"), "method",
+                        status_class("status_code").alias("status"))
+            .groupBy("instance", *by, "run_id", "counted", "handler", "method", "status")
+            .agg(F.max("lt").alias("lt"), *[values[c] for c in value_cols]))
+
+
+def served_totals(log: DataFrame, by: Column, name: str, job: str = SERVICE_JOB,
+                  excluded: Sequence[str] = EXCLUDED_HANDLERS,
+                  value_cols: Sequence[str] = VALUE_COLS) -> DataFrame:
+    """The log summed up per series, run and ``by`` (named ``name``), with the time lt (micros) of the newest row.
+
+    As in the counters, rows of excluded handlers have counted = false.
+    """
+    return _summed(_log_rows(log, job).withColumn(name, by), [name], excluded, value_cols)
 
 
 def _scrape_runs(p: DataFrame, counts: DataFrame) -> DataFrame:
@@ -158,14 +171,22 @@ def scrape_gaps(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB) -> Da
 
 def scrape_samples_wide(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB,
                         excluded: Sequence[str] = EXCLUDED_HANDLERS,
-                        value_cols: Sequence[str] = VALUE_COLS) -> DataFrame:
+                        value_cols: Sequence[str] = VALUE_COLS,
+                        earlier: DataFrame | None = None) -> DataFrame:
     """Wide counter samples at every successful scrape.
 
     Columns: job, instance, handler, method, status, run_id, ts (scrape time),
     pt (micros), next_fail_pt and ``value_cols`` (of requests, b0..b12).
+
+    Where the tables are only the later part of a longer record, ``earlier``
+    holds what :func:`served_totals` found in the part before: the counters go on
+    from there.
     """
     p = probe_table(probes, job)
     counts = _interval_counts(p, log, job, excluded, value_cols)
+    if earlier is not None:
+        first_scrape = p.groupBy("instance").agg(F.min("pt").alias("pt"))
+        counts = counts.unionByName(earlier.join(first_scrape, "instance").select(*counts.columns))
     scrapes = (_scrape_runs(p, counts)
                .filter(F.col("ok") & F.col("run_id").isNotNull())
                .select("instance", "pt", "run_id", "next_fail_pt"))

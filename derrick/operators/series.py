@@ -3,8 +3,8 @@
 A series is a set of samples sharing all label values.  Every operator here
 works on *wide* sample tables too: several value columns that share their
 sample times (a request counter and its histogram buckets) are evaluated in
-one pass.  Times are epoch microseconds; ticks are the multiples of ``step``
-between ``start`` and ``end``, both included.
+one pass.  Times are epoch microseconds; ticks are ``start``, ``start`` plus
+``step`` and so on, up to and including ``end``.
 
 Neither operator joins samples to ticks.  A sample knows from its neighbours
 (``lag``/``lead`` in a window per series) which ticks it decides, and emits
@@ -35,7 +35,7 @@ US = 1_000_000
 
 @dataclass(frozen=True)
 class Grid:
-    """Evaluation ticks: multiples of ``step_s`` from ``start`` to ``end``, both included."""
+    """Evaluation ticks: every ``step_s`` from ``start`` on, up to and including ``end``."""
 
     start: dt.datetime
     end: dt.datetime
@@ -53,10 +53,6 @@ class Grid:
     def step_us(self) -> int:
         return self.step_s * US
 
-    def widened(self, seconds: int) -> Grid:
-        """The same ticks, starting ``seconds`` earlier (for windows that look back)."""
-        return Grid(self.start - dt.timedelta(seconds=seconds), self.end, self.step_s)
-
 
 def _micros(t: dt.datetime) -> int:
     if t.tzinfo is None:
@@ -65,24 +61,16 @@ def _micros(t: dt.datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * US + delta.microseconds
 
 
-def tick_table(spark, grid: Grid) -> DataFrame:
-    """One row per tick (column t), generated from a range of tick numbers."""
-    first = -(-grid.start_us // grid.step_us)
-    last = grid.end_us // grid.step_us
-    return spark.range(first, last + 1).select(
-        F.timestamp_micros(F.col("id") * F.lit(grid.step_us)).alias("t"))
-
-
 def ticks_between(lo_us: Column, hi_us: Column, grid: Grid) -> Column:
     """Array of tick micros in [lo, hi] clipped to the grid (empty when none)."""
-    step = F.lit(grid.step_us)
-    lo = F.greatest(lo_us, F.lit(grid.start_us))
-    hi = F.least(hi_us, F.lit(grid.end_us))
+    step, start = F.lit(grid.step_us), F.lit(grid.start_us)
+    lo = F.greatest(lo_us, start) - start
+    hi = F.least(hi_us, F.lit(grid.end_us)) - start
     first = -F.floor(-lo / step)  # ceil for longs
     last = F.floor(hi / step)
     return F.when(first <= last,
                   F.transform(F.sequence(first.cast("long"), last.cast("long")),
-                              lambda k: k * step)).otherwise(F.array().cast("array<long>"))
+                              lambda k: start + k * step)).otherwise(F.array().cast("array<long>"))
 
 
 SLAB_S = 3600
@@ -253,19 +241,20 @@ def with_bucket_quantile(df: DataFrame, bounds: Sequence[float], count_cols: Seq
 
 
 def recent_down(up: DataFrame, grid: Grid, range_s: int = 1800,
-                lookback_s: int = 300, slab_s: int = SLAB_S) -> DataFrame:
+                lookback_s: int = 300, slab_s: int = SLAB_S, inner_step_s: int = 15) -> DataFrame:
     """Per instance and tick: the maximum over the steps of the last ``range_s`` of (up == 0).
 
-    At each inner step s (the grid's step, epoch-aligned) the point is 1 when
-    the latest up sample in [s - lookback, s] is 0, 0 when it is 1, and absent
-    without one.  The inner series is evaluated on steps widened by the
-    range; each instance's ticks are generated from its own row (no join),
+    At each inner step s (every multiple of ``inner_step_s``, whatever the grid) the point is 1
+    when the latest up sample in [s - lookback, s] is 0, 0 when it is 1, and absent
+    without one.  The inner series is evaluated from the range before the grid on; each instance's ticks are generated from its own row (no join),
     stacked with the inner points, and a range window per instance takes the
     maximum.  The window partitions by instance and slab: each slab holds its
     own ticks and copies of the points of the range before it.  Rows only
     where at least one point exists.
     """
-    inner = (instant_values(up, ["instance"], ["value"], grid.widened(range_s), lookback_s)
+    first = (grid.start_us // US - range_s) // inner_step_s * inner_step_s
+    steps = Grid(dt.datetime.fromtimestamp(first, dt.timezone.utc), grid.end, inner_step_s)
+    inner = (instant_values(up, ["instance"], ["value"], steps, lookback_s)
              .select("instance", F.unix_micros("t").alias("_s"),
                      (F.col("value") == 0.0).cast("double").alias("down"),
                      F.lit(False).alias("_tick")))

@@ -21,6 +21,14 @@ def _with_instance(df: DataFrame) -> DataFrame:
     return df.withColumn("instance", F.lit(""))
 
 
+def availability_conditions(availability: DataFrame) -> DataFrame:
+    """APIDown and APIRecovered conditions from rows of instance, t, up and was_down."""
+    down = availability.filter(F.col("up") == 0.0).select("instance", "t", F.col("up").alias("value"))
+    back = availability.filter((F.col("up") == 1.0) & (F.col("was_down") > 0)).select(
+        "instance", "t", F.lit(1.0).alias("value"))
+    return alerts.rule_rows(down, alerts.SERVICE_DOWN).unionByName(alerts.rule_rows(back, alerts.SERVICE_RECOVERED))
+
+
 def _down_condition(spark: SparkSession, data_dir: str, grid: Grid = SPAN) -> DataFrame:
     cond = service._service_status(spark, data_dir, grid).filter(F.col("value") == 0.0)
     return alerts.rule_rows(cond, alerts.SERVICE_DOWN)
@@ -36,7 +44,11 @@ def _recovered_condition(spark: SparkSession, data_dir: str, grid: Grid = SPAN)
 
 def _service_wide_conditions(rates: DataFrame, rules=("error", "latency")) -> DataFrame:
     """HighErrorRate and HighLatency conditions from one aggregation of the rate table."""
-    per_tick = service.service_wide_series(rates)
+    return per_tick_conditions(service.service_wide_series(rates), rules)
+
+
+def per_tick_conditions(per_tick: DataFrame, rules=("error", "latency")) -> DataFrame:
+    """HighErrorRate and HighLatency conditions from the service-wide series."""
     parts = []
     if "error" in rules:
         parts.append(F.when(F.col("ratio").isNotNull() & (F.col("ratio") > 0.05),
@@ -91,8 +103,7 @@ def alert_history(spark: SparkSession, data_dir: str, grid: Grid = SPAN,
     pass; both service-wide rules come from one aggregation of the rates.
     ``open_rows`` are the history rows of the tick before the grid, whose runs go on.
     """
-    cond = (_down_condition(spark, data_dir, grid)
-            .unionByName(_recovered_condition(spark, data_dir, grid))
+    cond = (availability_conditions(service.availability(spark, data_dir, grid))
             .unionByName(_service_wide_conditions(service._rates_wide(spark, data_dir, grid=grid))))
     return alerts.alert_states(cond, grid, open_rows)
 

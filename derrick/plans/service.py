@@ -79,7 +79,12 @@ def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scrape_request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter and latency-bucket samples, one row per series and scrape."""
-    return scrape.to_long(scrape_samples(spark, data_dir), HIST_KEYS).select(
+    return long_samples(scrape_samples(spark, data_dir))
+
+
+def long_samples(samples: DataFrame) -> DataFrame:
+    """Wide samples as one row per series and scrape."""
+    return scrape.to_long(samples, HIST_KEYS).select(
         "metric", "job", "instance", "handler", "method", "status", "le", "ts", "value")
 
 
@@ -159,7 +164,7 @@ def latency_p95_from(rates: DataFrame) -> DataFrame:
 
 
 def service_wide_series(rates: DataFrame) -> DataFrame:
-    """Per tick, from one aggregation: the 5xx ratio (NULL without 5xx series) and the P95."""
+    """Per tick, from one aggregation: the 5xx ratio (NULL without 5xx series), the P95, and whether there are 5xx series."""
     is5 = full_match("status", "5..")
     g = rates.groupBy("t").agg(F.sum(F.when(is5, F.col("requests"))).alias("_a"),
                                F.sum("requests").alias("_b"),
@@ -167,7 +172,7 @@ def service_wide_series(rates: DataFrame) -> DataFrame:
                                *[F.sum(c).alias(c) for c in BUCKET_COLS])
     g = g.withColumn("ratio", F.when((F.col("_n5") > 0) & (F.col("_b") != 0),
                                      F.col("_a") / F.col("_b")))
-    return _with_quantile(g, 0.95, "p95").select("t", "ratio", "p95")
+    return _with_quantile(g, 0.95, "p95").select("t", "ratio", "p95", (F.col("_n5") > 0).alias("has_5xx"))
 
 
 def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,6 +244,13 @@ def service_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return _service_status(spark, data_dir).withColumn("text", bands.up_down("value"))
 
 
+def availability(spark: SparkSession, data_dir: str, grid: series.Grid = SPAN) -> DataFrame:
+    """Per instance and tick: its current up value, and whether it was down in the last 30 minutes."""
+    flag = recent_downtime_flag(spark, data_dir, grid=grid).withColumnRenamed("value", "was_down")
+    return (_service_status(spark, data_dir, grid).join(flag, ["instance", "t"], "left")
+            .select("instance", "t", F.col("value").alias("up"), "was_down"))
+
+
 def recent_downtime_flag(spark: SparkSession, data_dir: str, range_s: int = 1800,
                          grid: series.Grid = SPAN) -> DataFrame:
     """Per instance and tick: 1 when the instance was seen down at a 15 s step of the last 30 minutes."""
@@ -256,21 +268,21 @@ def load_container_samples(spark: SparkSession, data_dir: str) -> DataFrame:
                     "value", F.col("value").isNull().alias("is_end")))
 
 
-def container_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
+def container_cpu(spark: SparkSession, data_dir: str, grid: series.Grid = SPAN) -> DataFrame:
     """CPU seconds per second of each application container at each tick."""
     s = (load_container_samples(spark, data_dir)
          .filter((F.col("metric") == "container_cpu_usage_seconds_total")
                  & full_match("id", CONTAINER_ID_PATTERN) & ~F.col("is_end")))
-    r = series.counter_rates(s, ["instance", "id"], ["value"], SPAN, RATE_RANGE_S)
+    r = series.counter_rates(s, ["instance", "id"], ["value"], grid, RATE_RANGE_S)
     return r.select("instance", "id", container_short_id("id").alias("short_id"), "t", "value")
 
 
-def container_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+def container_memory(spark: SparkSession, data_dir: str, grid: series.Grid = SPAN) -> DataFrame:
     """Current memory bytes of each application container at each tick."""
     s = (load_container_samples(spark, data_dir)
          .filter((F.col("metric") == "container_memory_usage_bytes")
                  & full_match("id", CONTAINER_ID_PATTERN)))
-    v = series.instant_values(s, ["instance", "id"], ["value"], SPAN, LOOKBACK_S,
+    v = series.instant_values(s, ["instance", "id"], ["value"], grid, LOOKBACK_S,
                               carry=["is_end"])
     return v.filter(~F.col("is_end")).select(
         "instance", "id", container_short_id("id").alias("short_id"), "t", "value")
@@ -280,19 +292,33 @@ NETWORK_METRICS = (("container_network_receive_bytes_total", "rx"),
                    ("container_network_transmit_bytes_total", "tx"))
 
 
-def network_io(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_io(spark: SparkSession, data_dir: str, grid: series.Grid = SPAN) -> DataFrame:
     """Received and sent bytes per second of the host per interface at each tick."""
     direction = F.when(F.col("metric") == NETWORK_METRICS[0][0], F.lit("rx")).when(
         F.col("metric") == NETWORK_METRICS[1][0], F.lit("tx"))
     s = (load_container_samples(spark, data_dir)
          .filter((F.col("id") == "/") & F.col("metric").isin(*[m for m, _ in NETWORK_METRICS])
                  & ~full_match("interface", EXCLUDED_INTERFACES) & ~F.col("is_end")))
-    r = series.counter_rates(s, ["metric", "instance", "interface"], ["value"], SPAN,
+    r = series.counter_rates(s, ["metric", "instance", "interface"], ["value"], grid,
                              RATE_RANGE_S)
     return r.select(F.concat_ws(" - ", direction, F.col("interface")).alias("series"),
                     direction.alias("direction"), "instance", "interface", "t", "value")
 
 
+def _panel(df: DataFrame, name: str, legend, instance="", row_id="") -> DataFrame:
+    text = lambda c: F.lit(c) if isinstance(c, str) else c
+    return df.select(F.lit(name).alias("panel"), text(legend).alias("series"), text(instance).alias("instance"),
+                     text(row_id).alias("id"), "t", F.col("value").cast("double").alias("value"))
+
+
+def container_panels(spark: SparkSession, data_dir: str, grid: series.Grid = SPAN) -> DataFrame:
+    """The container CPU, memory and network panels as one table of named series."""
+    short, instance = F.col("short_id"), F.col("instance")
+    return (_panel(container_cpu(spark, data_dir, grid), "container_cpu", short, instance, F.col("id"))
+            .unionByName(_panel(container_memory(spark, data_dir, grid), "container_memory", short, instance, F.col("id")))
+            .unionByName(_panel(network_io(spark, data_dir, grid), "network_io", F.col("series"), instance)))
+
+
 # --- single-value panels -----------------------------------------------------
 
 def dashboard_stat_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,20 +8,19 @@ nothing), and returns the final sink contents as a DataFrame.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derrick.plans import alerting, service
+from derrick.plans import service
 from derrick.sources.tables import read_table, stream_location
 from derrick.streaming import jobs
+from derrick.streaming.monitoring import Monitor
 from derrick.streaming.runner import job_folder, read_batches
 
-#: Seconds between two scrapes of a target.
-SCRAPE_SECONDS = 15
+SERVICE = ("request_log", "probes")
 
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,53 +50,42 @@ def stream_request_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_request_metrics(spark, out)
 
 
-def _landed_service(spark: SparkSession, data_dir: str, job: str,
-                    tables=("request_log", "probes")) -> tuple[str, dict]:
-    out = job_folder(spark, job, data_dir)
-    jobs.land_streams(spark, out, {t: stream_location(spark, data_dir, t) for t in tables})
-    return out, {t: jobs.landed(spark, out, t) for t in tables}
+def _monitored(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...],
+               step: Callable[[Monitor], Callable]) -> Monitor:
+    monitor = Monitor(spark, job_folder(spark, name, data_dir))
+    monitor.run({t: stream_location(spark, data_dir, t) for t in tables}, step(monitor))
+    return monitor
 
 
 def stream_scrape_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter samples at every successful scrape, from the log and probe streams."""
-    _, tables = _landed_service(spark, data_dir, "stream_scrape_counters")
-    return service.scrape_request_counters(spark, tables)
+    monitor = _monitored(spark, data_dir, "stream_scrape_counters", SERVICE, lambda m: m.count)
+    return service.long_samples(monitor.samples.read(spark))
 
 
 def stream_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error ratio and overall P95 at every tick, from the log and probe streams."""
-    _, tables = _landed_service(spark, data_dir, "stream_rates")
-    per_tick = service.service_wide_series(service._rates_wide(spark, tables))
-    ratio = service._error_ratio(spark, tables).select(
-        F.lit("error_ratio").alias("series"), "t", "value")
-    p95 = per_tick.select(F.lit("latency_p95").alias("series"), "t", F.col("p95").alias("value"))
-    return ratio.unionByName(p95)
+    rates = _monitored(spark, data_dir, "stream_rates", SERVICE, lambda m: m.rate).rates.read(spark)
+    ratio = rates.where("has_5xx").select(F.lit("error_ratio").alias("series"), "t", F.col("ratio").alias("value"))
+    return ratio.unionByName(rates.select(F.lit("latency_p95").alias("series"), "t", F.col("p95").alias("value")))
 
 
 def stream_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per instance and tick: current up value and the 30-minute was-down flag."""
-    _, tables = _landed_service(spark, data_dir, "stream_availability", ("probes",))
-    status = service._service_status(spark, tables)
-    flag = service.recent_downtime_flag(spark, tables).withColumnRenamed("value", "was_down")
-    return (status.join(flag, ["instance", "t"], "left")
-            .select("instance", "t", F.col("value").alias("up"), "was_down"))
+    """Per instance and tick: current up value and the 30-minute was-down flag, from the probe stream."""
+    return _monitored(spark, data_dir, "stream_availability", ("probes",), lambda m: m.watch).availability.read(spark)
 
 
 def stream_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert history of the four rules, from the log and probe streams."""
-    _, tables = _landed_service(spark, data_dir, "stream_alert_states")
-    return alerting.alert_history(spark, tables)
+    return _monitored(spark, data_dir, "stream_alert_states", SERVICE, lambda m: m.alert).history.read(spark)
 
 
 def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outbox messages, each written once across reruns, from the log and probe streams."""
-    out, tables = _landed_service(spark, data_dir, "stream_notifications")
-    sink = os.path.join(out, "outbox")
-    # A message is sent once all inputs have reached its time, so none rests on scrapes that haven't landed.
-    reached = [tables[t].agg(F.max("ts")).first()[0] for t in ("request_log", "probes")]
-    if None in reached:
-        reached = [dt.datetime(1970, 1, 1)]
-    due = F.col("sent_at") <= F.lit(min(reached)) + F.expr(f"interval {SCRAPE_SECONDS} seconds")
-    messages = alerting.notification_outbox(spark, tables).where(due)
-    jobs.append_new(messages, sink, ["alertname", "sent_at"], str(time.time_ns()))
-    return spark.read.parquet(sink).drop("batch")
+    """Outbox messages, each written once, from the log and probe streams."""
+    return _monitored(spark, data_dir, "stream_notifications", SERVICE, lambda m: m.notify).messages()
+
+
+def stream_container_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The container CPU, memory and network panels, from the container-agent stream."""
+    return _monitored(spark, data_dir, "stream_container_panels", ("container_samples",),
+                      lambda m: m.draw_containers).panels.read(spark)

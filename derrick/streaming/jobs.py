@@ -1,12 +1,10 @@
-"""Streaming jobs over request, log and probe files as they land.
+"""Streaming jobs over request and log files as they land.
 
 Stateless answers (triage, forecasts) are incremental: each micro-batch is
 processed by the same operators as the batch queries, and the ids already
 answered live in the query checkpoint.  The tumbling request counts are redone
-for the hours that a micro-batch has rows of.  The metric, alert and notification streams land each
-micro-batch of raw rows in a table and re-derive their outputs from the
-landed rows with the batch operators, so that late rows and counter
-restarts are handled exactly as in batch; their state is the landed table.
+for the hours that a micro-batch has rows of.  Counters, rates, panels, alerts and
+messages are in :mod:`derrick.streaming.monitoring`.
 
 Every job takes the folder the files land in, a ``file_glob`` selecting the
 table's files, and an output folder; it runs until the available files are
@@ -18,7 +16,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,33 +115,3 @@ def read_request_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     windows = read_batches(spark, os.path.join(out_dir, "windows"))
     latest = windows.groupBy("hour").agg(F.max("batch").alias("batch"))
     return windows.join(latest, ["hour", "batch"]).drop("hour", "batch")
-
-
-def land_streams(spark: SparkSession, out_dir: str,
-                 tables: dict[str, tuple[str, str | None]]) -> None:
-    """Lands each micro-batch of the given raw tables in ``out_dir/landed/<table>``."""
-    for table, (source, glob) in tables.items():
-        stream = read_stream(spark, source, table, file_glob=glob)
-        target = os.path.join(out_dir, "landed", table)
-
-        def on_batch(batch: DataFrame, batch_id: int, target=target) -> None:
-            write_batch(batch, target, batch_id)
-
-        run_to_end(stream, os.path.join(out_dir, f"_checkpoint_{table}"), on_batch)
-
-
-def landed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """The rows landed so far of a raw table, in its schema."""
-    df = read_batches(spark, os.path.join(out_dir, "landed", table),
-                      schema=SCHEMAS[table].simpleString()[7:-1].replace(":", " "))
-    return df.select(*SCHEMAS[table].fieldNames())
-
-
-def append_new(df: DataFrame, table_dir: str, keys: list[str], batch_tag: str) -> None:
-    """Appends the rows of ``df`` whose keys the table does not hold yet."""
-    try:
-        existing = df.sparkSession.read.parquet(table_dir).select(*keys)
-        df = df.join(existing, keys, "left_anti")
-    except AnalysisException:
-        pass  # no file yet: nothing to exclude
-    df.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch={batch_tag}"))

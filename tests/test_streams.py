@@ -85,12 +85,3 @@ def test_job_folder_of_a_uri_does_not_depend_on_the_working_directory(spark, scr
     before = job_folder(spark, "job", "s3a://bucket/tables")
     monkeypatch.chdir(scratch)
     assert job_folder(spark, "job", "s3a://bucket/tables") == before
-
-
-def test_landed_stream_equals_batch(spark):
-    d = data_dir("sf0.001")
-    got = streams.stream_availability(spark, d)
-    want = service.service_status(spark, d)
-    a = sorted((r["instance"], r["t"], r["up"]) for r in got.collect())
-    b = sorted((r["instance"], r["t"], r["value"]) for r in want.collect())
-    assert a == b

@@ -9,7 +9,7 @@ the quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from derrick.functions.dates import parse_ymd
@@ -57,6 +57,18 @@ def current_catalog(raw: DataFrame) -> DataFrame:
                     "base_prod", "daily_decline", "updated_at"))
 
 
+def dated_versions(raw: DataFrame) -> DataFrame:
+    """Every valid version of every well with the time it was in force: valid_from up to, but not at, valid_to.
+
+    An invalid version ends the one before it, so the well is unknown while it lasts.  A
+    well has few versions, so its window partition is small.
+    """
+    once = raw.dropDuplicates(["id_well", "updated_at"])
+    until = F.lead("updated_at").over(Window.partitionBy("id_well").orderBy("updated_at"))
+    return (with_validation(once.withColumn("valid_to", until)).filter(F.col("reason").isNull())
+            .select("id_well", "base_prod", "daily_decline", F.col("updated_at").alias("valid_from"), "valid_to"))
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Newest versions that fail validation, with the first reason, raw texts as given."""
     checked = with_validation(newest_versions(raw))

@@ -11,6 +11,7 @@ to the old files before they are overwritten.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,10 @@ from derrick.session import checkpointed
 from derrick.sources.tables import read_table
 
 
+#: Files that one load adds to a year of the forecast table at most.
+FILES_PER_YEAR = 16
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -81,7 +86,9 @@ def publish_forecast(spark: SparkSession, data_dir, out_dir: str) -> None:
     if existing is not None:
         accepted = accepted.join(existing.select("request_id").distinct(), "request_id",
                                  "left_anti")
+    # A year's rows come together in a few tasks, or each task would write a file for each year.
     rows = forecast.daily_forecast(accepted).withColumn("year", F.year("date"))
+    rows = rows.repartition("year", F.pmod("request_id", F.lit(FILES_PER_YEAR)))
     rows.write.mode("append").partitionBy("year").parquet(path)
     requests.forecast_outcomes(triaged).write.mode("overwrite").parquet(
         os.path.join(out_dir, "forecast_outcomes"))
@@ -110,21 +117,38 @@ def publish_container_samples(spark: SparkSession, data_dir, out_dir: str) -> No
                    ["metric", "instance", "id", "interface", "ts"], ["metric", "hour"])
 
 
-def publish_alerts(spark: SparkSession, data_dir, out_dir: str, window: Grid = service.SPAN) -> None:
-    """Writes the alert history of a window of ticks, and appends outbox messages not sent before.
+def extend_alert_history(spark: SparkSession, data_dir, path: str, window: Grid) -> None:
+    """Adds the alert rows of a window of ticks to the history at ``path``; a rerun replaces the window's part.
 
     Runs that are open at the tick before the window go on in it, so adjoining
-    windows, published in order, give the history of one long window.  A rerun
-    replaces the window's part of the history.
+    windows, added in order, give the history of one long window.
     """
-    path = os.path.join(out_dir, "alert_history")
     stored, open_rows = _read_or_none(spark, path), None
     if stored is not None:
         before = F.timestamp_micros(F.lit(window.start_us - window.step_us))
         open_rows = stored.filter((F.col("window_start") < window.start_us) & (F.col("t") == before)
                                   & (F.col("state") != "resolved"))
     history = alerts.annotate(alerting.alert_history(spark, data_dir, window, open_rows))
+    history = history.withColumn("window_end", F.timestamp_micros(F.lit(window.end_us)))
     history.write.mode("overwrite").parquet(os.path.join(path, f"window_start={window.start_us}"))
+
+
+def publish_alerts(spark: SparkSession, data_dir, out_dir: str, window: Grid = service.SPAN) -> None:
+    """Adds a window to the alert history, and appends the outbox messages up to its end that weren't sent before."""
+    path = os.path.join(out_dir, "alert_history")
+    extend_alert_history(spark, data_dir, path, window)
     runs = alerts.episodes(spark.read.parquet(path).filter(F.col("window_start") <= window.start_us))
     messages = notify.outbox(notify.message_members(alerts.annotate(runs), window.end_us))
     _append_unseen(messages, os.path.join(out_dir, "outbox"), ["alertname", "sent_at"])
+
+
+def publish_report(spark: SparkSession, data_dir, out_dir: str, query: Callable[..., DataFrame]) -> None:
+    """Writes the result of a named query under its name; a rerun replaces it as a whole."""
+    query(spark, data_dir).write.mode("overwrite").parquet(os.path.join(out_dir, query.__name__))
+
+
+def publish_hours(spark: SparkSession, data_dir, out_dir: str, query: Callable[..., DataFrame]) -> None:
+    """Writes the result of an hourly query, by hour: hours that the tables hold replace those stored, all others stay."""
+    hours = query(spark, data_dir).withColumn("hour", F.date_format("hour_start", "yyyy-MM-dd-HH"))
+    (hours.repartition("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour").parquet(os.path.join(out_dir, query.__name__)))

@@ -64,12 +64,25 @@ STATEMENTS = {
 }
 
 
+# Query name -> file in sql/, and the queries whose results it reads as views.
+FROM_RESULTS = {
+    "service_level_report": ("hourly_service_levels.sql", ("request_observations", "target_up")),
+    "incident_report": ("incident_sources.sql", ("alert_episodes", "request_observations")),
+    "compare_service_runs": ("run_comparison.sql", ("request_observations",)),
+    "archive_metric_history": ("hourly_metric_archive.sql", ("scrape_request_counters", "target_up", "load_container_samples")),
+    "backtest_alert_rules": ("alert_rule_backtest.sql", ("error_ratio", "latency_p95")),
+    "field_production_outlook": ("field_production.sql", ("load_well_catalog",)),
+    "forecasts_outside_activity": ("forecast_days_outside_activity.sql", ("daily_forecast", "load_well_catalog")),
+}
+
+
 def statement(name: str) -> str:
     """The SQL text stating the result of query ``name``."""
-    with open(os.path.join(SQL_DIR, STATEMENTS[name]), encoding="utf-8") as f:
+    file = STATEMENTS[name] if name in STATEMENTS else FROM_RESULTS[name][0]
+    with open(os.path.join(SQL_DIR, file), encoding="utf-8") as f:
         return f.read()
 
 
 def all_statements() -> dict[str, str]:
-    """Every query name with its SQL text."""
+    """Every query name with its SQL text, where that reads the raw tables alone."""
     return {name: statement(name) for name in STATEMENTS}

@@ -183,19 +183,31 @@ def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_rate_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per second per route at each tick."""
-    return (_rates_wide(spark, data_dir, ("requests",)).groupBy("handler", "t")
-            .agg(F.sum("requests").alias("value")))
+    return request_rate_from(_rates_wide(spark, data_dir, ("requests",)))
+
+
+def request_rate_from(rates: DataFrame) -> DataFrame:
+    """Per route and tick: the summed request rate."""
+    return rates.groupBy("handler", "t").agg(F.sum("requests").alias("value"))
 
 
 def latency_p95_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """95th-percentile latency per route at each tick."""
-    sums = _bucket_sums(_rates_wide(spark, data_dir, BUCKET_COLS), ["handler", "t"])
-    return _with_quantile(sums, 0.95).select("handler", "t", "value")
+    return latency_p95_by_handler_from(_rates_wide(spark, data_dir, BUCKET_COLS))
+
+
+def latency_p95_by_handler_from(rates: DataFrame) -> DataFrame:
+    """Per route and tick: the 0.95 quantile of the summed bucket rates."""
+    return _with_quantile(_bucket_sums(rates, ["handler", "t"]), 0.95).select("handler", "t", "value")
 
 
 def error_rate_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """4xx and 5xx requests per second per route, as named series."""
-    rates = _rates_wide(spark, data_dir, ("requests",))
+    return error_rate_from(_rates_wide(spark, data_dir, ("requests",)))
+
+
+def error_rate_from(rates: DataFrame) -> DataFrame:
+    """Per route, class of failure and tick: the summed request rate."""
     cls = (F.when(full_match("status", "4.."), F.lit("4xx"))
            .when(full_match("status", "5.."), F.lit("5xx")))
     g = (rates.withColumn("class", cls).filter(F.col("class").isNotNull())
@@ -206,8 +218,12 @@ def error_rate_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """P50, P95 and P99 latency of the forecast route at each tick."""
-    rates = _rates_wide(spark, data_dir, BUCKET_COLS).filter(F.col("handler") == FORECAST_ROUTE)
-    sums = _bucket_sums(rates, ["t"])
+    return forecast_latency_from(_rates_wide(spark, data_dir, BUCKET_COLS))
+
+
+def forecast_latency_from(rates: DataFrame) -> DataFrame:
+    """Per tick: three quantiles of the forecast route's summed bucket rates."""
+    sums = _bucket_sums(rates.filter(F.col("handler") == FORECAST_ROUTE), ["t"])
     named = F.explode(F.array(*[F.struct(F.lit(n).alias("series"), F.lit(q).alias("q"))
                                 for n, q in (("P50", 0.5), ("P95", 0.95), ("P99", 0.99))]))
     per_q = sums.withColumn("_s", named)
@@ -305,7 +321,8 @@ def network_io(spark: SparkSession, data_dir: str, grid: series.Grid = SPAN) ->
                     direction.alias("direction"), "instance", "interface", "t", "value")
 
 
-def _panel(df: DataFrame, name: str, legend, instance="", row_id="") -> DataFrame:
+def panel(df: DataFrame, name: str, legend, instance="", row_id="") -> DataFrame:
+    """Rows of one dashboard panel: its name, and the legend, instance and id of each series as texts or columns."""
     text = lambda c: F.lit(c) if isinstance(c, str) else c
     return df.select(F.lit(name).alias("panel"), text(legend).alias("series"), text(instance).alias("instance"),
                      text(row_id).alias("id"), "t", F.col("value").cast("double").alias("value"))
@@ -314,9 +331,9 @@ def _panel(df: DataFrame, name: str, legend, instance="", row_id="") -> DataFram
 def container_panels(spark: SparkSession, data_dir: str, grid: series.Grid = SPAN) -> DataFrame:
     """The container CPU, memory and network panels as one table of named series."""
     short, instance = F.col("short_id"), F.col("instance")
-    return (_panel(container_cpu(spark, data_dir, grid), "container_cpu", short, instance, F.col("id"))
-            .unionByName(_panel(container_memory(spark, data_dir, grid), "container_memory", short, instance, F.col("id")))
-            .unionByName(_panel(network_io(spark, data_dir, grid), "network_io", F.col("series"), instance)))
+    return (panel(container_cpu(spark, data_dir, grid), "container_cpu", short, instance, F.col("id"))
+            .unionByName(panel(container_memory(spark, data_dir, grid), "container_memory", short, instance, F.col("id")))
+            .unionByName(panel(network_io(spark, data_dir, grid), "network_io", F.col("series"), instance)))
 
 
 # --- single-value panels -----------------------------------------------------

@@ -148,10 +148,55 @@ def validate_dates(spark: SparkSession, data_dir: str) -> DataFrame:
                           parsed.alias("parsed"), "rows")
 
 
-__all__ = [
-    "active_well_counts_by_date", "active_wells", "active_wells_by_request",
-    "catalog_duplicates", "catalog_quarantine", "daily_forecast", "date_spine",
-    "forecast_documents", "forecast_nested", "forecast_rows_by_well", "outcome_summary",
-    "triage_forecast_requests", "triage_well_requests", "unknown_wells", "validate_dates",
-    "well_catalog",
-]
+def restate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast answers that later catalog versions changed: status and production as answered, and as they would be now.
+
+    Day rows are made only for requests whose status or well parameters differ.
+    """
+    feed = read_table(spark, data_dir, "wells")
+    calls = requests.once_per_request(read_table(spark, data_dir, "forecast_requests"))
+    then = (requests.forecast_triage_columns(requests.attach_versions(calls, catalog.dated_versions(feed)))
+            .withColumnsRenamed({"status": "status_then", "_base_prod": "base_then", "_daily_decline": "decline_then"})
+            .drop("_well_id", "start", "end", "reason", "detail"))
+    both = requests.forecast_triage_columns(requests.attach_wells(then, catalog.current_catalog(feed)))
+    changed = both.filter((F.col("status_then") != F.col("status")) | (F.col("status") == 200) & (
+        (F.col("base_then") != F.col("_base_prod")) | (F.col("decline_then") != F.col("_daily_decline"))))
+    answered = (F.col("status") == 200) | (F.col("status_then") == 200)
+    keys = ["request_id", "id_well", "status_then", F.col("status").alias("status_now")]
+    cents = lambda status, base, decline: F.when(F.col(status) == 200, forecast.production_cents(
+        F.col(base), F.col(decline), F.col("day_index")))
+    days = forecast.day_rows(changed.filter(answered)).select(
+        *keys, cents("status_then", "base_then", "decline_then").alias("c_then"), cents("status", "_base_prod", "_daily_decline").alias("c_now"))
+    totals = days.groupBy("request_id", "id_well", "status_then", "status_now").agg(
+        (F.sum("c_then") / 100).alias("total_then"), (F.sum("c_now") / 100).alias("total_now"),
+        F.count_if(~F.col("c_then").eqNullSafe(F.col("c_now"))).alias("days_changed"))
+    none = F.lit(None).cast("double")
+    silent = changed.filter(~answered).select(*keys, none.alias("total_then"), none.alias("total_now"), F.lit(0).cast("long").alias("days_changed"))
+    return totals.filter("days_changed > 0").unionByName(silent)
+
+
+def field_production_outlook(spark: SparkSession, data_dir: str, first: dt.date = DEFAULT_ACTIVE_ON,
+                             last: dt.date = dt.date(2027, 3, 14)) -> DataFrame:
+    """Production of all wells active on ``first``, by field and month up to ``last``.
+
+    Days are first summed per well and month, in exact hundredths.
+    """
+    wells = well_catalog(spark, data_dir).filter(activity.is_active_on(first))
+    spans = wells.withColumns({"start": F.lit(first), "end": F.least(F.col("active_to"), F.lit(last))})
+    cents = forecast.production_cents(F.col("base_prod"), F.col("daily_decline"), F.col("day_index"))
+    per_well = (forecast.day_rows(spans).groupBy("id_well", "field", F.trunc("date", "month").alias("month"))
+                .agg(F.count(F.lit(1)).alias("days"), F.sum(cents).alias("cents")))
+    return per_well.groupBy("field", "month").agg(F.count(F.lit(1)).alias("wells"), F.sum("days").alias("well_days"),
+                                                  (F.sum("cents") / 100).alias("prod"))
+
+
+def forecasts_outside_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted forecasts with days on which their well isn't active: how many, and the production promised for them."""
+    dates = well_catalog(spark, data_dir).select("id_well", "active_from", "active_to")
+    known = _accepted(spark, data_dir).join(dates, "id_well")
+    outside = lambda first, last: (first < F.col("active_from")) | F.coalesce(last > F.col("active_to"), F.lit(False))
+    days = forecast.day_rows(known.filter(outside(F.col("start"), F.col("end"))).withColumn(
+        "days", F.datediff("end", "start").cast("long") + 1)).filter(outside(F.col("date"), F.col("date")))
+    cents = forecast.production_cents(F.col("base_prod"), F.col("daily_decline"), F.col("day_index"))
+    return days.groupBy("request_id", "id_well", "days").agg(
+        F.count(F.lit(1)).alias("outside_days"), (F.sum(cents) / 100).alias("outside_prod"))

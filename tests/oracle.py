@@ -78,9 +78,12 @@ def _normalised(con, name: str, columns) -> str:
     return f"SELECT {', '.join(parts)} FROM {name}"
 
 
-def assert_same(df, sql: str, data_dir: str) -> None:
+def assert_same(df, sql: str, data_dir: str, results: dict | None = None) -> None:
+    """Compares ``df`` with a statement over the tables of ``data_dir`` and over ``results``, DataFrames by view name."""
     columns = df.columns
     con = connect(data_dir)
+    for name, result in (results or {}).items():
+        con.register(name, result.toArrow())
     got: pa.Table = df.toArrow()
     con.register("got_rows", got)
     con.execute(f"CREATE TEMP TABLE want_rows AS SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql})")

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from derrick.operators.series import Grid
-from derrick.plans import alerting, jobs, service
+from derrick.plans import alerting, jobs, reports, service
 from derrick.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -76,3 +76,26 @@ def test_alerts_of_two_windows_equal_those_of_one(spark, scratch):
     assert sorted(map(str, got.collect())) == sorted(map(str, alerting.alert_history(spark, d).select(keys).collect()))
     sent = spark.read.parquet(os.path.join(scratch, "outbox"))
     assert sorted(map(str, sent.collect())) == sorted(map(str, alerting.notification_outbox(spark, d).select(sent.columns).collect()))
+
+
+def test_hours_are_replaced_when_late_rows_change_them(spark, scratch):
+    """All hours are stored first; a later load of two hours, with one more row, replaces only these."""
+    d, hour = data_dir("odd"), F.date_trunc("hour", "ts")
+    tables = {t: read_table(spark, d, t) for t in ("request_log", "probes")}
+    jobs.publish_hours(spark, tables, scratch, reports.service_level_report)
+    late = tables["request_log"].filter(F.hour("ts") == 3).limit(1).withColumns({"duration_s": F.lit(7.5), "handler": F.lit("/"), "status_code": F.lit(200)})
+    tables["request_log"] = tables["request_log"].unionByName(late)
+    recent = {t: df.filter(F.hour(hour).isin(3, 4)) for t, df in tables.items()}
+    jobs.publish_hours(spark, recent, scratch, reports.service_level_report)
+    stored = spark.read.parquet(os.path.join(scratch, "service_level_report")).drop("hour")
+    wanted = reports.service_level_report(spark, tables).select(*stored.columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, wanted.collect())) != []
+
+
+def test_history_in_windows_equals_that_of_one(spark):
+    d = data_dir("sf0.001")
+    got = reports.alert_history_continuation(spark, d)
+    whole = alerting.alert_history(spark, d).select(*got.columns[:7])
+    assert sorted(map(str, got.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
+    marked = got.filter("continued")
+    assert marked.filter(F.col("active_at") > F.col("window_end") - F.expr("interval 42 minutes")).isEmpty() and not marked.isEmpty()

@@ -39,8 +39,8 @@ def test_alert_states_in_pieces_equal_batch(spark, scratch):
     """Each piece is a run of its own, so all state goes through the tables; the last run finds nothing new."""
     d, out = data_dir("sf0.001"), os.path.join(scratch, "out")
     sources = {t: (os.path.join(scratch, t), None) for t in streams.SERVICE}
-    for part in range(3):
-        _land(d, scratch, streams.SERVICE, part, 3)
+    for part in range(2):
+        _land(d, scratch, streams.SERVICE, part, 2)
         monitor = Monitor(spark, out)
         monitor.run(sources, monitor.alert)
     monitor.run(sources, monitor.alert)

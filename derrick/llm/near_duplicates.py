@@ -35,6 +35,8 @@ SHORT_SHINGLES = 25
 LEADERS, GROWTH = 4, 8
 #: Shingles that one task counts, about, when it finds out which ones occur in several texts.
 COUNTED_SHINGLES = 1_000_000
+#: 64-bit words of a text's marks (:func:`marks`).
+MARK_WORDS = 32
 #: Bitmaps of the filter for texts to align: 16 MB in all.
 FILTER_BITMAPS = 4096
 
@@ -133,6 +135,17 @@ def short_sketches(labels: np.ndarray) -> np.ndarray:
     return _mix(_mix(labels[low[one]]) * _GOLD + labels[low[other]])
 
 
+def marks(labels: np.ndarray) -> np.ndarray:
+    """A bit for every shingle, at a place that its hash decides; several shingles may share one.
+
+    A bit that only one of two texts has stands for a shingle at least that the other lacks.  So the marks
+    bound from above how many shingles two texts have in common, the more closely the shorter they are.
+    """
+    bits = np.zeros(64 * MARK_WORDS, np.uint8)
+    bits[(labels >> _U(20)) % _U(len(bits))] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def aligned_similarity(one: np.ndarray, other: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles that an alignment matches in order, as a share of all shingles of the two texts; 0 if under ``least``.
 
@@ -163,13 +176,14 @@ def row_key(text_col: str = "text", id_col: str = "doc_id") -> Column:
 
 
 def _signatures(batch: pa.RecordBatch) -> list:
-    """The digest of each text's words, the number of its shingles, and its sketches."""
-    texts, digests, sizes, rows = batch.column("text").to_pylist(), [], [], []
+    """The digest of each text's words, the number of its shingles, its sketches and its marks."""
+    texts, digests, sizes, rows, marked = batch.column("text").to_pylist(), [], [], [], []
     for a, b in blocks(texts):
         labels, cuts = labelled_shingles(texts[a:b])
         for text, first, past in zip(texts[a:b], cuts, cuts[1:]):
             content = labels[first:past].tobytes() if past > first else (text or "").encode()
             digests.append(hashlib.blake2b(content, digest_size=16).digest())
+            marked.append(marks(labels[first:past]))
         sizes += np.diff(cuts).tolist()
         found = sketches(labels, cuts)
         for r, first, past in zip(found, cuts, cuts[1:]):
@@ -177,7 +191,8 @@ def _signatures(batch: pa.RecordBatch) -> list:
             rows.append(np.concatenate([r, short]) if past > first else r[:0])
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
     values = np.concatenate([*rows, np.zeros(0, _U)]).view(np.int64)
-    return [pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))]
+    bits = pa.ListArray.from_arrays(pa.array(np.arange(len(marked) + 1, dtype=np.int32) * MARK_WORDS), pa.array(np.concatenate([*marked, np.zeros(0, np.int64)])))
+    return [pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)), bits]
 
 
 def bucket_members(texts: DataFrame) -> DataFrame:
@@ -201,9 +216,18 @@ def leaders_of(members: DataFrame, n: int) -> DataFrame:
 
 
 def pairs_with(leaders: DataFrame, members: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of a leader and a member of its bucket, of different classes and with enough in common to be similar."""
-    ahead = leaders.select("sketch", F.col("key").alias("leader"), F.col("root").alias("its_root"), F.col("shingles").alias("n"), F.col("common").alias("c"))
-    enough = F.least("common", "c") >= (F.col("shingles") + F.col("n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    """Distinct pairs (a, b) of a leader and a member of its bucket, of different classes and with enough in common to be similar.
+
+    Where both sides have ``marks``, pairs that these show to be too different are left out as well.
+    """
+    marked = ["marks"] if "marks" in members.columns else []
+    ahead = leaders.select("sketch", F.col("key").alias("leader"), F.col("root").alias("its_root"), F.col("shingles").alias("n"), F.col("common").alias("c"),
+                           *[F.col(m).alias("its_marks") for m in marked])
+    needed = (F.col("shingles") + F.col("n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    enough = F.least("common", "c") >= needed
+    if marked:
+        lacking = lambda one, other: sum((F.bit_count(F.col(one)[i].bitwiseAND(F.bitwise_not(F.col(other)[i]))) for i in range(MARK_WORDS)), F.lit(0))
+        enough &= (F.col("shingles") - lacking("marks", "its_marks") >= needed) & (F.col("n") - lacking("its_marks", "marks") >= needed)
     return (members.join(ahead, "sketch").where((F.col("root") != F.col("its_root")) & enough)
             .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct())
 
@@ -318,7 +342,7 @@ def merged_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def linked_roots(signed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The class (key, root) of every text that is linked to one with a smaller key, from rows of key, shingles and sketches."""
+    """The class (key, root) of every text that is linked to one with a smaller key, from rows of key, shingles, sketches and marks."""
     members, n = bucket_members(signed), LEADERS
     leaders = stored(leaders_of(members, n), "leaders")
     done = stored(pairs_with(leaders, members), "pairs")
@@ -326,7 +350,7 @@ def linked_roots(signed: DataFrame, docs: DataFrame) -> DataFrame:
     roots = connected_components(aligned(done, texts))
     members = stored(unsettled(members.where(F.col("size") > n + 1), leaders, roots), "unsettled")  # in smaller buckets all pairs are done
     if not members.isEmpty():
-        members = stored(with_common(members, texts), "unsettled")
+        members = stored(with_common(members, texts).join(signed.select("key", "marks"), "key"), "unsettled")
     while not members.isEmpty():
         n *= GROWTH
         leaders = stored(leaders_of(members, n), "leaders")
@@ -348,12 +372,12 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     0.8 of them.  A null text counts as empty; texts without words are linked
     if they are equal.  Rows with a null id have a class like any others.
     """
-    rows = stored(add_columns(docs.select("doc_id", "text", row_key().alias("key")), "digest binary, shingles int, sketches array<long>", _signatures, drop=("text",)), "signatures")
+    rows = stored(add_columns(docs.select("doc_id", "text", row_key().alias("key")), "digest binary, shingles int, sketches array<long>, marks array<long>", _signatures, drop=("text",)), "signatures")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
-    texts = stored(rows.groupBy("digest").agg(first.alias("first"), F.any_value("shingles").alias("shingles"), F.any_value("sketches").alias("sketches"))
-                   .select("digest", "first", F.col("first.key").alias("key"), "shingles", "sketches"), "texts")
+    texts = stored(rows.groupBy("digest").agg(first.alias("first"), F.any_value("shingles").alias("shingles"), F.any_value("sketches").alias("sketches"), F.any_value("marks").alias("marks"))
+                   .select("digest", "first", F.col("first.key").alias("key"), "shingles", "sketches", "marks"), "texts")
     roots = linked_roots(texts, docs)
-    texts = texts.drop("shingles", "sketches").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    texts = texts.drop("shingles", "sketches", "marks").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     classes = texts.groupBy("root").agg(F.min("first").alias("of"))
     named = texts.join(classes, "root").select("digest", F.col("of.doc_id").alias("class_id"), F.col("of.key").alias("class_key"))
     return rows.select("doc_id", "key", "digest").join(named, "digest").drop("digest")

@@ -99,6 +99,16 @@ def test_alignment_keeps_the_order_of_the_text():
     assert near_duplicates.aligned_similarity(a, np.roll(a, 50)) == 0
 
 
+def test_marks_never_hide_common_shingles():
+    rng = np.random.default_rng(12)
+    for n in (5, 300, 5000):
+        one = rng.integers(0, 2 ** 63, n).astype(np.uint64)
+        other = np.concatenate([one[rng.random(n) < 0.7], rng.integers(0, 2 ** 63, n // 4).astype(np.uint64)])
+        bits = [np.unpackbits(near_duplicates.marks(x).view(np.uint8)).astype(bool) for x in (one, other)]
+        bound = min(len(one) - (bits[0] & ~bits[1]).sum(), len(other) - (bits[1] & ~bits[0]).sum())
+        assert len(np.intersect1d(one, other)) <= bound
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "x" * 1200
     pages = spark.createDataFrame([(1, "http://a", page), (2, None, page), (3, "http://c\r\n", page), (4, "u", "short"), (5, "u", "short"), (6, "u", None),

@@ -243,7 +243,7 @@ def unsettled(members: DataFrame, leaders: DataFrame, roots: DataFrame) -> DataF
     """Members that haven't led their bucket, of buckets where these are of several classes."""
     rest = members.join(leaders.select("sketch", "key"), ["sketch", "key"], "left_anti").drop("root")
     rest = rest.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    return of_several_classes(rest)
+    return of_several_classes(stored(rest, "rest"))  # which goes through them twice
 
 
 def with_common(members: DataFrame, texts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 FAMILIES = [
     ("afl", "academic", "academic free licen[cs]e", "1.1 1.2 2.0 2.1 3.0"),
     ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e", "1.0 3.0"),
-    ("apache", "apache", "apache(?: software)?(?: licen[cs]e)?", "1.0 1.1 2.0"),
+    ("apache", "apache", r"apache(?: software)?(?: licen[cs]e|(?=,? (?:version |ver\.? |v\.? ?)?\d))", "1.0 1.1 2.0"),
     ("apsl", "apple", "apple public source licen[cs]e", "1.0 1.1 1.2 2.0"),
     ("artistic", "artistic", "artistic licen[cs]e", "1.0 2.0"),
     ("beerware", "beer", "beer-?ware(?: licen[cs]e)?", ""),
@@ -65,16 +65,25 @@ FAMILIES = [
     ("zlib", "zlib", "zlib(?:/libpng)? licen[cs]e", ""),
     ("zpl", "zope", "zope public licen[cs]e", "1.1 2.0 2.1"),
 ]
+#: First words of licences that often stand without their name: label, keyword, and words between which any marks may stand.
+TEXTS = [
+    ("bsd", "redistribution", "redistribution and use in source and binary forms"),
+    ("isc", "permission", "permission to use copy modify and(?:[\\W_]+or)? distribute this software for any purpose"),
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
+]
 #: Ways of stating a licence, the surest first: text before the name, and how sure the rule is.
 TAG, GRANT, NAME = (
     (r"spdx-licen[cs]e-identifier:\s*", 1.0),
     (r"(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?", 0.9),
     ("", 0.6),
 )
+#: Tags of later versions of the list say whether later versions of the licence apply too.
+TAG_ENDS = r"(?:-only|-or-later|\+)?(?![\w-])"
 #: Every match of a tag holds this.
 TAG_KEYWORD = "spdx-licen"
 #: A text without any of these has no licence statement.
-GATE = r"(?i)licen[cs]e|rights[\W_]+reserved|public[\W_]+domain|cc[\W_]+by|creative\s+commons|cc0|bsd|[23]-clause|apache|wtfpl|cecill|beer-?ware"
+GATE = r"(?i)licen[cs]e|rights[\W_]+reserved|public[\W_]+domain|cc[\W_]+by|creative\s+commons|cc0|bsd|[23]-clause|apache|wtfpl|cecill|beer-?ware|hereby\s+granted|permission\s+to\s+use|redistribution\s+and\s+use|unencumbered"
 
 #: Phrases that are searched word by word: label and words.
 PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
@@ -92,8 +101,10 @@ def signature_rules() -> list[tuple[str, str, int, float, str]]:
             suffix = rf"(?:,? (?:version|ver\.?|v\.?))?[ -]?{number}(?![.]?\d)" if version else r"\b"
             full = f"{label}-{version}" if version else label
             for priority, (lead, confidence) in enumerate((TAG, GRANT, NAME)):
-                body = full.replace(".", r"\.") + r"(?![\w-])" if lead == TAG[0] else name + suffix
+                body = full.replace(".", r"\.") + TAG_ENDS if lead == TAG[0] else name + suffix
                 rules.append((TAG_KEYWORD if lead == TAG[0] else keywords, full, 2 * priority + (not version), confidence, r"(?i)\b" + (lead + body).replace(" ", r"\s+")))
+    for label, keyword, text in TEXTS:
+        rules.append((keyword, label, 1, 0.9, r"(?i)\b" + text.replace(" ", r"[\W_]+") + r"\b"))
     return rules
 
 

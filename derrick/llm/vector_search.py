@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from derrick.llm.common import stored
+from derrick.llm.common import stored, usable_vectors
 
 #: Vectors that the centroids are fitted on at most.
 SAMPLE_ROWS = 20_000
@@ -26,15 +26,14 @@ BLOCK_ROWS = 5_000
 QUERY_ROWS = 1_000
 #: Centroids of each half.
 CENTROIDS = 64
-#: A query visits cells until they hold this share of the distinct vectors, and so many at least.  Of tens of
-#: thousands of vectors without any structure, this share holds about 19 in 20 neighbours; grouped ones need far less.
-VISITED_SHARE, VISITED_LEAST = 0.5, 4_000
+#: A query visits cells until they hold this share of the distinct vectors.  Of vectors without any structure, this
+#: share holds about 19 in 20 neighbours; grouped ones need far less.
+VISITED_SHARE = 0.5
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows whose embedding is not null or zero and has finite components only."""
-    return vectors.where("vec_id is not null and exists(embedding, x -> x <> 0)").where(
-        "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    """Rows with an id and a vector that isn't zero (see :func:`derrick.llm.common.usable_vectors`)."""
+    return usable_vectors(vectors.where("vec_id is not null and exists(embedding, x -> x <> 0)"))
 
 
 def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -70,10 +69,10 @@ def cells_to_visit(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wan
     return out
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int = 10, share: float = VISITED_SHARE, least: int = VISITED_LEAST) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: str, k: int = 10, share: float = VISITED_SHARE) -> DataFrame:
     """The ``k`` nearest other rows found for each row that the condition ``is_query`` picks.
 
-    A query visits ``share`` of the distinct vectors, but not fewer than ``least``: of a table of up to that size, all.
+    A query visits ``share`` of the distinct vectors; with a share of 1 the search is exact.
     Returns query_id, rank (from 1), vec_id and score (Euclidean distance); ties go to the
     smaller vec_id.  Rows without a usable vector take no part.  Of equal vectors
     only the k + 1 rows with the smallest ids can be among the nearest, so the
@@ -102,7 +101,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, share: float = VISIT
     sizes = np.zeros(len(centres[0]) * len(centres[1]), np.int64)
     for cell, n in index.where("_copy = 1").groupBy("cell").count().collect():  # a row for each cell
         sizes[cell] = n
-    wanted, parts = max(least, int(share * sizes.sum())), 1 + index.count() // BLOCK_ROWS
+    wanted, parts = int(np.ceil(share * sizes.sum())), 1 + index.count() // BLOCK_ROWS
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

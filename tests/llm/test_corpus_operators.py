@@ -173,8 +173,8 @@ def test_nearest_vectors_against_brute_force(spark, monkeypatch, query_rows):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
     vectors[100:200] = vectors[0]  # a common vector
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(3000, None), (3100, [0.0] * 16), (3200, [float("nan")] * 16)]
-    found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id % 100 = 0").collect()
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(3000, None), (3100, [0.0] * 16), (3200, [float("nan")] * 16), (3300, [1.0] * 3)]
+    found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id % 100 = 0", share=1.0).collect()
     by_query = {q: [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in range(0, 3000, 100)}
     assert {r.query_id for r in found} == set(by_query)
     for query, near in by_query.items():
@@ -193,7 +193,7 @@ def test_recall_of_a_partial_search(spark):
 def test_recall_where_only_a_share_is_visited(spark):
     vectors = np.random.default_rng(4).normal(size=(20_000, 32)).astype(np.float32)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
-    found = {(r.query_id, r.vec_id) for r in vector_search.nearest(table, "vec_id % 200 = 0", least=0).collect()}
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest(table, "vec_id % 200 = 0").collect()}
     exact = {(q, int(i)) for q in range(0, 20_000, 200) for i in ((vectors - vectors[q]) ** 2).sum(1).argsort()[1:11]}
     assert 0.9 * len(exact) <= len(found & exact) < len(exact)  # some are missed, so the search was partial
 
@@ -224,7 +224,8 @@ def test_license_phrases_and_rules(odd, none):
 @pytest.mark.parametrize("text, labels", [
     ("Licensed under CC BY-NC 4.0.", "cc-by,cc-by-nc-4.0"), ("Licensed under the Apache License, Version 2.0.", "apache-2.0"),
     ("the GNU General Public License, version 3.", "gpl,gpl-3.0"), ("GNU Lesser General Public License", "gpl,lgpl"),
-    ("SPDX-License-Identifier: MIT", "mit"), ("Released under the MIT License. See the BSD licence", "bsd,mit"), ("an apache helicopter without a licence", "apache")])
+    ("SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: GPL-2.0-only", "gpl-2.0"), ("SPDX-License-Identifier: LGPL-2.1-or-later", "lgpl-2.1"),
+    ("Permission is hereby granted, free of charge, to any\nperson obtaining a copy", "mit"), ("Redistribution and use in source and binary forms", "bsd"), ("Released under the MIT License. See the BSD licence", "bsd,mit"), ("an apache helicopter without a licence", "")])
 def test_contained_detections_give_way(spark, text, labels):
     assert licenses.scan_licenses(spark.createDataFrame([(text,)], "text string")).first().labels == labels
 

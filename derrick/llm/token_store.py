@@ -30,8 +30,8 @@ _FINAL_STOP = re.compile(rb"(?<=[A-Za-z0-9])([.,]) ")
 _OTHER_SCRIPTS = bytes(b for b in range(0xC0, 0x100) if not 0xC3 <= b < 0xCB)
 #: These signs, and a letter that has a mark of its own in lower case.
 _NO_LETTERS = tuple(c.encode() for c in "×÷İ")
-#: Marks of ASCII as "!", all other bytes but the space as "a".
-_SHAPE = bytes(32 if b == 32 else 33 if b < 128 and not chr(b).isalnum() else 97 for b in range(256))
+#: Full stops and commas as ".", other marks of ASCII as "!", all other bytes but the space as "a".
+_SHAPE = bytes(32 if b == 32 else 46 if b in b".," else 33 if b < 128 and not chr(b).isalnum() else 97 for b in range(256))
 
 
 class WordEncoder:
@@ -85,7 +85,8 @@ class WordEncoder:
             data = data.lower()
         data = data.replace(b"\n", b" ") + b" "
         latin = len(data.translate(None, _OTHER_SCRIPTS)) == len(data) and not any(c in data for c in _NO_LETTERS)
-        if latin and b"!! " not in data.translate(_SHAPE):  # then letters or digits stand before all final marks
+        shape = data.translate(_SHAPE) if latin else b"!. "
+        if b"!. " not in shape and b".. " not in shape:  # then letters or digits stand before all final stops and commas
             data = data.replace(b". ", b" . ").replace(b", ", b" , ")
         else:
             data = _FINAL_STOP.sub(rb" \1 ", data)

@@ -47,6 +47,32 @@ def linear_decline(base_prod: Column, daily_decline: Column, day_index: Column)
     return production_cents(base_prod, daily_decline, day_index) / F.lit(100.0)
 
 
+def days_until_dry(base_prod: Column, daily_decline: Column) -> Column:
+    """Index of the first day that rounds to no production; NULL for a well that never gets there."""
+    left = _fixed(base_prod) - F.lit(CENT // 2)
+    return F.when(left < 0, F.lit(0).cast("long")).when(
+        _fixed(daily_decline) > 0, F.call_function("div", left, _fixed(daily_decline)) + 1)
+
+
+def cents_of_first_days(base_prod: Column, daily_decline: Column, n_days: Column) -> Column:
+    """Sum of the production of ``n_days`` days, each rounded, none after the well is dry; makes no day rows.
+
+    After a period of days the decline is a whole number of hundredths, and every day of the
+    next period rounds as the one before did.  For declines of two decimals it is one day, at most CENT.
+    """
+    divisors = F.array(*[F.lit(d).cast("long") for d in range(1, CENT + 1) if CENT % d == 0])
+    period = F.filter(divisors, lambda d: d * _fixed(daily_decline) % CENT == 0)[0]
+    drop = F.call_function("div", _fixed(daily_decline) * period, F.lit(CENT).cast("long"))
+
+    def with_day(total: Column, day: Column) -> Column:
+        times = F.call_function("div", n_days - day - 1, period) + 1
+        lost = drop * F.call_function("div", times * (times - 1), F.lit(2).cast("long"))
+        return total + times * production_cents(base_prod, daily_decline, day) - lost
+
+    zero = F.lit(0).cast("long")
+    return F.when(n_days > 0, F.aggregate(F.sequence(zero, F.least(n_days, period) - 1), zero, with_day)).when(n_days <= 0, zero)
+
+
 def _spread(df: DataFrame) -> DataFrame:
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     # An explicit partition count keeps adaptive execution from merging the

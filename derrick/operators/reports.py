@@ -128,3 +128,57 @@ def with_increase(hours: DataFrame, series: Sequence[str]) -> DataFrame:
     return hours.select("hour_start", *series, F.col("value.n").alias("samples"), F.col("value.min").alias("min_value"),
                         F.col("value.max").alias("max_value"), F.col("value.last").alias("last_value"),
                         F.when(counter, grown).alias("increase"))
+
+
+def _grown(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Increase and resets of counters over their ``pieces``: stretches with from_ts, first, last, gain and resets."""
+    before = F.lag("last").over(Window.partitionBy(*keys).orderBy("from_ts"))
+    return (pieces.select(*keys, (F.col("gain") + _gain(F.col("first"), before)).alias("gain"),
+                          (F.col("resets") + F.coalesce(F.col("first") < before, F.lit(False)).cast("long")).alias("resets"))
+            .groupBy(*keys).agg(F.sum("gain").alias("increase"), F.sum("resets").alias("resets")))
+
+
+def container_usage(samples: DataFrame, is_container: Column, cpu: str, memory: str, host_id: str = "/") -> DataFrame:
+    """What each container used from its first to its last sample, next to what its host used in that time.
+
+    ``samples`` has no end markers.  Counters are summed up by hour, so no window holds more
+    than an hour of samples.  A container meets the hours of its host that it lived through as one row
+    each, and single samples of the host only in its first and last hour.
+    """
+    hour = F.floor(F.unix_micros("ts") / F.lit(HOUR_US))
+    of_cpu = F.col("metric") == cpu
+    known = samples.filter(is_container | (F.col("id") == host_id)).withColumn("hour", hour)
+    w = Window.partitionBy("instance", "id", "hour").orderBy("metric", "ts")
+    known = known.withColumn("_before", F.when(of_cpu & (F.lag("metric").over(w) == cpu), F.lag("value").over(w)))
+    cpu_only = lambda c: F.when(of_cpu, F.col(c))
+    hours = known.groupBy("instance", "id", "hour").agg(
+        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+        F.max(F.when(F.col("metric") == memory, F.struct("value", (-F.unix_micros("ts")).alias("minus_us")))).alias("peak"),
+        F.min(cpu_only("ts")).alias("from_ts"), F.min_by(cpu_only("value"), cpu_only("ts")).alias("first"),
+        F.max_by(cpu_only("value"), cpu_only("ts")).alias("last"),
+        F.sum(F.when(of_cpu, _gain(F.col("value"), F.col("_before")))).alias("gain"),
+        F.count_if(of_cpu & (F.col("value") < F.col("_before"))).alias("resets"))
+    piece = ["from_ts", "first", "last", "gain", "resets"]
+    keys = ["instance", "id"]
+
+    own = hours.filter(is_container)
+    lives = own.groupBy(*keys).agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.max("peak").alias("peak"))
+    used = _grown(own.filter("from_ts is not null"), keys)
+
+    start, end = F.unix_micros("first_seen"), F.unix_micros("last_seen")
+    lived = lives.select(*keys, "first_seen", "last_seen", F.explode(F.sequence(F.floor(start / HOUR_US), F.floor(end / HOUR_US))).alias("hour"))
+    lived = lived.withColumn("whole", (start <= F.col("hour") * HOUR_US) & (end >= (F.col("hour") + 1) * HOUR_US - 1))
+    whole = hours.filter((F.col("id") == host_id) & F.col("from_ts").isNotNull()).select("instance", "hour", F.lit(True).alias("whole"), *piece)
+    single = samples.filter((F.col("id") == host_id) & of_cpu).select(
+        "instance", hour.alias("hour"), F.lit(False).alias("whole"), F.col("ts").alias("from_ts"), F.col("value").alias("first"),
+        F.col("value").alias("last"), F.lit(0.0).alias("gain"), F.lit(0).cast("long").alias("resets"))
+    beside = (lived.join(whole.unionByName(single), ["instance", "hour", "whole"])
+              .filter(F.col("whole") | F.col("from_ts").between(F.col("first_seen"), F.col("last_seen"))))
+    host = _grown(beside, keys).select(*keys, F.col("increase").alias("host_cpu_s"))
+
+    none = F.lit(0.0)
+    report = lives.join(used, keys, "left").join(host, keys, "left").withColumns({
+        "cpu_s": F.coalesce("increase", none), "resets": F.coalesce("resets", F.lit(0).cast("long")), "host_cpu_s": F.coalesce("host_cpu_s", none)})
+    return report.select(*keys, "first_seen", "last_seen", "cpu_s", "resets", "host_cpu_s",
+                         F.when(F.col("host_cpu_s") != 0, F.col("cpu_s") / F.col("host_cpu_s")).alias("cpu_share"),
+                         F.col("peak.value").alias("memory_peak"), F.timestamp_micros(-F.col("peak.minus_us")).alias("peak_at"))

@@ -72,6 +72,8 @@ FROM_RESULTS = {
     "archive_metric_history": ("hourly_metric_archive.sql", ("scrape_request_counters", "target_up", "load_container_samples")),
     "backtest_alert_rules": ("alert_rule_backtest.sql", ("error_ratio", "latency_p95")),
     "field_production_outlook": ("field_production.sql", ("load_well_catalog",)),
+    "remaining_production": ("production_left.sql", ("load_well_catalog",)),
+    "container_usage_report": ("container_usage.sql", ("load_container_samples",)),
     "forecasts_outside_activity": ("forecast_days_outside_activity.sql", ("daily_forecast", "load_well_catalog")),
 }
 

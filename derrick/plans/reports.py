@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from derrick.functions.labels import CONTAINER_ID_PATTERN, full_match
 from derrick.operators import alerts, notify, reports, scrape, series
 from derrick.operators.series import Grid
 from derrick.plans import alerting, jobs, service
@@ -154,3 +155,10 @@ def alert_history_continuation(spark: SparkSession, data_dir: str, ends: Sequenc
         jobs.extend_alert_history(spark, data_dir, path, Grid(start, end, service.SPAN.step_s))
         start = end + step
     return spark.read.parquet(path).select(*alerts.HISTORY_COLUMNS, "window_end", (F.unix_micros("active_at") < F.col("window_start")).alias("continued"))
+
+
+def container_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per application container: its life, CPU seconds, resets, share of the host's CPU seconds, and peak memory."""
+    samples = service.load_container_samples(spark, data_dir).filter(~F.col("is_end"))
+    return reports.container_usage(samples, full_match("id", CONTAINER_ID_PATTERN),
+                                   "container_cpu_usage_seconds_total", "container_memory_usage_bytes")

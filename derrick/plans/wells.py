@@ -190,6 +190,22 @@ def field_production_outlook(spark: SparkSession, data_dir: str, first: dt.date
                                                   (F.sum("cents") / 100).alias("prod"))
 
 
+def remaining_production(spark: SparkSession, data_dir: str, first: dt.date = DEFAULT_ACTIVE_ON) -> DataFrame:
+    """When each well active on ``first`` runs dry, what it produces until it closes, and what closing leaves behind."""
+    wells = well_catalog(spark, data_dir).filter(activity.is_active_on(first))
+    base, decline, start = F.col("base_prod"), F.col("daily_decline"), F.lit(first)
+    dry, still_open = forecast.days_until_dry(base, decline), F.col("active_to").isNull()
+    wells = wells.withColumn("_dry", F.when(dry <= F.datediff(F.lit(dt.date.max), start), dry))
+    open_days = F.datediff("active_to", start).cast("long") + 1
+    wells = wells.withColumns({  # least passes over NULL: a well closes, runs dry, or does neither
+        "_until_closed": forecast.cents_of_first_days(base, decline, F.least(open_days, dry)),
+        "_until_dry": forecast.cents_of_first_days(base, decline, F.col("_dry"))})
+    return wells.select(
+        "id_well", "field", "active_to", F.date_add(start, F.col("_dry").cast("int")).alias("dry_on"),
+        F.when(~(still_open & F.col("_dry").isNull()), F.col("_until_closed") / 100).alias("remaining"),
+        ((F.col("_until_dry") - F.col("_until_closed")) / 100).alias("left_behind"))
+
+
 def forecasts_outside_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted forecasts with days on which their well isn't active: how many, and the production promised for them."""
     dates = well_catalog(spark, data_dir).select("id_well", "active_from", "active_to")

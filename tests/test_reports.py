@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from derrick.functions.dates import parse_ymd
-from derrick.operators import catalog, reports
+from derrick.operators import catalog, forecast, reports
 from derrick.operators.series import Grid
 from derrick.plans import alerting, reference_sql, service, wells
 from derrick.plans import reports as R
@@ -19,6 +19,7 @@ from tests.oracle import assert_same
 QUERIES = {
     "service_level_report": R.service_level_report, "incident_report": R.incident_report, "compare_service_runs": R.compare_service_runs,
     "archive_metric_history": R.archive_metric_history, "backtest_alert_rules": R.backtest_alert_rules,
+    "container_usage_report": R.container_usage_report, "remaining_production": wells.remaining_production,
     "field_production_outlook": wells.field_production_outlook, "forecasts_outside_activity": wells.forecasts_outside_activity,
 }
 INPUTS = {
@@ -115,3 +116,36 @@ def test_increases_add_up_over_hours(spark):
     hours = reports.hourly_samples(spark.createDataFrame(rows, "metric string, ts timestamp, value double"), ["metric"], ["value"])
     got = [(r.hour_start.hour, r.samples, r.last_value, r.increase) for r in reports.with_increase(hours, ["metric"]).orderBy("hour_start").collect()]
     assert got == [(0, 2, 8.0, 3.0), (1, 1, 2.0, 2.0), (2, 2, 9.0, 7.0), (3, 1, 1.0, 1.0)]
+
+
+def test_production_left_of_slow_and_uneven_wells(spark):
+    """Sums without day rows against sums over days, for declines that do and don't fall on whole hundredths."""
+    cases = [(180.0, 0.15), (10.0, 0.0), (0.004, 0.0), (-3.0, 0.1), (7.123456, 0.0037), (0.9, 0.000125), (5.005, 1.0), (3.0, 0.333333)]
+    rows = [(b, d, n) for b, d in cases for n in (0, 1, 2, 19, 1000)]
+    table = spark.createDataFrame(rows, "base double, decline double, n long")
+    base, decline = F.col("base"), F.col("decline")
+    dry = forecast.days_until_dry(base, decline)
+    got = table.select("*", dry.alias("dry"), forecast.cents_of_first_days(base, decline, F.least("n", dry)).alias("cents")).collect()
+    for r in got:
+        b, d = round(r.base * 1e6), round(r.decline * 1e6)
+        cents = lambda k: (max(b - k * d, 0) + 5000) // 10000
+        assert r.cents == sum(map(cents, range(r.n))), r
+        if r.dry is None:
+            assert d == 0 and cents(0) > 0
+        else:
+            assert cents(r.dry) == 0 and (r.dry == 0 or cents(r.dry - 1) > 0)
+
+
+def test_usage_of_containers_over_hours(spark):
+    """Made-up counters over three hours, with a restart; the host counts only while the container lives."""
+    base, c = dt.datetime(2026, 3, 15), "/docker/" + "a" * 12
+    cpu, memory = "container_cpu_usage_seconds_total", "container_memory_usage_bytes"
+    rows = [(cpu, c, m, v) for m, v in ((50, 10.0), (70, 15.0), (130, 4.0), (140, 5.0))]
+    rows += [(cpu, "/", m, v) for m, v in ((40, 0.0), (50, 100.0), (61, 110.0), (119, 130.0), (125, 2.0), (150, 90.0))]
+    rows += [(memory, c, m, v) for m, v in ((55, 7.0), (65, 9.0), (75, 9.0))] + [(memory, "/docker/" + "b" * 12, 5, 1.0)]
+    table = spark.createDataFrame([(m, "node", "agent:1", i, None, base + dt.timedelta(minutes=t), v) for m, i, t, v in rows],
+                                  read_table(spark, data_dir("odd"), "container_samples").select("metric", "job", "instance", "id", "interface", "ts", "value").schema)
+    got = {r.id[8]: r for r in R.container_usage_report(spark, {"container_samples": table}).collect()}
+    at = lambda minutes: base + dt.timedelta(minutes=minutes)
+    assert tuple(got["a"])[2:] == (at(50), at(140), 10.0, 1, 32.0, 10 / 32, 9.0, at(65))
+    assert tuple(got["b"])[2:] == (at(5), at(5), 0.0, 0, 0.0, None, 1.0, at(5))

@@ -2,87 +2,84 @@
 
 Iterative proportional fitting (raking) finds a weight for each combination of
 the three such that the weighted tokens meet all three sets of shares at once.
-Documents are then kept with probabilities in proportion to the weights.
+Documents are then kept with probabilities in proportion to the weights.  Texts are
+read once to count the tokens of each combination; the rounds work on these counts as
+a Spark table, so a dimension may have any number of values.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Mapping
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Name of all values of a dimension that the targets don't name, nulls included.
-OTHER = "(other)"
-ROUNDS, TOLERANCE = 200, 1e-9
+from derrick.llm.common import stored
 
-Targets = Mapping[str, Mapping[str, float]]
+#: Rounds end when no share is off by more than this part of itself, or when the shares contradict each other: a round
+#: that leaves more than STUCK of what the one before was off by gains nothing worth its time.
+ROUNDS, TOLERANCE, STUCK = 30, 1e-6, 0.9
 
+#: For each dimension, the relative target of a value, in terms of ``value`` and ``n``, the tokens it has now.
+Targets = Mapping[str, Column]
 
-def tempered_targets(docs: DataFrame, dimensions: list[str], tokens: Column, power: float, most: int = 500) -> dict[str, dict[str, float]]:
-    """Target shares in proportion to the present token counts raised to ``power``.
 
-    A power below 1 lifts small values at the cost of large ones.  The ``most`` values with
-    most tokens of each dimension are named; the others share one target.
+def tempered(power: float) -> Column:
+    """Targets in proportion to the present tokens raised to ``power``: below 1, it lifts small values at the cost of large ones."""
+    return F.pow("n", F.lit(power))
+
+
+def with_wanted(cells: DataFrame, dimension: str, target: Column) -> DataFrame:
+    """Adds the tokens that each value of a dimension should have, as wanted_<dimension>.
+
+    Values whose target is null keep what they have, and the others divide the rest.
     """
-    targets = {}
-    for dimension in dimensions:
-        sizes = docs.groupBy(F.col(dimension).cast("string").alias("value")).agg(F.sum(tokens).alias("n")).where("value is not null and n > 0")
-        rows = sizes.orderBy(F.desc("n"), "value").limit(most).collect()
-        targets[dimension] = {r.value: r.n ** power for r in rows}
-    return targets
+    values = cells.groupBy(dimension).agg(F.sum("n").alias("n")).where("n > 0").withColumn("value", F.col(f"{dimension}.value"))
+    values = values.withColumn("target", target.cast("double"))
+    sums = values.agg(F.sum(F.when(F.col("target").isNotNull(), F.col("n"))).alias("n"), F.sum("target").alias("target")).first()
+    scale = F.lit((sums["n"] or 0) / (sums["target"] or 1))
+    return cells.join(values.select(dimension, F.coalesce(F.col("target") * scale, "n").alias(f"wanted_{dimension}")), dimension, "left")
 
 
-def rake(tokens: np.ndarray, shares: list[np.ndarray]) -> np.ndarray:
-    """Weights for the cells of ``tokens`` such that each axis gets its shares of the weighted total.
+def rake(cells: DataFrame, targets: Targets) -> DataFrame:
+    """Adds ``weight`` to ``cells``, which has a row of tokens ``n`` for each combination of values.
 
-    Values without tokens can't get any; the others divide their share.
+    Each dimension is a struct that holds its value, so that null is a value like others.  With the
+    weights, every value has its target share of the tokens, or comes near it where no weights meet all
+    targets at once.  Combinations without tokens can't get any.
     """
-    weights = np.ones(tokens.shape)
+    for dimension, target in targets.items():
+        cells = with_wanted(cells, dimension, target)
+    cells = stored(cells.withColumns({"weight": F.lit(1.0), "off": F.lit(0.0)}), "mixture")
+    before = float("inf")
     for _ in range(ROUNDS):
-        worst = 0.0
-        for axis, share in enumerate(shares):
-            now = (tokens * weights).sum(tuple(a for a in range(tokens.ndim) if a != axis))
-            wanted = np.where(now > 0, share, 0)
-            factor = np.divide(wanted / max(wanted.sum(), 1e-300) * now.sum(), now, out=np.zeros_like(now), where=now > 0)
-            worst = max(worst, float(np.abs(factor[now > 0] - 1).max(initial=0)))
-            weights *= factor.reshape([-1 if a == axis else 1 for a in range(tokens.ndim)])
-        if worst < TOLERANCE:
+        cells = cells.withColumn("off", F.lit(0.0))
+        for dimension in targets:
+            now = cells.groupBy(dimension).agg(F.sum(F.col("n") * F.col("weight")).alias("now"))
+            factor = F.when(F.col("now") > 0, F.col(f"wanted_{dimension}") / F.col("now")).otherwise(1.0)
+            cells = cells.join(now, dimension).withColumns({
+                "weight": F.col("weight") * factor, "off": F.greatest("off", F.abs(factor - 1))}).drop("now")
+        cells = stored(cells, "mixture")
+        off = cells.agg(F.max("off")).first()[0] or 0
+        if off <= TOLERANCE or off > STUCK * before:
             break
-    return weights
+        before = off
+    return cells
 
 
 def with_probabilities(docs: DataFrame, targets: Targets, tokens: Column) -> DataFrame:
     """Adds ``probability`` to every row: 1 for the combination that is furthest below its target.
 
-    ``targets`` gives shares by value for each dimension, a column of ``docs``.
-    Values it doesn't name, nulls too, form one group, whose target is the share
-    named OTHER, or else the share it has already.  Rows without tokens count
-    for nothing and have the probability of their group, or 1.
+    ``targets`` names the dimensions, columns of ``docs``.  Null is a value of its own.  Rows of a
+    combination without any tokens have probability 1.  A given column ``probability`` is replaced.
     """
-    names = list(targets)
-    group = {d: F.when(F.col(d).cast("string").isin(list(targets[d])), F.col(d).cast("string")).otherwise(OTHER) for d in names}
-    docs = docs.withColumns({f"_{d}": g for d, g in group.items()})
-    keys = [f"_{d}" for d in names]
-    rows = docs.groupBy(*keys).agg(F.sum(tokens).alias("n")).collect()  # at most a row for each combination of named values
-    values = [sorted({r[k] for r in rows}) for k in keys]
-    cells = np.zeros([len(v) for v in values])
-    for r in rows:
-        cells[tuple(v.index(r[k]) for v, k in zip(values, keys))] = r["n"] or 0
-    shares = []
-    for axis, (d, vs) in enumerate(zip(names, values)):
-        now = cells.sum(tuple(a for a in range(cells.ndim) if a != axis)) / max(cells.sum(), 1)
-        total = sum(share for v, share in targets[d].items() if v in vs and v != OTHER) or 1
-        rest = targets[d].get(OTHER, now[vs.index(OTHER)] if OTHER in vs else 0)
-        shares.append(np.array([rest if v == OTHER else targets[d][v] / total * (1 - rest) for v in vs]))
-    weights = rake(cells, shares)
-    chance = np.where(cells > 0, weights / max(weights[cells > 0].max(initial=0), 1e-300), 1.0)
-    table = [(*combination, float(p)) for combination, p in zip(itertools.product(*values), chance.ravel())]
-    schema = ", ".join(f"{k} string" for k in keys) + ", probability double"
-    known = docs.sparkSession.createDataFrame(table, schema)
-    return docs.drop("probability").join(F.broadcast(known), keys, "left").drop(*keys)
+    keys = {f"_{d}": F.struct(F.col(d).cast("string").alias("value")) for d in targets}
+    docs = docs.drop("probability").withColumns(keys)
+    cells = stored(docs.groupBy(*keys).agg(F.coalesce(F.sum(tokens), F.lit(0)).cast("double").alias("n")), "mixture")
+    raked = rake(cells, {f"_{d}": target for d, target in targets.items()}).where("n > 0")
+    most = raked.agg(F.max("weight")).first()[0] or 1.0
+    known = raked.select(*keys, (F.col("weight") / F.lit(most)).alias("probability"))
+    return docs.join(known, list(keys), "left").drop(*keys).withColumn("probability", F.coalesce("probability", F.lit(1.0)))
 
 
 def is_drawn(seed: int, *identity: str) -> Column:
@@ -100,7 +97,6 @@ def topic(text: Column) -> Column:
             .when(F.length(text) >= 5000, "long prose").otherwise("short prose"))
 
 
-def word_tokens(text: Column) -> Column:
-    """A measure of a text's tokens that needs no tokenizer: its words, parted by spaces."""
-    text = F.coalesce(text, F.lit(""))
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + (F.length(text) > 0).cast("int")
+def estimated_tokens(text: Column) -> Column:
+    """A text's tokens without a tokenizer: one for every four bytes of UTF-8, which also holds where no spaces part words."""
+    return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4).cast("long")

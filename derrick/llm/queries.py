@@ -39,14 +39,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """Draws documents so that large sources, languages and topics give way a little to small ones; adds what decided it."""
-    docs = docs.withColumns({"topic": mixing.topic(F.col("text")), "n_words": mixing.word_tokens(F.col("text"))})
-    targets = mixing.tempered_targets(docs, ["source", "lang", "topic"], F.col("n_words"), TEMPER)
-    known = mixing.with_probabilities(docs, targets, F.col("n_words"))
+    docs = docs.withColumns({"topic": mixing.topic(F.col("text")), "n_tokens": mixing.estimated_tokens(F.col("text"))})
+    known = mixing.with_probabilities(docs, dict.fromkeys(("source", "lang", "topic"), mixing.tempered(TEMPER)), F.col("n_tokens"))
     return known.withColumn("drawn", mixing.is_drawn(0, "doc_id", "text"))
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document: its source, language, topic and words, the probability that reaches the targets, and whether it is drawn."""
+    """For every document: its source, language, topic and tokens, the probability that reaches the targets, and whether it is drawn."""
     return mixed(load(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")).drop("text")
 
 

@@ -140,12 +140,32 @@ def test_damaged_archives_are_reported():
     assert [p is None for _, p in warc.split_frames(frame + frame[:-3])] == [True, False]
 
 
-def test_raking_meets_all_targets():
-    tokens = np.random.default_rng(0).integers(1, 100, (4, 3, 2)).astype(float)
-    shares = [np.array([.1, .2, .3, .4]), np.array([.5, .3, .2]), np.array([.6, .4])]
-    weighted = tokens * mixing.rake(tokens, shares)
+def test_raking_meets_all_targets(spark):
+    tokens, names = np.random.default_rng(0).integers(50, 100, (4, 3, 2)), ("a", "b", "c")
+    shares = [[.1, .2, .3, .4], [.5, .3, .2], [.6, .4]]
+    rows = [(*((str(i),) for i in cell), float(n)) for cell, n in np.ndenumerate(tokens)]
+    cells = spark.createDataFrame(rows, ", ".join(f"{n} struct<value: string>" for n in names) + ", n double")
+    targets = {n: F.element_at(F.array(*map(F.lit, s)), F.col("value").cast("int") + 1) for n, s in zip(names, shares)}
+    raked = mixing.rake(cells, targets).toPandas()
+    weighted = np.zeros(tokens.shape)
+    for r in raked.itertuples():
+        weighted[int(r.a["value"]), int(r.b["value"]), int(r.c["value"])] = r.n * r.weight
     for axis, share in enumerate(shares):
-        assert np.allclose(weighted.sum(tuple({0, 1, 2} - {axis})) / weighted.sum(), share)
+        assert np.allclose(weighted.sum(tuple({0, 1, 2} - {axis})) / weighted.sum(), share, atol=1e-5)
+
+
+def test_drawn_documents_meet_the_targets_of_every_value(spark):
+    """A third of the made-up rows are of one source; hundreds of small ones share the rest."""
+    docs = spark.range(60_000).selectExpr("id as doc_id", "if(id % 3 = 0, 0, id % 700) as source", "if(xxhash64(id) % 4 = 0, 'ja', 'en') as lang", "1 + id % 7 as n")
+    known = mixing.with_probabilities(docs, {"source": mixing.tempered(0.5), "lang": F.lit(1)}, F.col("n"))
+    rows = known.withColumn("drawn", mixing.is_drawn(0, "doc_id")).toPandas()
+    assert len(rows) == 60_000 and rows.probability.max() == 1
+    rows["weighted"] = rows.n * rows.probability
+    for column, power in (("source", 0.5), ("lang", 0)):
+        wanted = rows.groupby(column).n.sum() ** power
+        assert np.allclose(rows.groupby(column).weighted.sum() / rows.weighted.sum(), wanted / wanted.sum(), rtol=1e-4)
+    drawn = rows[rows.drawn].groupby("lang").n.sum()
+    assert abs(drawn["en"] / drawn.sum() - 0.5) < 0.03
 
 
 def test_mixture_of_odd_rows(odd, none):

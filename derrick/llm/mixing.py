@@ -57,9 +57,8 @@ def rake(cells: DataFrame, targets: Targets) -> DataFrame:
         for dimension in targets:
             now = cells.groupBy(dimension).agg(F.sum(F.col("n") * F.col("weight")).alias("now"))
             factor = F.when(F.col("now") > 0, F.col(f"wanted_{dimension}") / F.col("now")).otherwise(1.0)
-            cells = cells.join(now, dimension).withColumns({
-                "weight": F.col("weight") * factor, "off": F.greatest("off", F.abs(factor - 1))}).drop("now")
-        cells = stored(cells, "mixture")
+            cells = stored(cells.join(now, dimension).withColumns({  # each plan then holds one dimension, not all before it
+                "weight": F.col("weight") * factor, "off": F.greatest("off", F.abs(factor - 1))}).drop("now"), "mixture")
         off = cells.agg(F.max("off")).first()[0] or 0
         if off <= TOLERANCE or off > STUCK * before:
             break

@@ -37,10 +37,24 @@ SERVICE_JOB = "forecast-api"
 BLOCK_US = 15_000_000
 SLAB_US = 3600 * 1_000_000
 SERIES_KEYS = ("instance", "handler", "method", "status")
+SCRAPES_PER_TASK, LOG_ROWS_PER_TASK = 4000, 200_000
 N_BUCKETS = len(LATENCY_BOUNDS)
 VALUE_COLS = ("requests",) + tuple(f"b{i}" for i in range(N_BUCKETS))
 
 
+def tasks_for(probes: DataFrame) -> int:
+    """Tasks for work on the samples of these scrapes, so that none gets more as the fleet or the span grows.
+
+    Each scrape has a sample for every series of its target.  Their stored size is no
+    measure: samples repeat so much that it is a small part of what they take in memory.
+    """
+    return _tasks(probes, SCRAPES_PER_TASK)
+
+
+def _tasks(rows: DataFrame, per_task: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // per_task)
+
+
 def probe_table(probes: DataFrame, job: str = SERVICE_JOB) -> DataFrame:
     """Scrapes of one job, repeats dropped, with epoch micros and next failure.
 
@@ -72,10 +86,10 @@ def _log_rows(log: DataFrame, job: str) -> DataFrame:
 
     The shuffle on (instance, block) serves both the repeat removal (the block
     is derived from ts, so it is part of the whole row) and the join to the
-    scrape intervals, so the log is shuffled once.
+    scrape intervals, so the log is shuffled once, to tasks of a bounded number of rows.
     """
     rows = _of_job(log, job).withColumn("blk", F.floor(F.col("lt") / F.lit(BLOCK_US)))
-    return rows.repartition("instance", "blk").dropDuplicates()
+    return rows.repartition(_tasks(log, LOG_ROWS_PER_TASK), "instance", "blk").dropDuplicates()
 
 
 def _intervals(probes_t: DataFrame, log: DataFrame, job: str) -> DataFrame:
@@ -220,7 +234,7 @@ def scrape_samples_wide(log: DataFrame, probes: DataFrame, job: str = SERVICE_JO
                        F.lit(False).alias("_grid")))
     running = (Window.partitionBy(*run_keys, "_slab").orderBy("pt")
                .rangeBetween(Window.unboundedPreceding, 0))
-    totals = both.unionByName(offsets).select(
+    totals = both.unionByName(offsets).repartition(tasks_for(probes), *run_keys, "_slab").select(
         "instance", "run_id", "handler", "method", "status", "pt", "next_fail_pt", "_grid",
         *[F.sum(c).over(running).alias(c) for c in value_cols])
     return totals.filter("_grid").select(

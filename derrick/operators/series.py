@@ -7,13 +7,12 @@ one pass.  Times are epoch microseconds; ticks are ``start``, ``start`` plus
 ``step`` and so on, up to and including ``end``.
 
 Neither operator joins samples to ticks.  A sample knows from its neighbours
-(``lag``/``lead`` in a window per series) which ticks it decides, and emits
+which ticks it decides, and emits
 those ticks itself (about one per sample) instead of being copied into the
-21 windows it falls into.  For rates, a second window over the same
-partition finds each window's first sample.  All windows share one
-partitioning, so no data moves between them.
+21 windows it falls into.  For rates, a search among the samples of the
+series finds each window's first one.
 
-That partitioning is by series *and* time slab (an hour by default), not by
+Samples are partitioned by series (for rates, by instance) *and* time slab (an hour by default), not by
 series alone: a single series can hold a large share of all samples, and a
 window partition is sorted by one task.  A slab owns the ticks inside it and
 also receives copies of the samples of the look-back before its start, so it
@@ -27,8 +26,12 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 US = 1_000_000
 
@@ -100,13 +103,14 @@ def _slabbed(s: DataFrame, back_us: int, slab_s: int) -> DataFrame:
 def instant_values(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
                    grid: Grid, lookback_s: int = 300, time_col: str = "ts",
                    end_col: str | None = None, carry: Sequence[str] = (),
-                   slab_s: int = SLAB_S) -> DataFrame:
+                   slab_s: int = SLAB_S, partitions: int | None = None) -> DataFrame:
     """The latest sample of each series at each tick, within a look-back.
 
     Sample k decides the ticks t with ts_k <= t < ts_(k+1) and t <= ts_k + lookback.
     ``end_col`` names an optional column of micros (or NULL) after which the
     sample no longer counts (an ended series): ticks must also be < that time.
-    ``carry`` lists extra columns of the decisive sample to keep.
+    ``carry`` lists extra columns of the decisive sample to keep, and ``partitions``
+    is the number of tasks, as for :func:`counter_rates`.
     Returns keys, t, value columns (and carried columns).
 
     Within a slab the last sample has no successor; it then decides ticks up
@@ -114,6 +118,8 @@ def instant_values(samples: DataFrame, keys: Sequence[str], value_cols: Sequence
     (at or after the slab's end) would have allowed.
     """
     s = _slabbed(_with_time(samples, time_col), lookback_s * US, slab_s)
+    if partitions is not None:
+        s = s.repartition(partitions, *keys, "_slab")
     w = Window.partitionBy(*keys, "_slab").orderBy("_ts")
     s = s.withColumn("_nx", F.lead("_ts").over(w))
     nxt = F.col("_nx")
@@ -128,7 +134,7 @@ def instant_values(samples: DataFrame, keys: Sequence[str], value_cols: Sequence
 
 def counter_rates(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
                   grid: Grid, range_s: int = 300, time_col: str = "ts",
-                  slab_s: int = SLAB_S) -> DataFrame:
+                  slab_s: int = SLAB_S, partitions: int | None = None) -> DataFrame:
     """Per-second rate of counters over the closed window [t - range, t] at each tick.
 
     For the n >= 2 samples in the window (times in seconds):
@@ -138,62 +144,66 @@ def counter_rates(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[
         if delta > 0 and first >= 0: head = min(head, span * first / delta)
         tail = t - t_last; if tail >= 1.1 avg: tail = avg / 2
         rate = delta * (span + head + tail) / span / range
-    Each sample emits itself plus the ticks it is the window's last sample
-    for.  A second pass over the same partition, in descending time with each
-    tick placed at t - range, carries the nearest sample at or after that
-    point: the window's first sample.  Resets inside the window come from
-    running sums of the drops.  Both passes are windows on one partitioning
-    by series and slab, so the samples are never shuffled again or
-    aggregated.  A slab holds every sample its ticks' windows read; drops are
-    only counted after a window's first sample, so the slab's first copy
-    needs no predecessor.
+    The series of one instance and slab are evaluated together, as arrays: a
+    slab holds every sample its ticks' windows read.  Each sample gives the ticks it is the
+    window's last sample for; a search finds the first one.  Resets inside the window come from
+    running sums of the drops, which are only counted after a window's first
+    sample, so the slab's first copy needs no predecessor.
+
+    ``partitions`` is the number of tasks.  Without it Spark goes by the stored size of
+    the samples, which repeat so much that a task may get millions of them.
     """
-    r_us = range_s * US
-    s = _slabbed(_with_time(samples, time_col), r_us, slab_s)
-    part = [*keys, "_slab"]
-    w = Window.partitionBy(*part).orderBy("_ts")
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    s = s.withColumns({"_i": F.row_number().over(w), "_next_ts": F.lead("_ts").over(w)})
-    for c in value_cols:
-        prev = F.lag(c).over(w)
-        s = s.withColumn(f"_d_{c}", F.when(F.col(c) < prev, prev).otherwise(F.lit(0.0)))
-    s = s.withColumns({f"_c_{c}": F.sum(f"_d_{c}").over(running) for c in value_cols})
-    sample = F.struct(F.col("_i").alias("i"), F.col("_ts").alias("ts"),
-                      F.array(*[F.col(c).cast("double") for c in value_cols]).alias("v"),
-                      F.array(*[F.col(f"_c_{c}") for c in value_cols]).alias("c"))
-    last_hi = F.least(F.coalesce(F.col("_next_ts") - 1, F.col("_ts") + r_us),
-                      F.col("_ts") + F.lit(r_us))
-    first_lo, last_hi = _in_slab(F.col("_ts"), last_hi, F.col("_slab"), slab_s)
-    rows = F.concat(
-        F.array(F.struct(F.lit(0).alias("role"), F.col("_ts").alias("o"),
-                         F.lit(None).cast("long").alias("t"))),
-        F.transform(ticks_between(first_lo, last_hi, grid),
-                    lambda t: F.struct(F.lit(1).alias("role"), (t - F.lit(r_us)).alias("o"),
-                                       t.alias("t"))))
-    e = s.select(*part, sample.alias("_s"), F.explode(rows).alias("_e"))
-    back = (Window.partitionBy(*part).orderBy(F.col("_e.o").desc(), F.col("_e.role").asc())
-            .rowsBetween(Window.unboundedPreceding, 0))
-    e = e.withColumn("_j", F.last(F.when(F.col("_e.role") == 0, F.col("_s")),
-                                  ignorenulls=True).over(back))
-    g = (e.filter(F.col("_e.role") == 1)
-         .select(*keys, F.col("_e.t").alias("_t"), F.col("_s").alias("_k"), "_j")
-         .withColumn("_n", F.col("_k.i") - F.col("_j.i") + 1)
-         .filter(F.col("_n") >= 2))
-    span = (F.col("_k.ts") - F.col("_j.ts")) / F.lit(float(US))
-    avg = span / (F.col("_n") - 1)
-    head0 = (F.col("_j.ts") - (F.col("_t") - F.lit(r_us))) / F.lit(float(US))
-    head1 = F.when(head0 >= avg * 1.1, avg / 2).otherwise(head0)
-    tail0 = (F.col("_t") - F.col("_k.ts")) / F.lit(float(US))
-    tail = F.when(tail0 >= avg * 1.1, avg / 2).otherwise(tail0)
-    outs = []
-    for idx, c in enumerate(value_cols, start=1):
-        first = F.element_at(F.col("_j.v"), idx)
-        delta = (F.element_at(F.col("_k.v"), idx) - first
-                 + (F.element_at(F.col("_k.c"), idx) - F.element_at(F.col("_j.c"), idx)))
-        head = F.when((delta > 0) & (first >= 0),
-                      F.least(head1, span * first / delta)).otherwise(head1)
-        outs.append((delta * (span + head + tail) / span / F.lit(float(range_s))).alias(c))
-    return g.select(*keys, F.timestamp_micros("_t").alias("t"), *outs)
+    keys, value_cols = list(keys), list(value_cols)
+    r_us, start, step, n_ticks = range_s * US, grid.start_us, grid.step_us, (grid.end_us - grid.start_us) // grid.step_us
+    s = _slabbed(_with_time(samples, time_col), r_us, slab_s).select(
+        *keys, "_slab", "_ts", *[F.col(c).cast("double").alias(c) for c in value_cols])
+    part = [*(["instance"] if "instance" in keys else keys), "_slab"]
+    if partitions is not None:
+        s = s.repartition(partitions, *part)
+
+    def rates(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        series = np.zeros(len(group), "int64")
+        for k in keys:
+            codes = pc.dictionary_encode(group[k].combine_chunks())
+            series = series * (len(codes.dictionary) + 1) + codes.indices.fill_null(len(codes.dictionary)).to_numpy()
+        ts = group["_ts"].to_numpy()
+        order = np.lexsort((ts, series))
+        ts, series = ts[order], series[order]
+        same = np.append(series[1:] == series[:-1], False)  # as the next sample's
+        number = np.cumsum(~same) - ~same
+        # The ticks from each sample up to the next, within its range and the slab.
+        slab = group["_slab"][0].as_py() * slab_s * US
+        until = np.minimum(ts + r_us, slab + slab_s * US - 1)
+        until[:-1] = np.where(same[:-1], np.minimum(until[:-1], ts[1:] - 1), until[:-1])
+        tick = np.maximum(-((start - np.maximum(ts, slab)) // step), 0)
+        count = np.maximum(np.minimum((until - start) // step, n_ticks) - tick + 1, 0)
+        last = np.repeat(np.arange(len(ts)), count)
+        t = start + step * (tick[last] + np.arange(len(last)) - (np.cumsum(count) - count)[last])
+        width = ts.max() - ts.min() + r_us + 1
+        first = np.searchsorted(number * width + ts - ts.min(), number[last] * width + np.maximum(t - r_us - ts.min(), 0))
+        several = last > first
+        last, first, t = last[several], first[several], t[several]
+        span = (ts[last] - ts[first]) / US
+        avg = span / (last - first)
+        head, tail = (ts[first] - (t - r_us)) / US, (t - ts[last]) / US
+        head, tail = (np.where(x >= avg * 1.1, avg / 2, x) for x in (head, tail))
+        found = group.select(keys).take(pa.array(order[last])).append_column("t", pa.array(t))
+        for c in value_cols:
+            v = group[c].to_numpy()[order]
+            drops = np.zeros(len(v))
+            drops[1:] = np.where(same[:-1] & (v[1:] < v[:-1]), v[:-1], 0)
+            drops = np.cumsum(drops)
+            begin = v[first]
+            delta = v[last] - begin + (drops[last] - drops[first])
+            rises = (delta > 0) & (begin >= 0)
+            before = np.where(rises, np.minimum(head, span * begin / np.where(rises, delta, 1)), head)
+            found = found.append_column(c, pa.array(delta * (span + before + tail) / span / range_s, from_pandas=True))
+        return found
+
+    schema = T.StructType([*[s.schema[k] for k in keys], T.StructField("t", T.LongType()),
+                           *[T.StructField(c, T.DoubleType()) for c in value_cols]])
+    return s.groupBy(*part).applyInArrow(rates, schema).withColumn("t", F.timestamp_micros("t"))
 
 
 def with_bucket_quantile(df: DataFrame, bounds: Sequence[float], count_cols: Sequence[str],

@@ -71,6 +71,11 @@ def scrape_samples(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_C
                                       read_table(spark, data_dir, "probes"), value_cols=value_cols)
 
 
+def sample_tasks(spark: SparkSession, data_dir: str) -> int:
+    """The number of tasks for work on the counter samples: one for every few thousand scrapes."""
+    return scrape.tasks_for(read_table(spark, data_dir, "probes"))
+
+
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of failed scrapes per service instance, and restarts across them."""
     return scrape.scrape_gaps(read_table(spark, data_dir, "request_log"),
@@ -90,14 +95,15 @@ def long_samples(samples: DataFrame) -> DataFrame:
 
 def _instant_wide(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS) -> DataFrame:
     return series.instant_values(scrape_samples(spark, data_dir, value_cols), HIST_KEYS[1:],
-                                 value_cols, SPAN, LOOKBACK_S, end_col="next_fail_pt")
+                                 value_cols, SPAN, LOOKBACK_S, end_col="next_fail_pt",
+                                 partitions=sample_tasks(spark, data_dir))
 
 
 def _rates_wide(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS,
                 grid: series.Grid = SPAN) -> DataFrame:
     """Rates of the named value columns only: the others are never counted or shuffled."""
     return series.counter_rates(scrape_samples(spark, data_dir, value_cols), HIST_KEYS[1:],
-                                value_cols, grid, RATE_RANGE_S)
+                                value_cols, grid, RATE_RANGE_S, partitions=sample_tasks(spark, data_dir))
 
 
 def instant_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +246,8 @@ def dashboard_trailing_hour(spark: SparkSession, data_dir: str,
     # The windows of the hour's first ticks read the five minutes before it.
     samples = scrape_samples(spark, data_dir, ("requests",)).filter(
         F.col("ts") >= F.lit(start - dt.timedelta(seconds=RATE_RANGE_S)))
-    return (series.counter_rates(samples, HIST_KEYS[1:], ("requests",), trailing, RATE_RANGE_S)
+    return (series.counter_rates(samples, HIST_KEYS[1:], ("requests",), trailing, RATE_RANGE_S,
+                                 partitions=sample_tasks(spark, data_dir))
             .groupBy("handler", "t").agg(F.sum("requests").alias("value")))
 
 

@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from derrick.operators import activity, intervals
+from derrick.operators import activity, intervals, scrape
+from derrick.plans import service
+from derrick.sources.tables import SCHEMAS
 
 DAY = dt.date(2026, 3, 15)
 
@@ -19,3 +21,16 @@ def test_answers_for_one_date_are_written_by_many_tasks(spark, monkeypatch):
     assert answers.count() == answers.select("request_id", "id_well").distinct().count() == 80 * 80
     assert answers.filter(F.col("id_well").isin("ended", "later")).count() == 0
     assert answers.groupBy("task").count().agg(F.max("count")).first()[0] < 80 * 80 / 2
+
+
+def test_tasks_for_rates_grow_with_the_scrapes(spark, monkeypatch):
+    monkeypatch.setattr(scrape, "SCRAPES_PER_TASK", 5)
+    start = service.SPAN.start
+    hosts, times = [f"api-{i}" for i in range(40)], [start + dt.timedelta(seconds=15 * k) for k in range(1, 6)]
+    tables = {
+        "probes": spark.createDataFrame([(t, scrape.SERVICE_JOB, h, True) for h in hosts for t in times], SCHEMAS["probes"]),
+        "request_log": spark.createDataFrame([(t, scrape.SERVICE_JOB, h, 1, "/health", "GET", 200, 0.01) for h in hosts for t in times],
+                                             SCHEMAS["request_log"])}
+    rates = service._rates_wide(spark, tables, ("requests",)).withColumn("task", F.spark_partition_id()).cache()
+    assert rates.select("instance").distinct().count() == 40
+    assert rates.select("task").distinct().count() > 16

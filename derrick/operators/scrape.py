@@ -186,7 +186,8 @@ def scrape_gaps(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB) -> Da
 def scrape_samples_wide(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB,
                         excluded: Sequence[str] = EXCLUDED_HANDLERS,
                         value_cols: Sequence[str] = VALUE_COLS,
-                        earlier: DataFrame | None = None) -> DataFrame:
+                        earlier: DataFrame | None = None,
+                        between: tuple[int, int] | None = None) -> DataFrame:
     """Wide counter samples at every successful scrape.
 
     Columns: job, instance, handler, method, status, run_id, ts (scrape time),
@@ -194,9 +195,11 @@ def scrape_samples_wide(log: DataFrame, probes: DataFrame, job: str = SERVICE_JO
 
     Where the tables are only the later part of a longer record, ``earlier``
     holds what :func:`served_totals` found in the part before: the counters go on
-    from there.
+    from there.  ``between`` are two times in micros outside of which no samples are needed.
     """
     p = probe_table(probes, job)
+    if between is not None:
+        log = log.filter(F.col("ts") <= F.timestamp_micros(F.lit(between[1])))
     counts = _interval_counts(p, log, job, excluded, value_cols)
     if earlier is not None:
         first_scrape = p.groupBy("instance").agg(F.min("pt").alias("pt"))
@@ -204,6 +207,8 @@ def scrape_samples_wide(log: DataFrame, probes: DataFrame, job: str = SERVICE_JO
     scrapes = (_scrape_runs(p, counts)
                .filter(F.col("ok") & F.col("run_id").isNotNull())
                .select("instance", "pt", "run_id", "next_fail_pt"))
+    if between is not None:
+        scrapes = scrapes.filter(F.col("pt").between(*between))
 
     increments = counts.filter("counted")
     first_seen = (increments.groupBy("instance", "run_id", "handler", "method", "status")

@@ -83,6 +83,11 @@ def _with_time(samples: DataFrame, time_col: str) -> DataFrame:
     return samples.withColumn("_ts", F.unix_micros(F.col(time_col)))
 
 
+def _needed(samples: DataFrame, time_col: str, grid: Grid, back_us: int) -> DataFrame:
+    """The samples with their times, without those that no tick of the grid looks back on."""
+    return _with_time(samples, time_col).filter(F.col("_ts").between(grid.start_us - back_us, grid.end_us))
+
+
 def slabs_of(ts_us: Column, back_us: int, slab_s: int = SLAB_S) -> Column:
     """Slabs that need a sample at ``ts_us``: its own and those starting within ``back_us`` after it."""
     span = F.lit(slab_s * US)
@@ -117,7 +122,7 @@ def instant_values(samples: DataFrame, keys: Sequence[str], value_cols: Sequence
     to its look-back, cut at the slab's end, which is what the successor
     (at or after the slab's end) would have allowed.
     """
-    s = _slabbed(_with_time(samples, time_col), lookback_s * US, slab_s)
+    s = _slabbed(_needed(samples, time_col, grid, lookback_s * US), lookback_s * US, slab_s)
     if partitions is not None:
         s = s.repartition(partitions, *keys, "_slab")
     w = Window.partitionBy(*keys, "_slab").orderBy("_ts")
@@ -155,7 +160,7 @@ def counter_rates(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[
     """
     keys, value_cols = list(keys), list(value_cols)
     r_us, start, step, n_ticks = range_s * US, grid.start_us, grid.step_us, (grid.end_us - grid.start_us) // grid.step_us
-    s = _slabbed(_with_time(samples, time_col), r_us, slab_s).select(
+    s = _slabbed(_needed(samples, time_col, grid, r_us), r_us, slab_s).select(
         *keys, "_slab", "_ts", *[F.col(c).cast("double").alias(c) for c in value_cols])
     part = [*(["instance"] if "instance" in keys else keys), "_slab"]
     if partitions is not None:

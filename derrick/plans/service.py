@@ -65,10 +65,12 @@ def target_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- service counters --------------------------------------------------------
 
-def scrape_samples(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS) -> DataFrame:
-    """Wide counter and bucket samples of the service at every successful scrape."""
+def scrape_samples(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS,
+                   grid: series.Grid | None = None) -> DataFrame:
+    """Wide counter and bucket samples of the service at every successful scrape, or at those that rates on ``grid`` need."""
+    between = None if grid is None else (grid.start_us - RATE_RANGE_S * series.US, grid.end_us)
     return scrape.scrape_samples_wide(read_table(spark, data_dir, "request_log"),
-                                      read_table(spark, data_dir, "probes"), value_cols=value_cols)
+                                      read_table(spark, data_dir, "probes"), value_cols=value_cols, between=between)
 
 
 def sample_tasks(spark: SparkSession, data_dir: str) -> int:
@@ -102,7 +104,7 @@ def _instant_wide(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_CO
 def _rates_wide(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS,
                 grid: series.Grid = SPAN) -> DataFrame:
     """Rates of the named value columns only: the others are never counted or shuffled."""
-    return series.counter_rates(scrape_samples(spark, data_dir, value_cols), HIST_KEYS[1:],
+    return series.counter_rates(scrape_samples(spark, data_dir, value_cols, grid), HIST_KEYS[1:],
                                 value_cols, grid, RATE_RANGE_S, partitions=sample_tasks(spark, data_dir))
 
 

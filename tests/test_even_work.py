@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from derrick.operators import activity, intervals, scrape
+from derrick.operators import activity, intervals, scrape, series
 from derrick.plans import service
 from derrick.sources.tables import SCHEMAS
 
@@ -34,3 +34,10 @@ def test_tasks_for_rates_grow_with_the_scrapes(spark, monkeypatch):
     rates = service._rates_wide(spark, tables, ("requests",)).withColumn("task", F.spark_partition_id()).cache()
     assert rates.select("instance").distinct().count() == 40
     assert rates.select("task").distinct().count() > 16
+
+
+def test_only_samples_that_the_ticks_look_back_on_are_kept(spark):
+    start = service.SPAN.start
+    samples = spark.createDataFrame([(start + dt.timedelta(hours=h),) for h in range(6)], "ts timestamp")
+    grid = series.Grid(start + dt.timedelta(hours=2), start + dt.timedelta(hours=3))
+    assert series._needed(samples, "ts", grid, 300 * series.US).count() == 2

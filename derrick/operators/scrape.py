@@ -16,26 +16,27 @@ one-series-per-row form.
 Plan: log rows are deduplicated and assigned to the scrape interval that
 ends at or after them with one shuffle on (instance, 15-second block), which
 also spreads a hot instance over its time blocks.  Per-interval counts are
-aggregated map-side, densified over the scrapes of their run, and turned
-into running totals by a window per series, run and hour slab plus an
-offset per slab from the slabs before it.
+aggregated map-side.  Then the counts of each instance and hour slab meet its
+scrapes, with every counter's total before the slab, and become running totals there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from derrick.functions.labels import (EXCLUDED_HANDLERS, LATENCY_BOUNDS, handler_label,
                                       status_class)
 from derrick.operators.observations import bucket_counts
+from derrick.operators.series import US, label_codes, slabs_of
 from derrick.session import checkpointed
 
 SERVICE_JOB = "forecast-api"
 BLOCK_US = 15_000_000
-SLAB_US = 3600 * 1_000_000
 SERIES_KEYS = ("instance", "handler", "method", "status")
 SCRAPES_PER_TASK, LOG_ROWS_PER_TASK = 4000, 200_000
 N_BUCKETS = len(LATENCY_BOUNDS)
@@ -192,10 +193,32 @@ def scrape_samples_wide(log: DataFrame, probes: DataFrame, job: str = SERVICE_JO
 
     Columns: job, instance, handler, method, status, run_id, ts (scrape time),
     pt (micros), next_fail_pt and ``value_cols`` (of requests, b0..b12).
+    The other arguments are those of :func:`listed_samples`.
+    """
+    lists = ["ts", "run_id", "next_fail_pt", *value_cols]
+    samples = listed_samples(log, probes, job, excluded, value_cols, earlier, between)
+    rows = samples.select("job", *SERIES_KEYS, F.inline(F.arrays_zip(*lists)))
+    return rows.select("job", *SERIES_KEYS, "run_id", F.timestamp_micros("ts").alias("ts"), F.col("ts").alias("pt"),
+                       "next_fail_pt", *value_cols)
+
+
+def listed_samples(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB,
+                   excluded: Sequence[str] = EXCLUDED_HANDLERS,
+                   value_cols: Sequence[str] = VALUE_COLS,
+                   earlier: DataFrame | None = None,
+                   between: tuple[int, int] | None = None, back_s: int = 0) -> DataFrame:
+    """The counter samples of each series and hour slab as lists in order of time.
+
+    Columns: job, instance, handler, method, status, _slab, and the lists ts (scrape times in
+    micros), run_id, next_fail_pt and ``value_cols``.  A slab also has the samples of the
+    ``back_s`` seconds before it, for values that look back.
 
     Where the tables are only the later part of a longer record, ``earlier``
     holds what :func:`served_totals` found in the part before: the counters go on
     from there.  ``between`` are two times in micros outside of which no samples are needed.
+
+    Most counters stand still at most scrapes.  So only the counts that changed one
+    are shuffled, with its total before the slab, and meet the scrapes of their instance and slab there.
     """
     p = probe_table(probes, job)
     if between is not None:
@@ -210,55 +233,77 @@ def scrape_samples_wide(log: DataFrame, probes: DataFrame, job: str = SERVICE_JO
     if between is not None:
         scrapes = scrapes.filter(F.col("pt").between(*between))
 
-    increments = counts.filter("counted")
-    first_seen = (increments.groupBy("instance", "run_id", "handler", "method", "status")
-                  .agg(F.min("pt").alias("_first")))
-    dense = (first_seen.join(scrapes, ["instance", "run_id"])
-             .filter(F.col("pt") >= F.col("_first"))
-             .select("instance", "run_id", "handler", "method", "status", "pt", "next_fail_pt",
-                     *[F.lit(0).cast("long").alias(c) for c in value_cols],
-                     F.lit(True).alias("_grid")))
-    incs = increments.select("instance", "run_id", "handler", "method", "status", "pt",
-                             F.lit(None).cast("long").alias("next_fail_pt"),
-                             *value_cols, F.lit(False).alias("_grid"))
-    # Running totals per series and run, in two levels so that no task sorts
-    # a whole series: the counts of earlier slabs enter each slab as one
-    # offset row placed before its first scrape, and a window per (series,
-    # run, slab) sums on from there.
-    both = (dense.unionByName(incs)
-            .withColumn("_slab", F.floor(F.col("pt") / F.lit(SLAB_US)).cast("long")))
-    run_keys = [*SERIES_KEYS, "run_id"]
-    earlier = (Window.partitionBy(*run_keys).orderBy("_slab")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (both.groupBy(*run_keys, "_slab").agg(*[F.sum(c).alias(c) for c in value_cols])
-               .select(*run_keys, "_slab",
-                       (F.col("_slab") * F.lit(SLAB_US) - 1).alias("pt"),
-                       F.lit(None).cast("long").alias("next_fail_pt"),
-                       *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast("long").alias(c)
-                         for c in value_cols],
-                       F.lit(False).alias("_grid")))
-    running = (Window.partitionBy(*run_keys, "_slab").orderBy("pt")
-               .rangeBetween(Window.unboundedPreceding, 0))
-    totals = both.unionByName(offsets).repartition(tasks_for(probes), *run_keys, "_slab").select(
-        "instance", "run_id", "handler", "method", "status", "pt", "next_fail_pt", "_grid",
-        *[F.sum(c).over(running).alias(c) for c in value_cols])
-    return totals.filter("_grid").select(
-        F.lit(job).alias("job"), "instance", "handler", "method", "status", "run_id",
-        F.timestamp_micros("pt").alias("ts"), "pt", "next_fail_pt",
-        *[F.col(c).cast("double").alias(c) for c in value_cols])
+    back_us, run_keys, values = back_s * US, [*SERIES_KEYS, "run_id"], list(value_cols)
+    slabs = slabs_of(F.col("pt"), back_us)
+    increments = counts.filter(F.col("counted") & F.col("run_id").isNotNull()).select(*run_keys, "pt", *values)
+    changes = increments.withColumn("_slab", F.explode(slabs)).unionByName(
+        _totals_before(increments, scrapes, slabs, run_keys, values))
+    tasks = tasks_for(probes)
+    changes = changes.repartition(tasks, "instance", "_slab").groupBy("instance", "_slab")
+    # Renamed, as Spark can't tell two tables apart that come from the same probes.
+    scrapes = scrapes.select("*", F.explode(slabs)).toDF("instance", "pt", "run_id", "next_fail_pt", "_slab")
+    scrapes = scrapes.repartition(tasks, "instance", "_slab").groupBy("instance", "_slab")
+    schema = (", ".join(f"{k} string" for k in SERIES_KEYS) + ", _slab long, ts array<long>, run_id array<long>, "
+              "next_fail_pt array<long>, " + ", ".join(f"{c} array<double>" for c in values))
+    lists = changes.cogroup(scrapes).applyInArrow(lambda c, s: _sample_lists(c, s, values), schema)
+    return lists.select(F.lit(job).alias("job"), "*")
+
+
+def _totals_before(increments: DataFrame, scrapes: DataFrame, slabs: Column, run_keys: list[str],
+                   values: list[str]) -> DataFrame:
+    """For each slab in which a run is scraped, its counters' totals of the counts that the slab doesn't get."""
+    by_slab = increments.groupBy(*run_keys, F.element_at(slabs, -1).alias("_slab")).agg(*[F.sum(c).alias(c) for c in values])
+    life = scrapes.groupBy("instance", "run_id").agg(F.min(F.element_at(slabs, 1)).alias("_from"),
+                                                     F.max(F.element_at(slabs, -1)).alias("_to"))
+    later = (by_slab.groupBy(*run_keys).agg(F.min("_slab").alias("_first")).join(life, ["instance", "run_id"])
+             .withColumn("_from", F.greatest("_from", F.col("_first") + 1)).filter(F.col("_from") <= F.col("_to"))
+             .select(*run_keys, F.explode(F.sequence("_from", "_to")).alias("_slab"),
+                     *[F.lit(None).cast("long").alias(c) for c in values], F.lit(True).alias("_wanted")))
+    before = Window.partitionBy(*run_keys).orderBy("_slab").rangeBetween(Window.unboundedPreceding, -1)  # a few rows a slab
+    return (by_slab.withColumn("_wanted", F.lit(False)).unionByName(later)
+            .select(*run_keys, "_slab", "_wanted", *[F.sum(c).over(before).alias(c) for c in values]).filter("_wanted")
+            .select(*run_keys, F.lit(0).cast("long").alias("pt"), *values, "_slab"))
+
+
+def _sample_lists(changes: pa.Table, scrapes: pa.Table, values: list[str]) -> pa.Table:
+    """Running totals of one instance's counters at each scrape of their run, from each counter's first count on."""
+    series, run, pt = label_codes(changes, SERIES_KEYS[1:]), changes["run_id"].to_numpy(), changes["pt"].to_numpy()
+    order = np.lexsort((pt, run, series))
+    series, run, pt = series[order], run[order], pt[order]
+    new = np.append(True, (series[1:] != series[:-1]) | (run[1:] != run[:-1]))[:len(pt)]
+    first, counter = np.flatnonzero(new), np.cumsum(new) - 1
+    # Every counter with every scrape of its run.
+    time, of_run = scrapes["pt"].to_numpy(), scrapes["run_id"].to_numpy()
+    by_run = np.lexsort((time, of_run))
+    begin, end = (np.searchsorted(of_run[by_run], run[first], side) for side in ("left", "right"))
+    at = np.repeat(np.arange(len(first)), end - begin)
+    scrape = by_run[begin[at] + np.arange(len(at)) - (np.cumsum(end - begin) - (end - begin))[at]]
+    # The counts up to each scrape.
+    times = np.unique(np.concatenate([pt, time]))
+    upto = np.searchsorted(counter * len(times) + np.searchsorted(times, pt),
+                           at * len(times) + np.searchsorted(times, time)[scrape], "right")
+    seen = np.flatnonzero(upto > first[at])
+    seen = seen[np.lexsort((time[scrape[seen]], series[first[at[seen]]]))]
+    at, scrape, upto = first[at[seen]], scrape[seen], upto[seen]
+    starts = np.flatnonzero(np.append(True, series[at[1:]] != series[at[:-1]])[:len(at)])
+    ends = pa.array(np.append(starts, len(at)), pa.int32())
+    lists = {"ts": time[scrape], "run_id": of_run[scrape], "next_fail_pt": scrapes["next_fail_pt"].combine_chunks().take(pa.array(scrape))}
+    for c in values:
+        total = np.append(0, np.cumsum(changes[c].to_numpy()[order]))
+        lists[c] = (total[upto] - total[at]).astype("float64")
+    found = changes.select([*SERIES_KEYS, "_slab"]).take(pa.array(order[at[starts]]))
+    for name, flat in lists.items():
+        found = found.append_column(name, pa.ListArray.from_arrays(ends, flat if isinstance(flat, pa.Array) else pa.array(flat)))
+    return found
 
 
 def to_long(wide: DataFrame, keys: Sequence[str], time_col: str = "ts",
             value_cols: Sequence[str] = VALUE_COLS) -> DataFrame:
     """One row per series: metric and le labels from the wide value columns."""
-    metrics = ["http_requests_total"] + ["http_request_duration_seconds_bucket"] * N_BUCKETS
-    les = [""] + list(LATENCY_BOUNDS)
-    entries = F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.lit(le).alias("le"), F.col(c).alias("value"))
-        for m, le, c in zip(metrics, les, value_cols)]))
-    return (wide.select(*keys, time_col, entries.alias("e"))
-            .select(F.col("e.metric").alias("metric"), *keys, F.col("e.le").alias("le"),
-                    time_col, F.col("e.value").alias("value")))
+    les = F.array(*[F.lit(le) for le in ("", *LATENCY_BOUNDS)])
+    rows = wide.select(*keys, time_col, F.posexplode(F.array(*value_cols)).alias("_i", "value"))
+    metric = F.when(F.col("_i") == 0, F.lit("http_requests_total")).otherwise(F.lit("http_request_duration_seconds_bucket"))
+    return rows.select(metric.alias("metric"), *keys, F.get(les, F.col("_i")).alias("le"), time_col, "value")
 
 
 def target_up(probes: DataFrame) -> DataFrame:

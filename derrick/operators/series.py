@@ -77,6 +77,7 @@ def ticks_between(lo_us: Column, hi_us: Column, grid: Grid) -> Column:
 
 
 SLAB_S = 3600
+LISTS_AT_ONCE = 200
 
 
 def _with_time(samples: DataFrame, time_col: str) -> DataFrame:
@@ -122,6 +123,8 @@ def instant_values(samples: DataFrame, keys: Sequence[str], value_cols: Sequence
     to its look-back, cut at the slab's end, which is what the successor
     (at or after the slab's end) would have allowed.
     """
+    if is_listed(samples, time_col):
+        return _listed_values(samples, keys, value_cols, grid, lookback_s, time_col, end_col, slab_s)
     s = _slabbed(_needed(samples, time_col, grid, lookback_s * US), lookback_s * US, slab_s)
     if partitions is not None:
         s = s.repartition(partitions, *keys, "_slab")
@@ -137,6 +140,27 @@ def instant_values(samples: DataFrame, keys: Sequence[str], value_cols: Sequence
     return s.select(*keys, F.timestamp_micros("_t").alias("t"), *value_cols, *carry)
 
 
+def _listed_values(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[str], grid: Grid, lookback_s: int,
+                   time_col: str, end_col: str | None, slab_s: int) -> DataFrame:
+    """:func:`instant_values` of samples that come as lists."""
+    value_cols = list(value_cols)
+    schema = T.StructType([*[samples.schema[k] for k in keys], T.StructField("t", T.LongType()),
+                           *[T.StructField(c, samples.schema[c].dataType.elementType) for c in value_cols]])
+
+    def evaluate(labels, row, ts, number, slab, values):
+        until = ts + lookback_s * US
+        if end_col is not None:
+            end = values.pop()  # NaN where the series goes on
+            until = np.where(end <= until, end - 1, until).astype("int64")
+        last, t = _decided(ts, np.append(number[1:] == number[:-1], False), until, slab * slab_s * US, grid, slab_s)
+        found = labels.select(list(keys)).take(pa.array(row[last])).append_column("t", pa.array(t))
+        for c, v in zip(value_cols, values):
+            found = found.append_column(c, pa.array(v[last]))
+        return found
+
+    return _from_lists(samples, time_col, value_cols + ([end_col] if end_col else []), schema, evaluate)
+
+
 def counter_rates(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
                   grid: Grid, range_s: int = 300, time_col: str = "ts",
                   slab_s: int = SLAB_S, partitions: int | None = None) -> DataFrame:
@@ -157,9 +181,23 @@ def counter_rates(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[
 
     ``partitions`` is the number of tasks.  Without it Spark goes by the stored size of
     the samples, which repeat so much that a task may get millions of them.
+    Samples that come as lists (see :func:`is_listed`) are evaluated where they are.
     """
     keys, value_cols = list(keys), list(value_cols)
-    r_us, start, step, n_ticks = range_s * US, grid.start_us, grid.step_us, (grid.end_us - grid.start_us) // grid.step_us
+    r_us = range_s * US
+    schema = lambda df: T.StructType([*[df.schema[k] for k in keys], T.StructField("t", T.LongType()),
+                                      *[T.StructField(c, T.DoubleType()) for c in value_cols]])
+
+    def evaluate(labels: pa.Table, row: np.ndarray, ts: np.ndarray, number: np.ndarray, slab: np.ndarray,
+                 values: list[np.ndarray]) -> pa.Table:
+        last, t, rates = _rates(ts, number, slab * slab_s * US, values, grid, range_s, slab_s)
+        found = labels.select(keys).take(pa.array(row[last])).append_column("t", pa.array(t))
+        for c, rate in zip(value_cols, rates):
+            found = found.append_column(c, pa.array(rate, from_pandas=True))
+        return found
+
+    if is_listed(samples, time_col):
+        return _from_lists(samples, time_col, value_cols, schema(samples), evaluate)
     s = _slabbed(_needed(samples, time_col, grid, r_us), r_us, slab_s).select(
         *keys, "_slab", "_ts", *[F.col(c).cast("double").alias(c) for c in value_cols])
     part = [*(["instance"] if "instance" in keys else keys), "_slab"]
@@ -168,47 +206,88 @@ def counter_rates(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[
 
     def rates(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        series = np.zeros(len(group), "int64")
-        for k in keys:
-            codes = pc.dictionary_encode(group[k].combine_chunks())
-            series = series * (len(codes.dictionary) + 1) + codes.indices.fill_null(len(codes.dictionary)).to_numpy()
-        ts = group["_ts"].to_numpy()
+        series, ts = label_codes(group, keys), group["_ts"].to_numpy()
         order = np.lexsort((ts, series))
-        ts, series = ts[order], series[order]
-        same = np.append(series[1:] == series[:-1], False)  # as the next sample's
-        number = np.cumsum(~same) - ~same
-        # The ticks from each sample up to the next, within its range and the slab.
-        slab = group["_slab"][0].as_py() * slab_s * US
-        until = np.minimum(ts + r_us, slab + slab_s * US - 1)
-        until[:-1] = np.where(same[:-1], np.minimum(until[:-1], ts[1:] - 1), until[:-1])
-        tick = np.maximum(-((start - np.maximum(ts, slab)) // step), 0)
-        count = np.maximum(np.minimum((until - start) // step, n_ticks) - tick + 1, 0)
-        last = np.repeat(np.arange(len(ts)), count)
-        t = start + step * (tick[last] + np.arange(len(last)) - (np.cumsum(count) - count)[last])
-        width = ts.max() - ts.min() + r_us + 1
-        first = np.searchsorted(number * width + ts - ts.min(), number[last] * width + np.maximum(t - r_us - ts.min(), 0))
-        several = last > first
-        last, first, t = last[several], first[several], t[several]
-        span = (ts[last] - ts[first]) / US
-        avg = span / (last - first)
-        head, tail = (ts[first] - (t - r_us)) / US, (t - ts[last]) / US
-        head, tail = (np.where(x >= avg * 1.1, avg / 2, x) for x in (head, tail))
-        found = group.select(keys).take(pa.array(order[last])).append_column("t", pa.array(t))
-        for c in value_cols:
-            v = group[c].to_numpy()[order]
-            drops = np.zeros(len(v))
-            drops[1:] = np.where(same[:-1] & (v[1:] < v[:-1]), v[:-1], 0)
-            drops = np.cumsum(drops)
-            begin = v[first]
-            delta = v[last] - begin + (drops[last] - drops[first])
-            rises = (delta > 0) & (begin >= 0)
-            before = np.where(rises, np.minimum(head, span * begin / np.where(rises, delta, 1)), head)
-            found = found.append_column(c, pa.array(delta * (span + before + tail) / span / range_s, from_pandas=True))
-        return found
+        series = series[order]
+        return evaluate(group, order, ts[order], np.cumsum(np.append(0, series[1:] != series[:-1])),
+                        group["_slab"].to_numpy(), [group[c].to_numpy()[order] for c in value_cols])
+
+    return s.groupBy(*part).applyInArrow(rates, schema(s)).withColumn("t", F.timestamp_micros("t"))
+
+
+def label_codes(rows: pa.Table, labels: Sequence[str]) -> np.ndarray:
+    """A number for each row that is the same for rows with equal labels."""
+    series = np.zeros(len(rows), "int64")
+    for k in labels:
+        codes = pc.dictionary_encode(rows[k].combine_chunks())
+        series = series * (len(codes.dictionary) + 1) + codes.indices.fill_null(len(codes.dictionary)).to_numpy()
+    return series
+
+
+def _decided(ts: np.ndarray, same: np.ndarray, until: np.ndarray, slab_us: np.ndarray, grid: Grid,
+             slab_s: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ticks from each sample up to the next one, to ``until`` and to the slab's end: sample numbers and times."""
+    start, step, n_ticks = grid.start_us, grid.step_us, (grid.end_us - grid.start_us) // grid.step_us
+    until = np.minimum(until, slab_us + slab_s * US - 1)
+    until[:-1] = np.where(same[:-1], np.minimum(until[:-1], ts[1:] - 1), until[:-1])
+    tick = np.maximum(-((start - np.maximum(ts, slab_us)) // step), 0)
+    count = np.maximum(np.minimum((until - start) // step, n_ticks) - tick + 1, 0)
+    last = np.repeat(np.arange(len(ts)), count)
+    return last, start + step * (tick[last] + np.arange(len(last)) - (np.cumsum(count) - count)[last])
+
+
+def _rates(ts: np.ndarray, number: np.ndarray, slab_us: np.ndarray, values: list[np.ndarray], grid: Grid,
+           range_s: int, slab_s: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Rates of samples in order of series and time: each window's last sample, its tick, and the rates of every column."""
+    r_us = range_s * US
+    same = np.append(number[1:] == number[:-1], False)  # as the next sample's
+    last, t = _decided(ts, same, ts + r_us, slab_us, grid, slab_s)
+    width = ts.max() - ts.min() + r_us + 1
+    first = np.searchsorted(number * width + ts - ts.min(), number[last] * width + np.maximum(t - r_us - ts.min(), 0))
+    several = last > first
+    last, first, t = last[several], first[several], t[several]
+    span = (ts[last] - ts[first]) / US
+    avg = span / (last - first)
+    head, tail = (ts[first] - (t - r_us)) / US, (t - ts[last]) / US
+    head, tail = (np.where(x >= avg * 1.1, avg / 2, x) for x in (head, tail))
+    rates = []
+    for v in values:
+        drops = np.zeros(len(v))
+        drops[1:] = np.where(same[:-1] & (v[1:] < v[:-1]), v[:-1], 0)
+        drops = np.cumsum(drops)
+        begin = v[first]
+        delta = v[last] - begin + (drops[last] - drops[first])
+        rises = (delta > 0) & (begin >= 0)
+        before = np.where(rises, np.minimum(head, span * begin / np.where(rises, delta, 1)), head)
+        rates.append(delta * (span + before + tail) / span / range_s)
+    return last, t, rates
+
+
+def is_listed(samples: DataFrame, time_col: str = "ts") -> bool:
+    """Whether the samples come as lists: a row per series and slab, with its times and values in order of time.
+
+    Such a row also has ``_slab`` and holds the samples of the look-back before the slab, so
+    that its ticks are evaluated where the row is, without another shuffle.
+    """
+    return isinstance(samples.schema[time_col].dataType, T.ArrayType)
+
+
+def _from_lists(samples: DataFrame, time_col: str, lists: Sequence[str], schema: T.StructType, evaluate) -> DataFrame:
+    """Applies ``evaluate`` to a few listed series at a time."""
+    labels = [f.name for f in schema if f.name in samples.columns and f.name not in lists]
+
+    def each(batches):
+        for batch in batches:
+            for begin in range(0, batch.num_rows, LISTS_AT_ONCE):
+                part = pa.Table.from_batches([batch.slice(begin, LISTS_AT_ONCE)]).combine_chunks()
+                flat = lambda c: part[c].combine_chunks().flatten()
+                row = np.repeat(np.arange(len(part)), pc.list_value_length(part["_ts"]).to_numpy())
+                if len(row):
+                    yield from evaluate(part, row, flat("_ts").to_numpy(), row, part["_slab"].to_numpy()[row],
+                                        [flat(c).to_numpy(zero_copy_only=False) for c in lists]).to_batches()
 
-    schema = T.StructType([*[s.schema[k] for k in keys], T.StructField("t", T.LongType()),
-                           *[T.StructField(c, T.DoubleType()) for c in value_cols]])
-    return s.groupBy(*part).applyInArrow(rates, schema).withColumn("t", F.timestamp_micros("t"))
+    s = samples.select(*labels, "_slab", F.col(time_col).alias("_ts"), *lists)
+    return s.mapInArrow(each, schema).withColumn("t", F.timestamp_micros("t"))
 
 
 def with_bucket_quantile(df: DataFrame, bounds: Sequence[float], count_cols: Sequence[str],

@@ -39,12 +39,10 @@ def render_dashboard(spark: SparkSession, data_dir: str, view: Grid = VIEW) -> D
     """
     until = lambda table: service.read_table(spark, data_dir, table).filter(F.col("ts") <= F.lit(view.end))
     tables = {t: until(t) for t in ("request_log", "probes", "container_samples")}
-    recent = F.col("ts") >= F.lit(view.start - dt.timedelta(seconds=max(service.RATE_RANGE_S, service.LOOKBACK_S)))
-    samples = checkpointed(service.scrape_samples(spark, tables).filter(recent))
-    keys, tasks = service.HIST_KEYS[1:], service.sample_tasks(spark, tables)
-    rates = series.counter_rates(samples, keys, scrape.VALUE_COLS, view, service.RATE_RANGE_S, partitions=tasks)
+    samples, keys = service.samples_for(spark, tables, grid=view), service.HIST_KEYS[1:]
+    rates = series.counter_rates(samples, keys, scrape.VALUE_COLS, view, service.RATE_RANGE_S)
     rates = checkpointed(rates.groupBy("handler", "status", "t").agg(*[F.sum(c).alias(c) for c in scrape.VALUE_COLS]))
-    counters = series.instant_values(samples, keys, ("requests",), view, service.LOOKBACK_S, end_col="next_fail_pt", partitions=tasks)
+    counters = series.instant_values(samples, keys, ("requests",), view, service.LOOKBACK_S, end_col="next_fail_pt")
     handler, named, panel = F.col("handler"), F.col("series"), service.panel
     parts = [
         panel(counters.groupBy("t").agg(F.sum("requests").alias("value")), "total_requests", "Total"),

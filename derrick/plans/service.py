@@ -65,17 +65,17 @@ def target_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- service counters --------------------------------------------------------
 
-def scrape_samples(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS,
-                   grid: series.Grid | None = None) -> DataFrame:
-    """Wide counter and bucket samples of the service at every successful scrape, or at those that rates on ``grid`` need."""
-    between = None if grid is None else (grid.start_us - RATE_RANGE_S * series.US, grid.end_us)
+def scrape_samples(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS) -> DataFrame:
+    """Wide counter and bucket samples of the service at every successful scrape."""
     return scrape.scrape_samples_wide(read_table(spark, data_dir, "request_log"),
-                                      read_table(spark, data_dir, "probes"), value_cols=value_cols, between=between)
+                                      read_table(spark, data_dir, "probes"), value_cols=value_cols)
 
 
-def sample_tasks(spark: SparkSession, data_dir: str) -> int:
-    """The number of tasks for work on the counter samples: one for every few thousand scrapes."""
-    return scrape.tasks_for(read_table(spark, data_dir, "probes"))
+def samples_for(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS, grid: series.Grid = SPAN) -> DataFrame:
+    """The samples that rates and instant values on ``grid`` need, as lists for each series and slab."""
+    back_s = max(RATE_RANGE_S, LOOKBACK_S)
+    return scrape.listed_samples(read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "probes"),
+                                 value_cols=value_cols, between=(grid.start_us - back_s * series.US, grid.end_us), back_s=back_s)
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,16 +96,15 @@ def long_samples(samples: DataFrame) -> DataFrame:
 
 
 def _instant_wide(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS) -> DataFrame:
-    return series.instant_values(scrape_samples(spark, data_dir, value_cols), HIST_KEYS[1:],
-                                 value_cols, SPAN, LOOKBACK_S, end_col="next_fail_pt",
-                                 partitions=sample_tasks(spark, data_dir))
+    return series.instant_values(samples_for(spark, data_dir, value_cols), HIST_KEYS[1:],
+                                 value_cols, SPAN, LOOKBACK_S, end_col="next_fail_pt")
 
 
 def _rates_wide(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS,
                 grid: series.Grid = SPAN) -> DataFrame:
     """Rates of the named value columns only: the others are never counted or shuffled."""
-    return series.counter_rates(scrape_samples(spark, data_dir, value_cols, grid), HIST_KEYS[1:],
-                                value_cols, grid, RATE_RANGE_S, partitions=sample_tasks(spark, data_dir))
+    return series.counter_rates(samples_for(spark, data_dir, value_cols, grid), HIST_KEYS[1:],
+                                value_cols, grid, RATE_RANGE_S)
 
 
 def instant_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,11 +244,7 @@ def dashboard_trailing_hour(spark: SparkSession, data_dir: str,
     end = SPAN.end
     start = end - dt.timedelta(seconds=span_s)
     trailing = series.Grid(start, end, SPAN.step_s)
-    # The windows of the hour's first ticks read the five minutes before it.
-    samples = scrape_samples(spark, data_dir, ("requests",)).filter(
-        F.col("ts") >= F.lit(start - dt.timedelta(seconds=RATE_RANGE_S)))
-    return (series.counter_rates(samples, HIST_KEYS[1:], ("requests",), trailing, RATE_RANGE_S,
-                                 partitions=sample_tasks(spark, data_dir))
+    return (_rates_wide(spark, data_dir, ("requests",), trailing)
             .groupBy("handler", "t").agg(F.sum("requests").alias("value")))
 
 

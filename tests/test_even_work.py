@@ -41,3 +41,22 @@ def test_only_samples_that_the_ticks_look_back_on_are_kept(spark):
     samples = spark.createDataFrame([(start + dt.timedelta(hours=h),) for h in range(6)], "ts timestamp")
     grid = series.Grid(start + dt.timedelta(hours=2), start + dt.timedelta(hours=3))
     assert series._needed(samples, "ts", grid, 300 * series.US).count() == 2
+
+
+def test_samples_in_lists_give_the_same_values_as_rows_across_slabs_and_restarts(spark):
+    at = lambda s: service.SPAN.start + dt.timedelta(seconds=s)
+    served = [(100, 1, 200, 0.01), (3590, 1, 200, 0.3), (3650, 1, 500, None), (7300, 2, 200, 2.0), (7400, 2, 200, 0.02)]
+    failed = {3660, 7200, 7260}
+    tables = {
+        "probes": spark.createDataFrame([(at(s), scrape.SERVICE_JOB, "api-1", s not in failed) for s in range(60, 11000, 60)], SCHEMAS["probes"]),
+        "request_log": spark.createDataFrame([(at(s), scrape.SERVICE_JOB, "api-1", run, "/health", "GET", status, took)
+                                              for s, run, status, took in served], SCHEMAS["request_log"])}
+    keys, columns = service.HIST_KEYS[1:], scrape.VALUE_COLS
+    lists, rows = service.samples_for(spark, tables), service.scrape_samples(spark, tables)
+    # One row per counter and hour, not per scrape: the 5xx counter begins in the second hour and ends with its run,
+    # which the third hour looks back on; the fourth hour has the new run only.
+    assert [n for _, n in sorted(lists.groupBy("_slab").count().collect())] == [1, 2, 2, 1]
+    for of in (lambda s: series.counter_rates(s, keys, columns, service.SPAN),
+               lambda s: series.instant_values(s, keys, columns, service.SPAN, end_col="next_fail_pt")):
+        found, expected = sorted(of(lists).collect()), sorted(of(rows).collect())
+        assert found == expected and len(found) > 500

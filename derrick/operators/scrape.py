@@ -13,32 +13,34 @@ All 14 series of such a row share their scrape times, so every later window
 runs once per row instead of once per series; :func:`to_long` gives the
 one-series-per-row form.
 
-Plan: log rows are deduplicated and assigned to the scrape interval that
-ends at or after them with one shuffle on (instance, 15-second block), which
-also spreads a hot instance over its time blocks.  Per-interval counts are
-aggregated map-side.  Then the counts of each instance and hour slab meet its
+Plan: log rows are deduplicated and counted for the first scrape at or after
+them with one shuffle on (instance, 15-second block), which
+also spreads a hot instance over its time blocks.  Then the counts of each instance and hour slab meet its
 scrapes, with every counter's total before the slab, and become running totals there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from derrick.functions.labels import (EXCLUDED_HANDLERS, LATENCY_BOUNDS, handler_label,
                                       status_class)
-from derrick.operators.observations import bucket_counts
-from derrick.operators.series import US, label_codes, slabs_of
+from derrick.operators.observations import FINITE_BOUNDS, bucket_counts
+from derrick.operators.series import US, OnLists, label_codes, slabs_of
 from derrick.session import checkpointed
 
 SERVICE_JOB = "forecast-api"
 BLOCK_US = 15_000_000
 SERIES_KEYS = ("instance", "handler", "method", "status")
 SCRAPES_PER_TASK, LOG_ROWS_PER_TASK = 4000, 200_000
+GROUPS_PER_TASK = 8
 N_BUCKETS = len(LATENCY_BOUNDS)
 VALUE_COLS = ("requests",) + tuple(f"b{i}" for i in range(N_BUCKETS))
 
@@ -83,12 +85,7 @@ def _of_job(log: DataFrame, job: str) -> DataFrame:
 
 
 def _log_rows(log: DataFrame, job: str) -> DataFrame:
-    """Log rows of the job with a status, exact repeats once, keyed by time block.
-
-    The shuffle on (instance, block) serves both the repeat removal (the block
-    is derived from ts, so it is part of the whole row) and the join to the
-    scrape intervals, so the log is shuffled once, to tasks of a bounded number of rows.
-    """
+    """Log rows of the job with a status, exact repeats once, shuffled to tasks of a bounded number of rows."""
     rows = _of_job(log, job).withColumn("blk", F.floor(F.col("lt") / F.lit(BLOCK_US)))
     return rows.repartition(_tasks(log, LOG_ROWS_PER_TASK), "instance", "blk").dropDuplicates()
 
@@ -111,22 +108,76 @@ def _interval_counts(p: DataFrame, log: DataFrame, job: str, excluded: Sequence[
     """The log summed up per scrape interval, run and series, with the time lt of the newest row.
 
     Rows of excluded handlers have counted = false: they too show which run
-    answers.  Several steps read this table, so it is stored once and the log isn't
-    read again for each.
+    answers.  ``newest`` marks the rows that may hold an interval's newest log row.  An interval that
+    reaches over two blocks may have two rows for a series, to be added up.  Several steps read
+    this table, so it is stored once and the log isn't read again for each.
     """
-    rows = _log_rows(log, job).join(_intervals(p, log, job), ["instance", "blk"]).filter(
-        (F.col("lt") > F.col("lo")) & (F.col("lt") <= F.col("pt")))
-    return checkpointed(_summed(rows, ["pt"], excluded, value_cols))
+    tasks = _tasks(log, LOG_ROWS_PER_TASK)
+    # Groups of blocks: one instance's block alone has too few rows to be worth a call.
+    group = F.pmod(F.xxhash64("instance", "blk"), F.lit(tasks * GROUPS_PER_TASK))
+    rows = (_of_job(log, job).withColumn("blk", F.floor(F.col("lt") / F.lit(BLOCK_US)))
+            .select(group.alias("_group"), "instance", "lt", *_labels(excluded), "duration_s", "status_code", F.col("handler").alias("path"))
+            .repartition(tasks, "_group"))
+    scrapes = _intervals(p, log, job).select(group.alias("_group"), "instance", "pt").repartition(tasks, "_group")
+    schema = ("instance string, pt long, run_id long, counted boolean, handler string, method string, status string, "
+              "lt long, newest boolean" + "".join(f", {c} long" for c in value_cols))
+    counts = rows.groupBy("_group").cogroup(scrapes.groupBy("_group"))
+    return checkpointed(counts.applyInArrow(lambda r, s: _counted(r, s, value_cols), schema))
+
+
+def _counted(rows: pa.Table, scrapes: pa.Table, value_cols: Sequence[str]) -> pa.Table:
+    """Log rows, exact repeats once, summed up per run, series and the first scrape of their instance at or after them."""
+    if not len(rows) or not len(scrapes):
+        return pa.table({})
+    hosts = pc.unique(scrapes["instance"])
+    host, pt = pc.index_in(scrapes["instance"], hosts).to_numpy(), scrapes["pt"].to_numpy()
+    at = np.lexsort((pt, host))
+    host, pt = host[at], pt[at]
+    of, lt = pc.index_in(rows["instance"], hosts).fill_null(-1).to_numpy(), rows["lt"].to_numpy()
+    start = min(pt[0], pt.min(), lt.min())
+    width = max(pt.max(), lt.max()) - start + 1
+    scrape = np.searchsorted(host * width + pt - start, of * width + lt - start)
+    seen = np.flatnonzero((of >= 0) & (host[np.minimum(scrape, len(host) - 1)] == of) & (scrape < len(host)))
+    # The rows in order of scrape, counter and time.
+    series = label_codes(rows, ["run_id", "counted", "handler", "method", "status"])
+    order = seen[np.lexsort((lt[seen], series[seen], scrape[seen]))]
+    order = order[_first_of_repeats(rows, order, series, scrape, lt)]
+    scrape, series, lt = scrape[order], series[order], lt[order]
+    new = np.append(True, (scrape[1:] != scrape[:-1]) | (series[1:] != series[:-1]))[:len(order)]
+    group, last = np.cumsum(new) - 1, np.flatnonzero(np.append(new[1:], True)[:len(order)])
+    found = rows.select(["instance", "run_id", "counted", "handler", "method", "status", "lt"]).take(pa.array(order[last]))
+    by_time = np.lexsort((found["run_id"].fill_null(-2 ** 63).to_numpy(), lt[last], scrape[last]))
+    newest = np.zeros(len(last), bool)
+    newest[by_time[np.append(scrape[last][by_time][1:] != scrape[last][by_time][:-1], True)[:len(last)]]] = True
+    # Cumulative buckets; a row without a duration is in none.
+    took = rows["duration_s"].take(pa.array(order))
+    timed = took.is_valid().to_numpy()
+    bucket = np.searchsorted(FINITE_BOUNDS, took.fill_null(0).to_numpy())
+    buckets = np.bincount((group * N_BUCKETS + bucket)[timed], minlength=len(last) * N_BUCKETS).reshape(-1, N_BUCKETS).cumsum(axis=1)
+    values = dict(zip(VALUE_COLS, [np.bincount(group, minlength=len(last)), *buckets.T]))
+    for name, column in {"pt": pt[scrape[last]], "newest": newest, **{c: values[c] for c in value_cols}}.items():
+        found = found.append_column(name, pa.array(column))
+    return found
+
 
+def _first_of_repeats(rows: pa.Table, order: np.ndarray, *sorted_by: np.ndarray) -> np.ndarray:
+    """Whether each row isn't a repeat of an earlier one; only rows that tie in the sort order are compared."""
+    tie = np.logical_and.reduce([c[order[1:]] == c[order[:-1]] for c in sorted_by])
+    tied = np.flatnonzero(np.append(tie, False)[:len(order)] | np.append(False, tie)[:len(order)])
+    keep = np.ones(len(order), bool)
+    if len(tied):
+        same = rows.take(pa.array(order[tied]))
+        took = pc.add(same["duration_s"], 0.0)  # -0.0 equals 0.0
+        same = same.drop_columns("duration_s").append_column("duration_s", took).append_column("at", pa.array(tied))
+        keep[tied] = False
+        keep[same.group_by([c for c in same.column_names if c != "at"], use_threads=False).aggregate([("at", "min")])["at_min"].to_numpy()] = True
+    return keep
 
-def _summed(rows: DataFrame, by: list[str], excluded: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
+
+def _labels(excluded: Sequence[str]) -> list[Column]:
     counted = F.coalesce(~F.col("handler").isin(*excluded), F.lit(False))
-    values = dict(zip(VALUE_COLS, [F.count(F.lit(1)).alias("requests"), *bucket_counts()]))
-    return (rows.select("instance", *by, "run_id", "lt", "duration_s", counted.alias("counted"),
-                        handler_label("handler").alias("handler"), "method",
-                        status_class("status_code").alias("status"))
-            .groupBy("instance", *by, "run_id", "counted", "handler", "method", "status")
-            .agg(F.max("lt").alias("lt"), *[values[c] for c in value_cols]))
+    return [F.col("run_id"), counted.alias("counted"), handler_label("handler").alias("handler"), F.col("method"),
+            status_class("status_code").alias("status")]
 
 
 def served_totals(log: DataFrame, by: Column, name: str, job: str = SERVICE_JOB,
@@ -136,12 +187,15 @@ def served_totals(log: DataFrame, by: Column, name: str, job: str = SERVICE_JOB,
 
     As in the counters, rows of excluded handlers have counted = false.
     """
-    return _summed(_log_rows(log, job).withColumn(name, by), [name], excluded, value_cols)
+    values = dict(zip(VALUE_COLS, [F.count(F.lit(1)).alias("requests"), *bucket_counts()]))
+    return (_log_rows(log, job).withColumn(name, by).select("instance", name, "lt", "duration_s", *_labels(excluded))
+            .groupBy("instance", name, "run_id", "counted", "handler", "method", "status")
+            .agg(F.max("lt").alias("lt"), *[values[c] for c in value_cols]))
 
 
 def _scrape_runs(p: DataFrame, counts: DataFrame) -> DataFrame:
     """Every scrape with the run current at it: the run of the latest log row up to it."""
-    last_run = (counts.groupBy("instance", "pt")
+    last_run = (counts.filter("newest").groupBy("instance", "pt")
                 .agg(F.max_by("run_id", F.struct("lt", "run_id")).alias("_run")))
     w = Window.partitionBy("instance").orderBy("pt").rowsBetween(Window.unboundedPreceding, 0)
     return (p.join(last_run, ["instance", "pt"], "left")
@@ -206,13 +260,17 @@ def listed_samples(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB,
                    excluded: Sequence[str] = EXCLUDED_HANDLERS,
                    value_cols: Sequence[str] = VALUE_COLS,
                    earlier: DataFrame | None = None,
-                   between: tuple[int, int] | None = None, back_s: int = 0) -> DataFrame:
+                   between: tuple[int, int] | None = None, back_s: int = 0,
+                   then: Callable[[T.StructType], OnLists] | None = None) -> DataFrame:
     """The counter samples of each series and hour slab as lists in order of time.
 
     Columns: job, instance, handler, method, status, _slab, and the lists ts (scrape times in
     micros), run_id, next_fail_pt and ``value_cols``.  A slab also has the samples of the
     ``back_s`` seconds before it, for values that look back.
 
+    ``then`` takes the schema of these columns and gives an operator on them.  Its rows are returned
+    instead, worked out where the lists are, which are far larger than what they are made of.
+
     Where the tables are only the later part of a longer record, ``earlier``
     holds what :func:`served_totals` found in the part before: the counters go on
     from there.  ``between`` are two times in micros outside of which no samples are needed.
@@ -220,18 +278,19 @@ def listed_samples(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB,
     Most counters stand still at most scrapes.  So only the counts that changed one
     are shuffled, with its total before the slab, and meet the scrapes of their instance and slab there.
     """
-    p = probe_table(probes, job)
+    p = checkpointed(probe_table(probes, job))
     if between is not None:
         log = log.filter(F.col("ts") <= F.timestamp_micros(F.lit(between[1])))
     counts = _interval_counts(p, log, job, excluded, value_cols)
     if earlier is not None:
         first_scrape = p.groupBy("instance").agg(F.min("pt").alias("pt"))
-        counts = counts.unionByName(earlier.join(first_scrape, "instance").select(*counts.columns))
+        counts = counts.unionByName(earlier.withColumn("newest", F.lit(True)).join(first_scrape, "instance").select(*counts.columns))
     scrapes = (_scrape_runs(p, counts)
                .filter(F.col("ok") & F.col("run_id").isNotNull())
                .select("instance", "pt", "run_id", "next_fail_pt"))
     if between is not None:
         scrapes = scrapes.filter(F.col("pt").between(*between))
+    scrapes = checkpointed(scrapes)
 
     back_us, run_keys, values = back_s * US, [*SERIES_KEYS, "run_id"], list(value_cols)
     slabs = slabs_of(F.col("pt"), back_us)
@@ -243,8 +302,16 @@ def listed_samples(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB,
     # Renamed, as Spark can't tell two tables apart that come from the same probes.
     scrapes = scrapes.select("*", F.explode(slabs)).toDF("instance", "pt", "run_id", "next_fail_pt", "_slab")
     scrapes = scrapes.repartition(tasks, "instance", "_slab").groupBy("instance", "_slab")
-    schema = (", ".join(f"{k} string" for k in SERIES_KEYS) + ", _slab long, ts array<long>, run_id array<long>, "
-              "next_fail_pt array<long>, " + ", ".join(f"{c} array<double>" for c in values))
+    schema = T.StructType.fromDDL(", ".join(f"{k} string" for k in SERIES_KEYS) + ", _slab long, ts array<long>, run_id array<long>, "
+                                  "next_fail_pt array<long>, " + ", ".join(f"{c} array<double>" for c in values))
+    if then is not None:
+        found = then(schema)
+
+        def evaluated(c: pa.Table, s: pa.Table) -> pa.Table:
+            parts = list(found.rows(_sample_lists(c, s, values)))
+            return pa.concat_tables(parts) if parts else pa.table({})
+
+        return changes.cogroup(scrapes).applyInArrow(evaluated, found.schema).withColumn("t", F.timestamp_micros("t"))
     lists = changes.cogroup(scrapes).applyInArrow(lambda c, s: _sample_lists(c, s, values), schema)
     return lists.select(F.lit(job).alias("job"), "*")
 
@@ -252,7 +319,8 @@ def listed_samples(log: DataFrame, probes: DataFrame, job: str = SERVICE_JOB,
 def _totals_before(increments: DataFrame, scrapes: DataFrame, slabs: Column, run_keys: list[str],
                    values: list[str]) -> DataFrame:
     """For each slab in which a run is scraped, its counters' totals of the counts that the slab doesn't get."""
-    by_slab = increments.groupBy(*run_keys, F.element_at(slabs, -1).alias("_slab")).agg(*[F.sum(c).alias(c) for c in values])
+    by_slab = checkpointed(increments.groupBy(*run_keys, F.element_at(slabs, -1).alias("_slab"))
+                           .agg(*[F.sum(c).alias(c) for c in values]))
     life = scrapes.groupBy("instance", "run_id").agg(F.min(F.element_at(slabs, 1)).alias("_from"),
                                                      F.max(F.element_at(slabs, -1)).alias("_to"))
     later = (by_slab.groupBy(*run_keys).agg(F.min("_slab").alias("_first")).join(life, ["instance", "run_id"])

@@ -23,7 +23,7 @@ evaluates its ticks alone; the copies add look-back / slab of the samples
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,6 +80,29 @@ SLAB_S = 3600
 LISTS_AT_ONCE = 200
 
 
+@dataclass(frozen=True)
+class OnLists:
+    """An operator on samples that come as lists (see :func:`is_listed`), to be applied where the lists are made.
+
+    ``schema`` is that of its rows, with t in micros.
+    """
+
+    schema: T.StructType
+    time_col: str
+    lists: list[str]
+    evaluate: Callable[..., pa.Table]
+
+    def rows(self, samples: pa.Table) -> Iterator[pa.Table]:
+        """The operator's rows, worked out for a few series at a time."""
+        for begin in range(0, len(samples), LISTS_AT_ONCE):
+            part = samples.slice(begin, LISTS_AT_ONCE).combine_chunks()
+            flat = lambda c: part[c].combine_chunks().flatten()
+            row = np.repeat(np.arange(len(part)), pc.list_value_length(part[self.time_col]).to_numpy())
+            if len(row):
+                yield self.evaluate(part, row, flat(self.time_col).to_numpy(), row, part["_slab"].to_numpy()[row],
+                                    [flat(c).to_numpy(zero_copy_only=False) for c in self.lists])
+
+
 def _with_time(samples: DataFrame, time_col: str) -> DataFrame:
     return samples.withColumn("_ts", F.unix_micros(F.col(time_col)))
 
@@ -124,7 +147,7 @@ def instant_values(samples: DataFrame, keys: Sequence[str], value_cols: Sequence
     (at or after the slab's end) would have allowed.
     """
     if is_listed(samples, time_col):
-        return _listed_values(samples, keys, value_cols, grid, lookback_s, time_col, end_col, slab_s)
+        return _from_lists(samples, values_of_lists(samples.schema, keys, value_cols, grid, lookback_s, time_col, end_col, slab_s))
     s = _slabbed(_needed(samples, time_col, grid, lookback_s * US), lookback_s * US, slab_s)
     if partitions is not None:
         s = s.repartition(partitions, *keys, "_slab")
@@ -140,12 +163,11 @@ def instant_values(samples: DataFrame, keys: Sequence[str], value_cols: Sequence
     return s.select(*keys, F.timestamp_micros("_t").alias("t"), *value_cols, *carry)
 
 
-def _listed_values(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[str], grid: Grid, lookback_s: int,
-                   time_col: str, end_col: str | None, slab_s: int) -> DataFrame:
-    """:func:`instant_values` of samples that come as lists."""
+def values_of_lists(samples: T.StructType, keys: Sequence[str], value_cols: Sequence[str], grid: Grid, lookback_s: int = 300,
+                    time_col: str = "ts", end_col: str | None = None, slab_s: int = SLAB_S,
+                    sum_by: Sequence[str] | None = None) -> OnLists:
+    """:func:`instant_values` of samples that come as lists; ``sum_by`` is that of :func:`counter_rates`."""
     value_cols = list(value_cols)
-    schema = T.StructType([*[samples.schema[k] for k in keys], T.StructField("t", T.LongType()),
-                           *[T.StructField(c, samples.schema[c].dataType.elementType) for c in value_cols]])
 
     def evaluate(labels, row, ts, number, slab, values):
         until = ts + lookback_s * US
@@ -153,17 +175,30 @@ def _listed_values(samples: DataFrame, keys: Sequence[str], value_cols: Sequence
             end = values.pop()  # NaN where the series goes on
             until = np.where(end <= until, end - 1, until).astype("int64")
         last, t = _decided(ts, np.append(number[1:] == number[:-1], False), until, slab * slab_s * US, grid, slab_s)
-        found = labels.select(list(keys)).take(pa.array(row[last])).append_column("t", pa.array(t))
-        for c, v in zip(value_cols, values):
-            found = found.append_column(c, pa.array(v[last]))
-        return found
+        return _labelled(labels, keys, row[last], t, dict(zip(value_cols, (pa.array(v[last]) for v in values))), sum_by)
+
+    schema = _result(samples, keys if sum_by is None else sum_by, [(c, samples[c].dataType.elementType) for c in value_cols])
+    return OnLists(schema, time_col, value_cols + ([end_col] if end_col else []), evaluate)
 
-    return _from_lists(samples, time_col, value_cols + ([end_col] if end_col else []), schema, evaluate)
+
+def _result(samples: T.StructType, labels: Sequence[str], values: list[tuple[str, T.DataType]]) -> T.StructType:
+    return T.StructType([*[samples[k] for k in labels], T.StructField("t", T.LongType()), *[T.StructField(*v) for v in values]])
+
+
+def _labelled(labels: pa.Table, keys: Sequence[str], row: np.ndarray, t: np.ndarray, values: dict[str, pa.Array],
+              sum_by: Sequence[str] | None) -> pa.Table:
+    """Values at ticks with the labels of their series, or summed up per tick and ``sum_by``."""
+    of = {k: labels[k].take(pa.array(row)) for k in (keys if sum_by is None else sum_by)}
+    found = pa.table({**of, "t": t, **values})
+    if sum_by is None:
+        return found
+    sums = found.group_by([*of, "t"], use_threads=False).aggregate([(c, "sum") for c in values])
+    return sums.select([*of, "t", *[f"{c}_sum" for c in values]]).rename_columns(found.column_names)
 
 
 def counter_rates(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
                   grid: Grid, range_s: int = 300, time_col: str = "ts",
-                  slab_s: int = SLAB_S, partitions: int | None = None) -> DataFrame:
+                  slab_s: int = SLAB_S, partitions: int | None = None, sum_by: Sequence[str] | None = None) -> DataFrame:
     """Per-second rate of counters over the closed window [t - range, t] at each tick.
 
     For the n >= 2 samples in the window (times in seconds):
@@ -182,37 +217,42 @@ def counter_rates(samples: DataFrame, keys: Sequence[str], value_cols: Sequence[
     ``partitions`` is the number of tasks.  Without it Spark goes by the stored size of
     the samples, which repeat so much that a task may get millions of them.
     Samples that come as lists (see :func:`is_listed`) are evaluated where they are.
+
+    For callers that add up the rates of many series, ``sum_by`` names the labels to keep: rates that
+    are equal in them and evaluated together are returned as one row with their sum.
     """
     keys, value_cols = list(keys), list(value_cols)
     r_us = range_s * US
-    schema = lambda df: T.StructType([*[df.schema[k] for k in keys], T.StructField("t", T.LongType()),
-                                      *[T.StructField(c, T.DoubleType()) for c in value_cols]])
-
-    def evaluate(labels: pa.Table, row: np.ndarray, ts: np.ndarray, number: np.ndarray, slab: np.ndarray,
-                 values: list[np.ndarray]) -> pa.Table:
-        last, t, rates = _rates(ts, number, slab * slab_s * US, values, grid, range_s, slab_s)
-        found = labels.select(keys).take(pa.array(row[last])).append_column("t", pa.array(t))
-        for c, rate in zip(value_cols, rates):
-            found = found.append_column(c, pa.array(rate, from_pandas=True))
-        return found
-
     if is_listed(samples, time_col):
-        return _from_lists(samples, time_col, value_cols, schema(samples), evaluate)
+        return _from_lists(samples, rates_of_lists(samples.schema, keys, value_cols, grid, range_s, time_col, slab_s, sum_by))
     s = _slabbed(_needed(samples, time_col, grid, r_us), r_us, slab_s).select(
         *keys, "_slab", "_ts", *[F.col(c).cast("double").alias(c) for c in value_cols])
     part = [*(["instance"] if "instance" in keys else keys), "_slab"]
     if partitions is not None:
         s = s.repartition(partitions, *part)
+    found = rates_of_lists(s.schema, keys, value_cols, grid, range_s, time_col, slab_s, sum_by)
 
     def rates(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         series, ts = label_codes(group, keys), group["_ts"].to_numpy()
         order = np.lexsort((ts, series))
         series = series[order]
-        return evaluate(group, order, ts[order], np.cumsum(np.append(0, series[1:] != series[:-1])),
-                        group["_slab"].to_numpy(), [group[c].to_numpy()[order] for c in value_cols])
+        return found.evaluate(group, order, ts[order], np.cumsum(np.append(0, series[1:] != series[:-1])),
+                              group["_slab"].to_numpy(), [group[c].to_numpy()[order] for c in value_cols])
+
+    return s.groupBy(*part).applyInArrow(rates, found.schema).withColumn("t", F.timestamp_micros("t"))
 
-    return s.groupBy(*part).applyInArrow(rates, schema(s)).withColumn("t", F.timestamp_micros("t"))
+
+def rates_of_lists(samples: T.StructType, keys: Sequence[str], value_cols: Sequence[str], grid: Grid, range_s: int = 300,
+                   time_col: str = "ts", slab_s: int = SLAB_S, sum_by: Sequence[str] | None = None) -> OnLists:
+    """:func:`counter_rates` of samples that come as lists."""
+    def evaluate(labels: pa.Table, row: np.ndarray, ts: np.ndarray, number: np.ndarray, slab: np.ndarray,
+                 values: list[np.ndarray]) -> pa.Table:
+        last, t, rates = _rates(ts, number, slab * slab_s * US, values, grid, range_s, slab_s)
+        return _labelled(labels, keys, row[last], t, {c: pa.array(r, from_pandas=True) for c, r in zip(value_cols, rates)}, sum_by)
+
+    schema = _result(samples, keys if sum_by is None else sum_by, [(c, T.DoubleType()) for c in value_cols])
+    return OnLists(schema, time_col, list(value_cols), evaluate)
 
 
 def label_codes(rows: pa.Table, labels: Sequence[str]) -> np.ndarray:
@@ -272,22 +312,13 @@ def is_listed(samples: DataFrame, time_col: str = "ts") -> bool:
     return isinstance(samples.schema[time_col].dataType, T.ArrayType)
 
 
-def _from_lists(samples: DataFrame, time_col: str, lists: Sequence[str], schema: T.StructType, evaluate) -> DataFrame:
-    """Applies ``evaluate`` to a few listed series at a time."""
-    labels = [f.name for f in schema if f.name in samples.columns and f.name not in lists]
-
+def _from_lists(samples: DataFrame, found: OnLists) -> DataFrame:
     def each(batches):
         for batch in batches:
-            for begin in range(0, batch.num_rows, LISTS_AT_ONCE):
-                part = pa.Table.from_batches([batch.slice(begin, LISTS_AT_ONCE)]).combine_chunks()
-                flat = lambda c: part[c].combine_chunks().flatten()
-                row = np.repeat(np.arange(len(part)), pc.list_value_length(part["_ts"]).to_numpy())
-                if len(row):
-                    yield from evaluate(part, row, flat("_ts").to_numpy(), row, part["_slab"].to_numpy()[row],
-                                        [flat(c).to_numpy(zero_copy_only=False) for c in lists]).to_batches()
-
-    s = samples.select(*labels, "_slab", F.col(time_col).alias("_ts"), *lists)
-    return s.mapInArrow(each, schema).withColumn("t", F.timestamp_micros("t"))
+            for part in found.rows(pa.Table.from_batches([batch])):
+                yield from part.to_batches()
+
+    return samples.mapInArrow(each, found.schema).withColumn("t", F.timestamp_micros("t"))
 
 
 def with_bucket_quantile(df: DataFrame, bounds: Sequence[float], count_cols: Sequence[str],

@@ -71,11 +71,12 @@ def scrape_samples(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_C
                                       read_table(spark, data_dir, "probes"), value_cols=value_cols)
 
 
-def samples_for(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS, grid: series.Grid = SPAN) -> DataFrame:
-    """The samples that rates and instant values on ``grid`` need, as lists for each series and slab."""
+def samples_for(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS, grid: series.Grid = SPAN, then=None) -> DataFrame:
+    """The samples that rates and instant values on ``grid`` need, as lists for each series and slab, or what ``then`` makes of them."""
     back_s = max(RATE_RANGE_S, LOOKBACK_S)
     return scrape.listed_samples(read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "probes"),
-                                 value_cols=value_cols, between=(grid.start_us - back_s * series.US, grid.end_us), back_s=back_s)
+                                 value_cols=value_cols, between=(grid.start_us - back_s * series.US, grid.end_us), back_s=back_s,
+                                 then=then)
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,16 +96,19 @@ def long_samples(samples: DataFrame) -> DataFrame:
         "metric", "job", "instance", "handler", "method", "status", "le", "ts", "value")
 
 
-def _instant_wide(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS) -> DataFrame:
-    return series.instant_values(samples_for(spark, data_dir, value_cols), HIST_KEYS[1:],
-                                 value_cols, SPAN, LOOKBACK_S, end_col="next_fail_pt")
+def _instant_wide(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS, sum_by=None) -> DataFrame:
+    return samples_for(spark, data_dir, value_cols, then=lambda lists: series.values_of_lists(
+        lists, HIST_KEYS[1:], value_cols, SPAN, LOOKBACK_S, end_col="next_fail_pt", sum_by=sum_by))
 
 
 def _rates_wide(spark: SparkSession, data_dir: str, value_cols=scrape.VALUE_COLS,
-                grid: series.Grid = SPAN) -> DataFrame:
-    """Rates of the named value columns only: the others are never counted or shuffled."""
-    return series.counter_rates(samples_for(spark, data_dir, value_cols, grid), HIST_KEYS[1:],
-                                value_cols, grid, RATE_RANGE_S)
+                grid: series.Grid = SPAN, sum_by=None) -> DataFrame:
+    """Rates of the named value columns only: the others are never counted or shuffled.
+
+    With ``sum_by``, rates that are equal in these labels are summed up as far as they are evaluated together.
+    """
+    return samples_for(spark, data_dir, value_cols, grid, lambda lists: series.rates_of_lists(
+        lists, HIST_KEYS[1:], value_cols, grid, RATE_RANGE_S, sum_by=sum_by))
 
 
 def instant_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,19 +134,19 @@ def _with_quantile(df: DataFrame, q, out: str = "value") -> DataFrame:
 def histogram_quantile(spark: SparkSession, data_dir: str,
                        qs=(0.5, 0.9, 0.95, 0.99)) -> DataFrame:
     """Latency quantiles per route and tick from the five-minute bucket rates."""
-    sums = _bucket_sums(_rates_wide(spark, data_dir, BUCKET_COLS), ["handler", "t"])
+    sums = _bucket_sums(_rates_wide(spark, data_dir, BUCKET_COLS, sum_by=["handler"]), ["handler", "t"])
     per_q = sums.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
     return _with_quantile(per_q, F.col("q")).select("handler", "t", "q", "value")
 
 
 def total_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of all current request counters at each tick."""
-    return (_instant_wide(spark, data_dir, ("requests",)).groupBy("t")
+    return (_instant_wide(spark, data_dir, ("requests",), sum_by=[]).groupBy("t")
             .agg(F.sum("requests").alias("value")))
 
 
 def _error_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return error_ratio_from(_rates_wide(spark, data_dir, ("requests",)))
+    return error_ratio_from(_rates_wide(spark, data_dir, ("requests",), sum_by=["status"]))
 
 
 def error_ratio_from(rates: DataFrame) -> DataFrame:
@@ -162,7 +166,7 @@ def error_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latency_p95_from(_rates_wide(spark, data_dir, BUCKET_COLS))
+    return latency_p95_from(_rates_wide(spark, data_dir, BUCKET_COLS, sum_by=[]))
 
 
 def latency_p95_from(rates: DataFrame) -> DataFrame:
@@ -190,7 +194,7 @@ def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_rate_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per second per route at each tick."""
-    return request_rate_from(_rates_wide(spark, data_dir, ("requests",)))
+    return request_rate_from(_rates_wide(spark, data_dir, ("requests",), sum_by=["handler"]))
 
 
 def request_rate_from(rates: DataFrame) -> DataFrame:
@@ -200,7 +204,7 @@ def request_rate_from(rates: DataFrame) -> DataFrame:
 
 def latency_p95_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """95th-percentile latency per route at each tick."""
-    return latency_p95_by_handler_from(_rates_wide(spark, data_dir, BUCKET_COLS))
+    return latency_p95_by_handler_from(_rates_wide(spark, data_dir, BUCKET_COLS, sum_by=["handler"]))
 
 
 def latency_p95_by_handler_from(rates: DataFrame) -> DataFrame:
@@ -210,7 +214,7 @@ def latency_p95_by_handler_from(rates: DataFrame) -> DataFrame:
 
 def error_rate_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """4xx and 5xx requests per second per route, as named series."""
-    return error_rate_from(_rates_wide(spark, data_dir, ("requests",)))
+    return error_rate_from(_rates_wide(spark, data_dir, ("requests",), sum_by=["handler", "status"]))
 
 
 def error_rate_from(rates: DataFrame) -> DataFrame:
@@ -225,7 +229,7 @@ def error_rate_from(rates: DataFrame) -> DataFrame:
 
 def forecast_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """P50, P95 and P99 latency of the forecast route at each tick."""
-    return forecast_latency_from(_rates_wide(spark, data_dir, BUCKET_COLS))
+    return forecast_latency_from(_rates_wide(spark, data_dir, BUCKET_COLS, sum_by=["handler"]))
 
 
 def forecast_latency_from(rates: DataFrame) -> DataFrame:
@@ -244,7 +248,7 @@ def dashboard_trailing_hour(spark: SparkSession, data_dir: str,
     end = SPAN.end
     start = end - dt.timedelta(seconds=span_s)
     trailing = series.Grid(start, end, SPAN.step_s)
-    return (_rates_wide(spark, data_dir, ("requests",), trailing)
+    return (_rates_wide(spark, data_dir, ("requests",), trailing, ["handler"])
             .groupBy("handler", "t").agg(F.sum("requests").alias("value")))
 
 
@@ -344,7 +348,7 @@ def container_panels(spark: SparkSession, data_dir: str, grid: series.Grid = SPA
 
 def dashboard_stat_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four single-value panels at their latest non-NULL value, with colour band."""
-    wide = service_wide_series(_rates_wide(spark, data_dir))  # both rate panels from one pass
+    wide = service_wide_series(_rates_wide(spark, data_dir, sum_by=["status"]))  # both rate panels from one pass
     steps = {"total_requests": bands.TOTAL_REQUESTS_STEPS, "error_ratio": bands.ERROR_RATIO_STEPS,
              "latency_p95": bands.LATENCY_P95_STEPS}
     rated = wide.select("t", F.stack(F.lit(2), F.lit("error_ratio"), F.col("ratio"),

@@ -60,3 +60,26 @@ def test_samples_in_lists_give_the_same_values_as_rows_across_slabs_and_restarts
                lambda s: series.instant_values(s, keys, columns, service.SPAN, end_col="next_fail_pt")):
         found, expected = sorted(of(lists).collect()), sorted(of(rows).collect())
         assert found == expected and len(found) > 500
+
+
+def test_rates_are_summed_up_where_they_are_worked_out(spark):
+    at = lambda s: service.SPAN.start + dt.timedelta(seconds=s)
+    tables = {
+        "probes": spark.createDataFrame([(at(s), scrape.SERVICE_JOB, "api-1", True) for s in range(60, 1000, 60)], SCHEMAS["probes"]),
+        "request_log": spark.createDataFrame([(at(s), scrape.SERVICE_JOB, "api-1", 1, path, "GET", status, 0.01) for s in range(50, 900, 100)
+                                              for path in ("/health", "/docs", "/") for status in (200, 500)], SCHEMAS["request_log"])}
+    total = lambda rates: {(r.status, r.t): round(r.value, 9) for r in rates.groupBy("status", "t").agg(F.sum("requests").alias("value")).collect()}
+    series_rates = service._rates_wide(spark, tables, ("requests",)).cache()
+    summed = service._rates_wide(spark, tables, ("requests",), sum_by=["status"]).cache()
+    assert summed.columns == ["status", "t", "requests"]
+    assert total(summed) == total(series_rates) and summed.count() * 3 == series_rates.count() > 0
+
+
+def test_repeated_log_rows_count_once_and_rows_that_differ_in_anything_count_each(spark):
+    at = lambda s: service.SPAN.start + dt.timedelta(seconds=s)
+    row = (at(50), scrape.SERVICE_JOB, "api-1", 1, "/made-up/a", "GET", 404, 0.01)  # paths made up for the test
+    rows = [row, row, row, (*row[:4], "/made-up/b", *row[5:]), (*row[:6], 405, 0.01), (*row[:7], 0.02), (*row[:7], None), (*row[:7], None)]
+    tables = {"probes": spark.createDataFrame([(at(60), scrape.SERVICE_JOB, "api-1", True)], SCHEMAS["probes"]),
+              "request_log": spark.createDataFrame(rows, SCHEMAS["request_log"])}
+    [found] = service.scrape_samples(spark, tables).collect()
+    assert (found.handler, found.status, found.requests, found.b0, found.b1, found.b2, found.b12) == ("none", "4xx", 5, 0, 3, 4, 4)

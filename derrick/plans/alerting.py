@@ -75,13 +75,13 @@ def alert_service_down(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_high_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """HighErrorRate: the 5xx share stays above 5% for two minutes."""
-    cond = _service_wide_conditions(service._rates_wide(spark, data_dir), ("error",))
+    cond = _service_wide_conditions(service._rates_wide(spark, data_dir, sum_by=["status"]), ("error",))
     return alerts.alert_states(cond, SPAN)
 
 
 def alert_high_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """HighLatency: the overall P95 stays above one second for two minutes."""
-    cond = _service_wide_conditions(service._rates_wide(spark, data_dir), ("latency",))
+    cond = _service_wide_conditions(service._rates_wide(spark, data_dir, sum_by=["status"]), ("latency",))
     return alerts.alert_states(cond, SPAN)
 
 
@@ -104,7 +104,7 @@ def alert_history(spark: SparkSession, data_dir: str, grid: Grid = SPAN,
     ``open_rows`` are the history rows of the tick before the grid, whose runs go on.
     """
     cond = (availability_conditions(service.availability(spark, data_dir, grid))
-            .unionByName(_service_wide_conditions(service._rates_wide(spark, data_dir, grid=grid))))
+            .unionByName(_service_wide_conditions(service._rates_wide(spark, data_dir, grid=grid, sum_by=["status"]))))
     return alerts.alert_states(cond, grid, open_rows)
 
 

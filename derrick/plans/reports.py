@@ -63,7 +63,7 @@ def render_dashboard(spark: SparkSession, data_dir: str, view: Grid = VIEW) -> D
 
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the bad requests of each fired error or latency alert came from."""
-    holds = alerting.per_tick_conditions(service.service_wide_series(service._rates_wide(spark, data_dir)))
+    holds = alerting.per_tick_conditions(service.service_wide_series(service._rates_wide(spark, data_dir, sum_by=["status"])))
     fired = alerts.episodes(alerts.alert_states(holds, service.SPAN))
     return reports.incident_shares(service.request_observations(spark, data_dir), fired, alerts.HIGH_ERROR_RATE.name)
 
@@ -96,7 +96,7 @@ def backtest_alert_rules(spark: SparkSession, data_dir: str, thresholds: dict[st
     """How often the error and latency rules would have fired with other thresholds and hold times."""
     tried = spark.createDataFrame([(name, float(t)) for name, ts in (thresholds or THRESHOLDS).items() for t in ts],
                                   "alertname string, threshold double")
-    values = service.service_wide_series(service._rates_wide(spark, data_dir)).select("t", F.stack(
+    values = service.service_wide_series(service._rates_wide(spark, data_dir, sum_by=["status"])).select("t", F.stack(
         F.lit(2), F.lit(alerts.HIGH_ERROR_RATE.name), F.col("ratio"), F.lit(alerts.HIGH_LATENCY.name), F.col("p95")).alias("alertname", "value"))
     met = values.join(F.broadcast(tried), "alertname").filter(F.round("value", 9) > F.col("threshold"))  # settings: a few rows
     tick = F.unix_micros("t") / F.lit(service.SPAN.step_us)

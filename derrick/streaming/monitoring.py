@@ -143,7 +143,7 @@ class Monitor:
         samples = self.samples.read(self.spark, first - slabs.slabs_back(service.RATE_RANGE_S), last)
         tasks = scrape.tasks_for(self._landed("probes", first, last))
         rates = series.counter_rates(samples, scrape.SERIES_KEYS, scrape.VALUE_COLS, self._ticks(first, last, clock), service.RATE_RANGE_S,
-                                     partitions=tasks)
+                                     partitions=tasks, sum_by=["status"])
         self.rates.replace(service.service_wide_series(rates), first, last, batch_id)
 
     def watch(self, touched: dict[str, list[int]], batch_id: int) -> None:

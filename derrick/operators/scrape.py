@@ -39,7 +39,7 @@ from derrick.session import checkpointed
 SERVICE_JOB = "forecast-api"
 BLOCK_US = 15_000_000
 SERIES_KEYS = ("instance", "handler", "method", "status")
-SCRAPES_PER_TASK, LOG_ROWS_PER_TASK = 4000, 200_000
+SCRAPES_PER_TASK, UP_SAMPLES_PER_TASK, LOG_ROWS_PER_TASK = 4000, 100_000, 200_000
 GROUPS_PER_TASK = 8
 N_BUCKETS = len(LATENCY_BOUNDS)
 VALUE_COLS = ("requests",) + tuple(f"b{i}" for i in range(N_BUCKETS))
@@ -54,6 +54,11 @@ def tasks_for(probes: DataFrame) -> int:
     return _tasks(probes, SCRAPES_PER_TASK)
 
 
+def tasks_for_up(probes: DataFrame) -> int:
+    """Tasks for work on the up series of these scrapes, which has one small sample a scrape."""
+    return _tasks(probes, UP_SAMPLES_PER_TASK)
+
+
 def _tasks(rows: DataFrame, per_task: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // per_task)
 
@@ -66,6 +71,7 @@ def probe_table(probes: DataFrame, job: str = SERVICE_JOB) -> DataFrame:
     15 s, so its partition is bounded by the span, not by traffic.
     """
     p = (probes.filter(F.col("job") == job)
+         .repartition(tasks_for_up(probes), "instance")
          .dropDuplicates(["instance", "ts"])
          .select("instance", F.unix_micros("ts").alias("pt"), "ok"))
     w = Window.partitionBy("instance").orderBy("pt")

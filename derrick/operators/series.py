@@ -366,35 +366,45 @@ def with_bucket_quantile(df: DataFrame, bounds: Sequence[float], count_cols: Seq
 
 
 def recent_down(up: DataFrame, grid: Grid, range_s: int = 1800,
-                lookback_s: int = 300, slab_s: int = SLAB_S, inner_step_s: int = 15) -> DataFrame:
-    """Per instance and tick: the maximum over the steps of the last ``range_s`` of (up == 0).
+                lookback_s: int = 300, slab_s: int = SLAB_S, inner_step_s: int = 15, partitions: int | None = None) -> DataFrame:
+    """Per instance and tick: whether it was down within the last ``range_s``, as :func:`with_recent_down` finds it.
+
+    Each instance's ticks are generated from its own row.  Rows only where at least one point exists.
+    """
+    ticks = (up.select("instance").distinct()
+             .select("instance", F.explode(ticks_between(F.lit(grid.start_us), F.lit(grid.end_us), grid)).alias("_t"))
+             .select("instance", F.timestamp_micros("_t").alias("t")))
+    found = with_recent_down(ticks, up, grid, "value", range_s, lookback_s, slab_s, inner_step_s, partitions)
+    return found.filter(F.col("value").isNotNull())
+
+
+def with_recent_down(rows: DataFrame, up: DataFrame, grid: Grid, out: str, range_s: int = 1800, lookback_s: int = 300,
+                     slab_s: int = SLAB_S, inner_step_s: int = 15, partitions: int | None = None) -> DataFrame:
+    """Adds to rows of an instance and a tick t the maximum over the steps of the last ``range_s`` of (up == 0).
 
     At each inner step s (every multiple of ``inner_step_s``, whatever the grid) the point is 1
     when the latest up sample in [s - lookback, s] is 0, 0 when it is 1, and absent
-    without one.  The inner series is evaluated from the range before the grid on; each instance's ticks are generated from its own row (no join),
-    stacked with the inner points, and a range window per instance takes the
-    maximum.  The window partitions by instance and slab: each slab holds its
-    own ticks and copies of the points of the range before it.  Rows only
-    where at least one point exists.
+    without one.  The inner series is evaluated from the range before the grid on and
+    stacked with the rows (no join), and a range window per instance takes the
+    maximum, NULL without a point.  The window partitions by instance and slab: each slab holds its
+    own rows and copies of the points of the range before it.  ``partitions`` is the
+    number of tasks, as for :func:`counter_rates`.
     """
     first = (grid.start_us // US - range_s) // inner_step_s * inner_step_s
     steps = Grid(dt.datetime.fromtimestamp(first, dt.timezone.utc), grid.end, inner_step_s)
-    inner = (instant_values(up, ["instance"], ["value"], steps, lookback_s)
+    inner = (instant_values(up, ["instance"], ["value"], steps, lookback_s, partitions=partitions)
              .select("instance", F.unix_micros("t").alias("_s"),
                      (F.col("value") == 0.0).cast("double").alias("down"),
                      F.lit(False).alias("_tick")))
-    ticks = (up.select("instance").distinct()
-             .select("instance",
-                     F.explode(ticks_between(F.lit(grid.start_us), F.lit(grid.end_us), grid))
-                     .alias("_s"),
-                     F.lit(None).cast("double").alias("down"), F.lit(True).alias("_tick")))
+    ticks = rows.select("*", F.unix_micros("t").alias("_s"), F.lit(None).cast("double").alias("down"), F.lit(True).alias("_tick"))
     inner = inner.withColumn("_slab", F.explode(slabs_of(F.col("_s"), range_s * US, slab_s)))
     ticks = ticks.withColumn("_slab", F.floor(F.col("_s") / F.lit(slab_s * US)).cast("long"))
     w = (Window.partitionBy("instance", "_slab").orderBy("_s")
          .rangeBetween(-range_s * US, 0))
-    flagged = inner.unionByName(ticks).withColumn("value", F.max("down").over(w))
-    return (flagged.filter(F.col("_tick") & F.col("value").isNotNull())
-            .select("instance", F.timestamp_micros("_s").alias("t"), "value"))
+    both = ticks.unionByName(inner, allowMissingColumns=True)
+    if partitions is not None:
+        both = both.repartition(partitions, "instance", "_slab")
+    return both.withColumn(out, F.max("down").over(w)).filter("_tick").select(*rows.columns, out)
 
 
 def last_values(series: DataFrame, keys: Sequence[str], time_col: str = "t",

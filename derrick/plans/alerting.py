@@ -23,10 +23,11 @@ def _with_instance(df: DataFrame) -> DataFrame:
 
 def availability_conditions(availability: DataFrame) -> DataFrame:
     """APIDown and APIRecovered conditions from rows of instance, t, up and was_down."""
-    down = availability.filter(F.col("up") == 0.0).select("instance", "t", F.col("up").alias("value"))
-    back = availability.filter((F.col("up") == 1.0) & (F.col("was_down") > 0)).select(
-        "instance", "t", F.lit(1.0).alias("value"))
-    return alerts.rule_rows(down, alerts.SERVICE_DOWN).unionByName(alerts.rule_rows(back, alerts.SERVICE_RECOVERED))
+    of = lambda rule: F.struct(F.lit(rule.name).alias("alertname"), F.lit(rule.severity).alias("severity"), F.lit(rule.hold_s).alias("hold_s"))
+    rule = (F.when(F.col("up") == 0.0, of(alerts.SERVICE_DOWN))
+            .when((F.col("up") == 1.0) & (F.col("was_down") > 0), of(alerts.SERVICE_RECOVERED)))  # never both, so one pass does
+    held = availability.select(rule.alias("_r"), "instance", "t", F.col("up").alias("value")).filter(F.col("_r").isNotNull())
+    return held.select("_r.*", "instance", "t", "value")
 
 
 def _down_condition(spark: SparkSession, data_dir: str, grid: Grid = SPAN) -> DataFrame:
@@ -35,11 +36,8 @@ def _down_condition(spark: SparkSession, data_dir: str, grid: Grid = SPAN) -> Da
 
 
 def _recovered_condition(spark: SparkSession, data_dir: str, grid: Grid = SPAN) -> DataFrame:
-    up = service._service_status(spark, data_dir, grid).filter(F.col("value") == 1.0)
-    was_down = service.recent_downtime_flag(spark, data_dir, grid=grid).filter(F.col("value") > 0)
-    cond = up.join(was_down.select("instance", "t"), ["instance", "t"]).select(
-        "instance", "t", F.lit(1.0).alias("value"))
-    return alerts.rule_rows(cond, alerts.SERVICE_RECOVERED)
+    both = availability_conditions(service.availability(spark, data_dir, grid))
+    return both.filter(F.col("alertname") == alerts.SERVICE_RECOVERED.name)
 
 
 def _service_wide_conditions(rates: DataFrame, rules=("error", "latency")) -> DataFrame:

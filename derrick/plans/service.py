@@ -24,6 +24,7 @@ SPAN = series.Grid(dt.datetime(2026, 3, 15, 0, 0, tzinfo=UTC),
                    dt.datetime(2026, 3, 15, 6, 0, tzinfo=UTC), 15)
 RATE_RANGE_S = 300
 LOOKBACK_S = 300
+DOWNTIME_RANGE_S = 1800
 FINITE_BOUNDS = tuple(float(b) for b in LATENCY_BOUNDS if b != "+Inf")
 BUCKET_COLS = tuple(f"b{i}" for i in range(len(LATENCY_BOUNDS)))
 HIST_KEYS = ("job", "instance", "handler", "method", "status")
@@ -255,12 +256,17 @@ def dashboard_trailing_hour(spark: SparkSession, data_dir: str,
 # --- availability ------------------------------------------------------------
 
 def _up_samples(spark: SparkSession, data_dir: str, job: str = scrape.SERVICE_JOB) -> DataFrame:
-    return scrape.target_up(read_table(spark, data_dir, "probes")).filter(F.col("job") == job)
+    probes = read_table(spark, data_dir, "probes").repartition(_up_tasks(spark, data_dir), "instance")
+    return scrape.target_up(probes).filter(F.col("job") == job)
 
 
 def _service_status(spark: SparkSession, data_dir: str, grid: series.Grid = SPAN) -> DataFrame:
     return series.instant_values(_up_samples(spark, data_dir), ["instance"], ["value"],
-                                 grid, LOOKBACK_S)
+                                 grid, LOOKBACK_S, partitions=_up_tasks(spark, data_dir))
+
+
+def _up_tasks(spark: SparkSession, data_dir: str) -> int:
+    return scrape.tasks_for_up(read_table(spark, data_dir, "probes"))
 
 
 def service_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,15 +276,15 @@ def service_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def availability(spark: SparkSession, data_dir: str, grid: series.Grid = SPAN) -> DataFrame:
     """Per instance and tick: its current up value, and whether it was down in the last 30 minutes."""
-    flag = recent_downtime_flag(spark, data_dir, grid=grid).withColumnRenamed("value", "was_down")
-    return (_service_status(spark, data_dir, grid).join(flag, ["instance", "t"], "left")
-            .select("instance", "t", F.col("value").alias("up"), "was_down"))
+    status = _service_status(spark, data_dir, grid).select("instance", "t", F.col("value").alias("up"))
+    return series.with_recent_down(status, _up_samples(spark, data_dir), grid, "was_down", DOWNTIME_RANGE_S, LOOKBACK_S,
+                                   partitions=_up_tasks(spark, data_dir))
 
 
-def recent_downtime_flag(spark: SparkSession, data_dir: str, range_s: int = 1800,
+def recent_downtime_flag(spark: SparkSession, data_dir: str, range_s: int = DOWNTIME_RANGE_S,
                          grid: series.Grid = SPAN) -> DataFrame:
     """Per instance and tick: 1 when the instance was seen down at a 15 s step of the last 30 minutes."""
-    return series.recent_down(_up_samples(spark, data_dir), grid, range_s, LOOKBACK_S)
+    return series.recent_down(_up_samples(spark, data_dir), grid, range_s, LOOKBACK_S, partitions=_up_tasks(spark, data_dir))
 
 
 # --- containers --------------------------------------------------------------

@@ -83,3 +83,17 @@ def test_repeated_log_rows_count_once_and_rows_that_differ_in_anything_count_eac
               "request_log": spark.createDataFrame(rows, SCHEMAS["request_log"])}
     [found] = service.scrape_samples(spark, tables).collect()
     assert (found.handler, found.status, found.requests, found.b0, found.b1, found.b2, found.b12) == ("none", "4xx", 5, 0, 3, 4, 4)
+
+
+def test_availability_is_worked_out_in_tasks_that_grow_in_number_with_the_scrapes(spark, monkeypatch):
+    monkeypatch.setattr(scrape, "UP_SAMPLES_PER_TASK", 5)
+    at = lambda s: service.SPAN.start + dt.timedelta(seconds=s)
+    hosts = [f"api-{i}" for i in range(40)]
+    tables = {"probes": spark.createDataFrame([(at(s), scrape.SERVICE_JOB, h, (h, s) != ("api-7", 30)) for h in hosts for s in range(15, 90, 15)],
+                                              SCHEMAS["probes"])}
+    found = service.availability(spark, tables).withColumn("task", F.spark_partition_id()).cache()
+    assert found.select("task").distinct().count() > 16
+    assert found.count() == 40 * 25  # from the first scrape to the look-back of the last one
+    down = found.filter("instance = 'api-7'").orderBy("t").select("up", "was_down").collect()
+    assert [tuple(r) for r in down[:3]] == [(1.0, 0.0), (0.0, 1.0), (1.0, 1.0)]
+    assert found.filter("instance != 'api-7' and (up = 0 or was_down > 0)").count() == 0

@@ -33,8 +33,9 @@ from derrick.streaming import slabs
 from derrick.streaming.runner import run_to_end, write_batch
 from derrick.streaming.slabs import SLAB_S, SlabTable
 
-DOWNTIME_RANGE_S = 1800
 SCRAPE_S = 15
+#: Slabs that a task lands rows in without sorting them first: a day of them.
+OPEN_SLABS = 96
 _COUNTS = ", ".join(f"{c} {{0}}" for c in scrape.VALUE_COLS)
 MESSAGES = ("receiver string, channel string, alertname string, sent_at timestamp, status string, "
             "n_firing int, n_resolved int, title string, text string")
@@ -81,6 +82,8 @@ class Monitor:
             files_per_batch: int | None = None) -> None:
         """Lands every micro-batch, then calls ``step`` with the slabs that each table got rows for and the batch's number."""
         def on_batch(batch: DataFrame, batch_id: int) -> None:
+            # Set for the stream only: a batch has a session of its own.
+            batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_SLABS)
             touched = {t: slabs.land(batch.where(F.col(t).isNotNull()).select(f"{t}.*"), self._landing(t), batch_id)
                        for t in sources}
             if any(touched.values()):
@@ -152,7 +155,7 @@ class Monitor:
         if redo is None:
             return
         first, last, clock = redo
-        back = slabs.slabs_back(DOWNTIME_RANGE_S + service.LOOKBACK_S)
+        back = slabs.slabs_back(service.DOWNTIME_RANGE_S + service.LOOKBACK_S)
         probes, ticks = {"probes": self._landed("probes", first - back, last)}, self._ticks(first, last, clock)
         self.availability.replace(service.availability(self.spark, probes, ticks), first, last, batch_id)
 

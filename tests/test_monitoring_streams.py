@@ -9,7 +9,8 @@ import pytest
 
 from derrick.operators.series import Grid
 from derrick.plans import alerting, service, streams
-from derrick.sources.tables import read_table
+from derrick.sources.tables import SCHEMAS, read_table
+from derrick.streaming import slabs
 from derrick.streaming.monitoring import Monitor
 from derrick.streaming.slabs import SlabTable, adjoining
 from tests.conftest import data_dir
@@ -112,3 +113,16 @@ def test_messages_in_pieces_equal_batch(spark, scratch):
 
 def test_adjoining_slabs():
     assert adjoining([5, 3, 4, 9]) == [(3, 5), (9, 9)]
+
+
+def test_rows_are_landed_without_sorting_them(spark, scratch, monkeypatch):
+    """A sort would hold all rows of a task in memory; the setting against it must not reach the caller's session."""
+    setting, found, land = "spark.sql.maxConcurrentOutputFileWriters", [], slabs.land
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(slabs, "land", lambda rows, *a: (found.append(int(rows.sparkSession.conf.get(setting))), land(rows, *a))[1])
+    rows = [(service.SPAN.start + dt.timedelta(minutes=10 * k), "forecast-api", "api-1", True) for k in range(30)]
+    spark.createDataFrame(rows, SCHEMAS["probes"]).write.parquet(os.path.join(scratch, "probes"))
+    touched = []
+    Monitor(spark, os.path.join(scratch, "out")).run({"probes": (os.path.join(scratch, "probes"), None)}, lambda t, _: touched.extend(t["probes"]))
+    assert len(touched) == 20 and min(found) >= len(touched)
+    assert spark.conf.get(setting) == before

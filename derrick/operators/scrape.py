@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from derrick.functions.labels import (EXCLUDED_HANDLERS, LATENCY_BOUNDS, handler_label,
+from derrick.functions.labels import (EXCLUDED_HANDLERS, KNOWN_HANDLERS, LATENCY_BOUNDS, handler_label,
                                       status_class)
 from derrick.operators.observations import FINITE_BOUNDS, bucket_counts
 from derrick.operators.series import US, OnLists, label_codes, slabs_of
@@ -92,8 +92,9 @@ def _of_job(log: DataFrame, job: str) -> DataFrame:
 
 def _log_rows(log: DataFrame, job: str) -> DataFrame:
     """Log rows of the job with a status, exact repeats once, shuffled to tasks of a bounded number of rows."""
-    rows = _of_job(log, job).withColumn("blk", F.floor(F.col("lt") / F.lit(BLOCK_US)))
-    return rows.repartition(_tasks(log, LOG_ROWS_PER_TASK), "instance", "blk").dropDuplicates()
+    rows = _of_job(log, job).withColumn("blk", F.floor(F.col("lt") / F.lit(BLOCK_US))).drop("job", "lt")  # the same in equal rows
+    rows = rows.repartition(_tasks(log, LOG_ROWS_PER_TASK), "instance", "blk").dropDuplicates()
+    return rows.withColumn("lt", F.unix_micros("ts"))
 
 
 def _intervals(probes_t: DataFrame, log: DataFrame, job: str) -> DataFrame:
@@ -122,7 +123,8 @@ def _interval_counts(p: DataFrame, log: DataFrame, job: str, excluded: Sequence[
     # Groups of blocks: one instance's block alone has too few rows to be worth a call.
     group = F.pmod(F.xxhash64("instance", "blk"), F.lit(tasks * GROUPS_PER_TASK))
     rows = (_of_job(log, job).withColumn("blk", F.floor(F.col("lt") / F.lit(BLOCK_US)))
-            .select(group.alias("_group"), "instance", "lt", *_labels(excluded), "duration_s", "status_code", F.col("handler").alias("path"))
+            .select(group.alias("_group"), "instance", "lt", *_labels(excluded), "duration_s", "status_code",
+                    F.when(~F.col("handler").isin(*KNOWN_HANDLERS), F.col("handler")).alias("path"))  # the label says it otherwise
             .repartition(tasks, "_group"))
     scrapes = _intervals(p, log, job).select(group.alias("_group"), "instance", "pt").repartition(tasks, "_group")
     schema = ("instance string, pt long, run_id long, counted boolean, handler string, method string, status string, "
